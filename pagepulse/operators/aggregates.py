@@ -19,21 +19,53 @@ from pagepulse.operators.running import DEFAULT_ROWS_PER_BLOCK, with_blocks
 PAGE_KEYS = ("window_start", "window_end", "gender", "pageid")
 
 
+def _split_keys(keys: Sequence[str]) -> tuple[list[str], list[str]]:
+    """Grouping keys proper, and ``window_end`` which follows from ``window_start``.
+
+    Carrying the window end as an aggregate instead of a key keeps it out of
+    the shuffle's hash and sort keys.
+    """
+    carried = [k for k in keys if k == "window_end" and "window_start" in keys]
+    return [k for k in keys if k not in carried], carried
+
+
+def _restore(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    return df.select(*keys, *measures)
+
+
 def page_stats(pairs: DataFrame, keys: Sequence[str] = PAGE_KEYS) -> DataFrame:
-    """Total view time and exact distinct users per group."""
-    return pairs.groupBy(*keys).agg(
-        F.sum("viewtime").alias("totalviewtime"),
-        F.countDistinct("userid").cast("int").alias("usercount"))
+    """Total view time and exact distinct users per group.
+
+    Two aggregations: (group, user) first, which also sums that user's view
+    time, then the group, which adds the sums and counts the users. Both
+    combine map-side before their shuffle, so a hot page sends at most one
+    row per task and user, then one per task.
+    """
+    group, carried = _split_keys(keys)
+    per_user = pairs.groupBy(*group, "userid").agg(
+        F.sum("viewtime").alias("_vt"), *[F.max(c).alias(c) for c in carried])
+    stats = per_user.groupBy(*group).agg(
+        F.sum("_vt").alias("totalviewtime"), F.count(F.lit(1)).cast("int").alias("usercount"),
+        *[F.max(c).alias(c) for c in carried])
+    return _restore(stats, keys, ["totalviewtime", "usercount"])
 
 
 def viewtime_sum(pairs: DataFrame, keys: Sequence[str] = PAGE_KEYS) -> DataFrame:
     """Total view time per group."""
-    return pairs.groupBy(*keys).agg(F.sum("viewtime").alias("totalviewtime"))
+    group, carried = _split_keys(keys)
+    stats = pairs.groupBy(*group).agg(F.sum("viewtime").alias("totalviewtime"),
+                                      *[F.max(c).alias(c) for c in carried])
+    return _restore(stats, keys, ["totalviewtime"])
 
 
 def distinct_users(pairs: DataFrame, keys: Sequence[str] = PAGE_KEYS) -> DataFrame:
     """Exact distinct users per group; an id is compared as stored."""
-    return pairs.groupBy(*keys).agg(F.countDistinct("userid").cast("int").alias("usercount"))
+    group, carried = _split_keys(keys)
+    per_user = pairs.groupBy(*group, "userid").agg(*[F.max(c).alias(c) for c in carried]) \
+        if carried else pairs.select(*group, "userid").distinct()
+    stats = per_user.groupBy(*group).agg(F.count(F.lit(1)).cast("int").alias("usercount"),
+                                         *[F.max(c).alias(c) for c in carried])
+    return _restore(stats, keys, ["usercount"])
 
 
 def approx_page_stats(pairs: DataFrame, keys: Sequence[str] = PAGE_KEYS,
@@ -45,9 +77,12 @@ def approx_page_stats(pairs: DataFrame, keys: Sequence[str] = PAGE_KEYS,
     estimate stays within a few percent even for the largest groups, and small
     groups are counted almost exactly.
     """
-    return pairs.groupBy(*keys).agg(
+    group, carried = _split_keys(keys)
+    stats = pairs.groupBy(*group).agg(
         F.sum("viewtime").alias("totalviewtime"),
-        F.approx_count_distinct("userid", relative_sd).cast("double").alias("usercount_estimate"))
+        F.approx_count_distinct("userid", relative_sd).cast("double").alias("usercount_estimate"),
+        *[F.max(c).alias(c) for c in carried])
+    return _restore(stats, keys, ["totalviewtime", "usercount_estimate"])
 
 
 def user_list(pairs: DataFrame, keys: Sequence[str] = PAGE_KEYS, *, order: str = "offset",

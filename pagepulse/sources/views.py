@@ -26,12 +26,14 @@ def valid_views(pageviews: DataFrame) -> DataFrame:
     """Views with userid, pageid and viewtime present, one per offset.
 
     The filter runs before the de-duplication so rejected rows never reach the
-    shuffle; de-duplication is a hash aggregate on offset, which has no hot
-    keys and combines copies map-side before the exchange.
+    shuffle. Rows sharing an offset are whole copies of one record, so
+    de-duplicating on all columns keeps exactly one row per offset, and does
+    it with a hash aggregate (no per-column buffers, no sort) that drops
+    copies map-side before the exchange; offsets have no hot keys.
     """
     return (pageviews.select(*VIEW_COLUMNS)
             .where(_all_present())
-            .dropDuplicates(["offset"]))
+            .distinct())
 
 
 def reject_reason() -> Column:
@@ -43,7 +45,7 @@ def view_rejects(pageviews: DataFrame) -> DataFrame:
     """Views that cannot be processed, one per offset, with the reason."""
     return (pageviews.select(*VIEW_COLUMNS)
             .where(~_all_present())
-            .dropDuplicates(["offset"])
+            .distinct()
             .withColumn("reason", reject_reason()))
 
 
