@@ -7,7 +7,7 @@ to every window holding it (size / slide of them for hopping windows).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Defaults of the flagship job: one-minute windows advancing every ten seconds.
@@ -27,3 +27,20 @@ def assign_windows(df: DataFrame, size_seconds: int = WINDOW_SECONDS,
             .withColumn("window_start", F.col("_window.start"))
             .withColumn("window_end", F.col("_window.end"))
             .drop("_window"))
+
+
+def late_window_count(ts: str, stream_time: str, size_seconds: int = WINDOW_SECONDS,
+                      slide_seconds: int = SLIDE_SECONDS) -> Column:
+    """How many of the windows holding ``ts`` had closed by ``stream_time``.
+
+    Computed per row from the window arithmetic, without fanning rows out.
+    """
+    slide_us = slide_seconds * 1_000_000
+    size_us = size_seconds * 1_000_000
+    hops = -(-size_seconds // slide_seconds)
+    base = F.floor(F.unix_micros(F.col(ts)) / F.lit(slide_us)) * F.lit(slide_us)
+    st = F.unix_micros(F.col(stream_time))
+    ends = F.transform(F.sequence(F.lit(0), F.lit(hops - 1)),
+                       lambda k: base - k * F.lit(slide_us) + F.lit(size_us))
+    holding = F.filter(ends, lambda e: e - F.lit(size_us) <= F.unix_micros(F.col(ts)))
+    return F.coalesce(F.size(F.filter(holding, lambda e: e <= st)), F.lit(0))
