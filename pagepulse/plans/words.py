@@ -15,14 +15,21 @@ from pagepulse.sources.tables import read_table
 
 
 def tokens(lines: DataFrame) -> DataFrame:
-    """One row per word occurrence: the line's offset, 1-based position, word."""
-    return (lines.select("offset", "line").distinct()
-            .select("offset", F.posexplode(words("line")).alias("_pos", "word"))
+    """One row per word occurrence: the line's offset, 1-based position, word.
+
+    ``lines`` must hold each offset once.
+    """
+    return (lines.select("offset", F.posexplode(words("line")).alias("_pos", "word"))
             .select("offset", (F.col("_pos") + 1).cast("int").alias("position"), "word"))
 
 
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Each line once: rows sharing an offset are redeliveries of one line."""
+    return lines.select("offset", "line").distinct()
+
+
 def tokenize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tokens(read_table(spark, data_dir, "text_lines"))
+    return tokens(distinct_lines(read_table(spark, data_dir, "text_lines")))
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,10 +21,11 @@ def read_stream(spark: SparkSession, data_dir: str, name: str,
     """Read one topic's files as an unbounded stream with its declared schema.
 
     The folder may hold other tables, so only files named after the topic
-    are picked up; new files arriving later are read by later micro-batches.
+    (``<name>.parquet`` or ``<name>-<anything>.parquet``) are picked up; new
+    files arriving later are read by later micro-batches.
     """
     reader = (spark.readStream.schema(TABLES[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+              .option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(data_dir.rstrip("/"))

@@ -15,7 +15,8 @@ REQUIRED_FIELDS = ("userid", "pageid", "viewtime")
 VIEW_COLUMNS = ("offset", "ts", "userid", "pageid", "viewtime")
 
 
-def _all_present() -> Column:
+def all_present() -> Column:
+    """True when every field the jobs need is present."""
     cond = F.lit(True)
     for name in REQUIRED_FIELDS:
         cond = cond & F.col(name).isNotNull()
@@ -32,7 +33,7 @@ def valid_views(pageviews: DataFrame) -> DataFrame:
     copies map-side before the exchange; offsets have no hot keys.
     """
     return (pageviews.select(*VIEW_COLUMNS)
-            .where(_all_present())
+            .where(all_present())
             .distinct())
 
 
@@ -44,7 +45,7 @@ def reject_reason() -> Column:
 def view_rejects(pageviews: DataFrame) -> DataFrame:
     """Views that cannot be processed, one per offset, with the reason."""
     return (pageviews.select(*VIEW_COLUMNS)
-            .where(~_all_present())
+            .where(~all_present())
             .distinct()
             .withColumn("reason", reject_reason()))
 

@@ -1,0 +1,125 @@
+"""File tables that streaming jobs append to or upsert into, once per micro-batch.
+
+Without a transactional table format, each attempt at writing a
+micro-batch's output goes to a fresh folder, ``batch_id=<n>/attempt=<id>``,
+and the commit marker Spark writes last decides whether the attempt counts.
+A micro-batch replayed after a failure finds a committed attempt and writes
+nothing; readers take exactly one committed attempt per batch and ignore
+partial ones. Nothing is ever deleted or overwritten.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pagepulse.sources.changelog import latest_per_key
+
+SEGMENTS = "segments"
+BATCH_COLUMN = "batch_id"
+ATTEMPT_COLUMN = "attempt"
+COMMIT_MARKER = "_SUCCESS"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath)
+
+
+def _subfolders(spark: SparkSession, path: str) -> list[str]:
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+
+
+class AppendTable:
+    """An append-only table with one committed segment per micro-batch."""
+
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
+        self.root = f"{self.path}/{SEGMENTS}"
+
+    def _batch_folder(self, batch_id: int) -> str:
+        return f"{self.root}/{BATCH_COLUMN}={batch_id}"
+
+    def committed_attempt(self, spark: SparkSession, batch_id: int) -> str | None:
+        """The first committed attempt folder of a batch, if any."""
+        folder = self._batch_folder(batch_id)
+        for name in sorted(_subfolders(spark, folder)):
+            if name.startswith(f"{ATTEMPT_COLUMN}=") and _exists(
+                    spark, f"{folder}/{name}/{COMMIT_MARKER}"):
+                return f"{folder}/{name}"
+        return None
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Write the batch's rows once; a replay of a committed batch is a no-op."""
+        spark = rows.sparkSession
+        if self.committed_attempt(spark, batch_id) is not None:
+            return
+        attempt = f"{self._batch_folder(batch_id)}/{ATTEMPT_COLUMN}={uuid.uuid4().hex}"
+        rows.write.mode("errorifexists").parquet(attempt)
+
+    def committed_paths(self, spark: SparkSession) -> list[str]:
+        paths = []
+        for name in sorted(_subfolders(spark, self.root)):
+            if name.startswith(f"{BATCH_COLUMN}="):
+                found = self.committed_attempt(spark, int(name.split("=", 1)[1]))
+                if found:
+                    paths.append(found)
+        return paths
+
+    def read(self, spark: SparkSession, schema=None) -> DataFrame:
+        """All committed rows, without the segment columns."""
+        paths = self.committed_paths(spark)
+        if not paths:
+            if schema is None:
+                raise FileNotFoundError(f"no committed segment under {self.root}")
+            return spark.createDataFrame([], schema)
+        df = spark.read.option("basePath", self.root).parquet(*paths)
+        return df.drop(BATCH_COLUMN, ATTEMPT_COLUMN)
+
+
+class KeyedTable(AppendTable):
+    """A table with one row per key, maintained by merging micro-batches.
+
+    A merge records, per key, the batch's newest row (by ``version``); reading
+    keeps each key's newest row over all merges and leaves out keys whose
+    newest row is a deletion. A row with a lower version than the one already
+    merged never wins, whatever order batches arrive in. With no ``version``
+    column, later batches win.
+    """
+
+    def __init__(self, path: str, keys: Sequence[str], version: str | None = None,
+                 deleted: str | None = None):
+        super().__init__(path)
+        self.keys = list(keys)
+        self.version = version
+        self.deleted = deleted
+
+    def merge(self, rows: DataFrame, batch_id: int) -> None:
+        if self.version is None:
+            rows = rows.withColumn("_version", F.lit(batch_id).cast("long"))
+            version = "_version"
+        else:
+            version = self.version
+        self.append(latest_per_key(rows, self.keys, version), batch_id)
+
+    def read(self, spark: SparkSession, schema=None) -> DataFrame:
+        rows = super().read(spark, schema)
+        version = self.version or "_version"
+        if version not in rows.columns:
+            return rows
+        latest = latest_per_key(rows, self.keys, version)
+        if self.deleted:
+            latest = latest.where(~F.col(self.deleted)).drop(self.deleted)
+        return latest.drop("_version")
