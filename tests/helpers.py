@@ -34,25 +34,39 @@ def normalized(rows) -> list[tuple]:
     return sorted(out, key=lambda r: tuple((v is not None, repr(type(v)), v) for v in r))
 
 
-def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
-    """Run ``sql`` with each Parquet table of ``data_dir`` as a view under its name."""
+def _connect(data_dir: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for path in glob.glob(os.path.join(data_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW \"{name}\" AS SELECT * FROM read_parquet('{path}')")
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, cur.fetchall()
+    return con
+
+
+def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    """Run ``sql`` with each Parquet table of ``data_dir`` as a view under its name."""
+    cur = _connect(data_dir).execute(sql)
+    return [d[0] for d in cur.description], cur.fetchall()
 
 
 def assert_matches_sql(df, data_dir: str, sql: str) -> int:
-    """Assert that ``df`` has the SQL's columns and exactly its rows."""
-    cols, expected = duckdb_rows(data_dir, sql)
-    assert df.columns == cols, (df.columns, cols)
-    actual = normalized(df.collect())
-    expected = normalized(expected)
-    assert len(actual) == len(expected), (len(actual), len(expected))
-    for a, e in zip(actual, expected):
-        assert a == e, (a, e)
-    return len(actual)
+    """Assert that ``df`` has the SQL's columns and exactly its rows (as a multiset).
+
+    Both results meet in DuckDB as Arrow tables and are compared with EXCEPT
+    ALL in both directions, so repeated rows must repeat equally often.
+    """
+    con = _connect(data_dir)
+    expected = con.execute(sql).to_arrow_table()
+    actual = df.toArrow()
+    assert df.columns == expected.column_names, (df.columns, expected.column_names)
+    con.register("actual_rows", actual)
+    con.register("expected_rows", expected)
+    n_actual = con.execute("SELECT count(*) FROM actual_rows").fetchall()[0][0]
+    n_expected = con.execute("SELECT count(*) FROM expected_rows").fetchall()[0][0]
+    assert n_actual == n_expected, (n_actual, n_expected)
+    for left, right in (("actual_rows", "expected_rows"), ("expected_rows", "actual_rows")):
+        extra = con.execute(
+            f"SELECT * FROM (SELECT * FROM {left} EXCEPT ALL SELECT * FROM {right}) LIMIT 5"
+        ).fetchall()
+        assert not extra, (f"rows only in {left}", extra)
+    return n_actual
