@@ -7,8 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pagepulse.schemas import TABLES
 
 
+def file_pattern(name: str) -> str:
+    """Files of one topic: ``<name>.parquet`` plus parts ``<name>-<anything>.parquet``."""
+    return f"{{{name}.parquet,{name}-*.parquet}}"
+
+
 def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+    return f"{data_dir.rstrip('/')}/{file_pattern(name)}"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,11 +26,11 @@ def read_stream(spark: SparkSession, data_dir: str, name: str,
     """Read one topic's files as an unbounded stream with its declared schema.
 
     The folder may hold other tables, so only files named after the topic
-    (``<name>.parquet`` or ``<name>-<anything>.parquet``) are picked up; new
-    files arriving later are read by later micro-batches.
+    (see :func:`file_pattern`) are picked up; new files arriving later are
+    read by later micro-batches.
     """
     reader = (spark.readStream.schema(TABLES[name])
-              .option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}"))
+              .option("pathGlobFilter", file_pattern(name)))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(data_dir.rstrip("/"))
