@@ -16,9 +16,21 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{file_pattern(name)}"
 
 
+def table_files(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """The paths (files or folders) holding one topic's table, resolved by glob."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    matches = fs.globStatus(pattern) or []
+    paths = sorted(st.getPath().toString() for st in matches)
+    if not paths:
+        raise FileNotFoundError(f"no {name} table under {data_dir}")
+    return paths
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one topic's table from ``data_dir`` with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(TABLES[name]).parquet(*table_files(spark, data_dir, name))
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str,
