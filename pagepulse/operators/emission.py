@@ -26,7 +26,8 @@ def latest_revision(revisions: DataFrame, keys: Sequence[str] = STAT_KEYS,
 
 
 def until_close(revisions: DataFrame, keys: Sequence[str] = STAT_KEYS, *,
-                order: str = "offset", ts: str = "ts", grace_seconds: int = 0) -> DataFrame:
+                order: str = "offset", ts: str = "ts", grace_seconds: int = 0,
+                bounds: DataFrame | None = None) -> DataFrame:
     """One final row per key, once stream time has passed its window's end.
 
     Stream time never decreases in arrival order, so a revision arrived before
@@ -38,7 +39,8 @@ def until_close(revisions: DataFrame, keys: Sequence[str] = STAT_KEYS, *,
     end = F.col("window_end")
     if grace_seconds:
         end = end + F.make_interval(secs=F.lit(grace_seconds))
-    timed = with_stream_time(revisions, order=order, ts=ts, inclusive=True, out="_st")
+    timed = with_stream_time(revisions, order=order, ts=ts, inclusive=True, out="_st",
+                             bounds=bounds)
     closed_by = revisions.select(F.max(ts)).scalar()
     kept = timed.where((F.col("_st") < end) & (end <= closed_by)).drop("_st")
     return latest_per_key(kept, list(keys), order)

@@ -39,20 +39,23 @@ def _ordinal(df: DataFrame, name: str) -> Column:
 
 
 def with_blocks(df: DataFrame, order_col: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-                bounds: DataFrame | None = None, out: str = "_blk") -> DataFrame:
+                bounds: DataFrame | None = None, out: str = "_blk",
+                expansion: int = 1) -> DataFrame:
     """Add a block number that grows with ``order_col``.
 
     Blocks are equal-width ranges of the order key, sized from its minimum,
     maximum and row count. Those come from a scalar subquery, so the plan stays
     lazy and Spark computes them once per run. ``bounds`` may supply a cheaper
     table with the same column whose range covers ``df`` (for example the raw
-    input before de-duplication).
+    input before de-duplication); ``expansion`` is then how many rows of
+    ``df`` one row of ``bounds`` becomes (a window fan-out, for example).
     """
     src = bounds if bounds is not None else df
     stats = src.select(F.struct(F.min(_ordinal(src, order_col)).alias("lo"),
                                 F.max(_ordinal(src, order_col)).alias("hi"),
                                 F.count(F.lit(1)).alias("n"))).scalar()
-    blocks = F.greatest(F.lit(1).cast("long"), F.ceil(stats["n"] / F.lit(rows_per_block)))
+    blocks = F.greatest(F.lit(1).cast("long"),
+                        F.ceil(stats["n"] * F.lit(expansion) / F.lit(rows_per_block)))
     width = F.floor((stats["hi"] - stats["lo"]) / blocks) + 1
     return df.withColumn(out, F.floor((_ordinal(df, order_col) - stats["lo"]) / width))
 
@@ -61,7 +64,7 @@ def running_aggregate(df: DataFrame, *, values: Mapping[str, str | Column], agg:
                       order_by: Sequence[str], keys: Sequence[str] = (),
                       inclusive: bool = True,
                       rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-                      bounds: DataFrame | None = None) -> DataFrame:
+                      bounds: DataFrame | None = None, expansion: int = 1) -> DataFrame:
     """Add one column per entry of ``values`` (output name to input column):
     ``agg`` of that input over the rows before each row (and the row itself
     when ``inclusive``), in ``order_by`` order, within ``keys``.
@@ -77,7 +80,7 @@ def running_aggregate(df: DataFrame, *, values: Mapping[str, str | Column], agg:
     for i, name in enumerate(names):
         col = values[name]
         staged = staged.withColumn(f"_v{i}", F.col(col) if isinstance(col, str) else col)
-    blocked = with_blocks(staged, order_by[0], rows_per_block, bounds)
+    blocked = with_blocks(staged, order_by[0], rows_per_block, bounds, expansion=expansion)
 
     upto = 0 if inclusive else -1
     in_block = (Window.partitionBy(*keys, "_blk").orderBy(*order_by)
@@ -86,8 +89,11 @@ def running_aggregate(df: DataFrame, *, values: Mapping[str, str | Column], agg:
     for i in range(len(names)):
         scanned = scanned.withColumn(f"_w{i}", fn(f"_v{i}").over(in_block))
 
+    # Block summaries come from the scanned rows, which are already
+    # partitioned by (keys, block): no second shuffle of the input, and Spark
+    # reuses the one exchange both branches share.
     before = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    summary = blocked.groupBy(*keys, "_blk").agg(
+    summary = scanned.groupBy(*keys, "_blk").agg(
         *[fn(f"_v{i}").alias(f"_b{i}") for i in range(len(names))])
     prefix = summary.select(*[F.col(k).alias(f"_pk{j}") for j, k in enumerate(keys)],
                             F.col("_blk").alias("_pblk"),

@@ -41,8 +41,8 @@ def window_key_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_stats_until_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """One final row per window, gender and page, once its window has closed."""
-    updates = _updates(spark, data_dir).distinct()
-    return until_close(updates).select(*LATEST_COLUMNS[:-1])
+    raw = _updates(spark, data_dir)
+    return until_close(raw.distinct(), bounds=raw.select("offset")).select(*LATEST_COLUMNS[:-1])
 
 
 def page_stats_rate_limited(spark: SparkSession, data_dir: str) -> DataFrame:

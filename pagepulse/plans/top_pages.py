@@ -19,6 +19,7 @@ from pagepulse.operators.ranking import TOP_N, last_ranked, top_n
 from pagepulse.operators.running import running_aggregate
 from pagepulse.operators.windows import SLIDE_SECONDS, WINDOW_SECONDS, assign_windows
 from pagepulse.plans import inputs
+from pagepulse.sources.tables import read_table
 from pagepulse.plans.sql_common import (ARRIVAL_STREAM_TIME, AS_OF_GENDERS, PAGE_STATS,
                                         SNAPSHOT_GENDERS, TOP_TEN, VALID_VIEWS, windowed,
                                         with_ctes)
@@ -105,9 +106,11 @@ def page_stats_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.lit(1).alias("_first")))
     marks = pairs.select("offset", *keys, F.lit(1).alias("_kind"), F.col("viewtime").alias("_vt"),
                          F.lit(0).alias("_first"))
+    raw = read_table(spark, data_dir, "pageviews").select("offset")
     running = running_aggregate(firsts.unionByName(marks),
                                 values={"totalviewtime": "_vt", "_users": "_first"}, agg="sum",
-                                order_by=["offset", "_kind"], keys=keys)
+                                order_by=["offset", "_kind"], keys=keys, bounds=raw,
+                                expansion=2 * 6)
     return (running.where(F.col("_kind") == 1)
             .select("offset", *keys, F.col("totalviewtime").cast("long").alias("totalviewtime"),
                     F.col("_users").cast("int").alias("usercount")))

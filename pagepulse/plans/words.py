@@ -43,8 +43,10 @@ def word_count_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     A running count per word, computed in blocks of arrival order so that a
     word as common as "the" is counted by many tasks, not one.
     """
+    raw = read_table(spark, data_dir, "text_lines").select("offset")
     return (running_aggregate(tokenize_lines(spark, data_dir), values={"count": F.lit(1)},
-                              agg="sum", order_by=["offset", "position"], keys=["word"])
+                              agg="sum", order_by=["offset", "position"], keys=["word"],
+                              bounds=raw, expansion=16)
             .select("offset", "position", "word", F.col("count").cast("long").alias("count")))
 
 
