@@ -134,15 +134,41 @@ def _zigzag(n: Column) -> Column:
 
 
 def _varint_hex(zigzagged: Column) -> Column:
-    """Hex of the unsigned varint of a zig-zagged long: 7 bits per byte, low first."""
+    """Hex of the unsigned varint of a zig-zagged long: 7 bits per byte, low first.
+
+    Values below 2^56 take at most eight bytes; those are packed into one long
+    (first byte highest) and rendered with a single ``hex``. Larger values
+    concatenate their ten possible bytes one by one.
+    """
+    def group(k: int) -> Column:
+        return F.shiftrightunsigned(zigzagged, 7 * k).bitwiseAND(F.lit(0x7F))
+
+    def more(k: int) -> Column:
+        if 7 * (k + 1) >= 64:
+            return F.lit(False)
+        return F.shiftrightunsigned(zigzagged, 7 * (k + 1)) != 0
+
+    length = F.lit(1)
+    for k in range(1, 10):
+        length = length + F.when(F.shiftrightunsigned(zigzagged, 7 * k) != 0, 1).otherwise(0)
+
+    def byte(k: int) -> Column:
+        return group(k).bitwiseOR(F.when(more(k), F.lit(0x80)).otherwise(F.lit(0))).cast("long")
+
+    packed = None
+    for n in range(1, 9):
+        value = F.lit(0).cast("long")
+        for k in range(n):
+            value = value.bitwiseOR(F.shiftleft(byte(k), 8 * (n - 1 - k)))
+        packed = (F.when(length == n, value) if packed is None
+                  else packed.when(length == n, value))
+    fast = F.lpad(F.hex(packed), length * 2, "0")
+
     parts = []
     for k in range(10):
-        rest = F.shiftrightunsigned(zigzagged, 7 * (k + 1))
-        byte = F.shiftrightunsigned(zigzagged, 7 * k).bitwiseAND(F.lit(0x7F)).bitwiseOR(
-            F.when(rest != 0, F.lit(0x80)).otherwise(F.lit(0)))
         present = F.lit(True) if k == 0 else (F.shiftrightunsigned(zigzagged, 7 * k) != 0)
-        parts.append(F.when(present, F.lpad(F.hex(byte), 2, "0")).otherwise(F.lit("")))
-    return F.concat(*parts)
+        parts.append(F.when(present, F.lpad(F.hex(byte(k)), 2, "0")).otherwise(F.lit("")))
+    return F.when(length <= 8, fast).otherwise(F.concat(*parts))
 
 
 def _value_hex(col: Column, ftype) -> Column:

@@ -37,8 +37,28 @@ _STAT_SCHEMA = ("window_start timestamp, window_end timestamp, gender string, pa
                 "totalviewtime bigint, usercount int")
 
 
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+IN_MEMORY_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
+                      "HDFSBackedStateStoreProvider")
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session chose a provider.
+
+    The default provider holds every key of every open window on the JVM
+    heap; RocksDB keeps state off-heap and on local disk, checkpointed to the
+    shared folder, so a large first micro-batch does not exhaust the heap.
+    A checkpoint keeps the provider it was created with.
+    """
+    current = spark.conf.get(STATE_PROVIDER_KEY, None)
+    if not current or current == IN_MEMORY_PROVIDER:
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+
+
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process all input available now, then stop; raise if the query failed."""
+    prefer_rocksdb(SparkSession.getActiveSession())
     query = (writer.option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()

@@ -55,7 +55,9 @@ def test_left_over_and_truncated_bytes_fail():
 def test_encoding_matches_known_bytes_and_round_trips(spark):
     fields = record_fields(USER_COUNT)
     df = spark.createDataFrame(
-        [("MALE", "p2", 100, 1), ("Ünïcode", "p", -3_000_000_000, -1), ("", "", 0, 0)],
+        [("MALE", "p2", 100, 1), ("Ünïcode", "p", -3_000_000_000, -1), ("", "", 0, 0),
+         ("x", "y", 2 ** 62, 2 ** 31 - 1), ("x", "y", -(2 ** 63), -(2 ** 31)),
+         ("x", "y" * 300, 2 ** 55, 64)],
         "gender string, pageid string, totalviewtime long, usercount int")
     cols = {n: F.col(n) for n, _ in fields}
     rows = df.select("*", framed_value(2, fields, cols).alias("value")).collect()
