@@ -17,7 +17,7 @@ import json
 import struct
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, BooleanType, DataType, DoubleType, FloatType,
                                IntegerType, LongType, StringType)
@@ -133,42 +133,46 @@ def _zigzag(n: Column) -> Column:
     return F.shiftleft(n, 1).bitwiseXOR(F.shiftright(n, 63))
 
 
-def _varint_hex(zigzagged: Column) -> Column:
-    """Hex of the unsigned varint of a zig-zagged long: 7 bits per byte, low first.
-
-    Values below 2^56 take at most eight bytes; those are packed into one long
-    (first byte highest) and rendered with a single ``hex``. Larger values
-    concatenate their ten possible bytes one by one.
-    """
-    def group(k: int) -> Column:
-        return F.shiftrightunsigned(zigzagged, 7 * k).bitwiseAND(F.lit(0x7F))
-
-    def more(k: int) -> Column:
-        if 7 * (k + 1) >= 64:
-            return F.lit(False)
-        return F.shiftrightunsigned(zigzagged, 7 * (k + 1)) != 0
-
+def _varint_length(zigzagged: Column) -> Column:
+    """Bytes in the varint of a zig-zagged long: one per started group of 7 bits."""
     length = F.lit(1)
     for k in range(1, 10):
         length = length + F.when(F.shiftrightunsigned(zigzagged, 7 * k) != 0, 1).otherwise(0)
+    return length
+
 
+def _varint_hex(z: Column, length: Column) -> Column:
+    """Hex of the varint of zig-zagged ``z`` whose byte count is ``length``.
+
+    Bytes hold 7 bits each, lowest first, with the high bit set on all but
+    the last. Varints of at most eight bytes (values below 2^56) are packed
+    into one long, first byte highest, and rendered with a single ``hex``;
+    longer ones concatenate their bytes one by one.
+    """
     def byte(k: int) -> Column:
-        return group(k).bitwiseOR(F.when(more(k), F.lit(0x80)).otherwise(F.lit(0))).cast("long")
+        low = F.shiftrightunsigned(z, 7 * k).bitwiseAND(F.lit(0x7F))
+        if 7 * (k + 1) >= 64:
+            return low.cast("long")
+        more = F.shiftrightunsigned(z, 7 * (k + 1)) != 0
+        return low.bitwiseOR(F.when(more, F.lit(0x80)).otherwise(F.lit(0))).cast("long")
 
     packed = None
     for n in range(1, 9):
-        value = F.lit(0).cast("long")
-        for k in range(n):
-            value = value.bitwiseOR(F.shiftleft(byte(k), 8 * (n - 1 - k)))
+        value = byte(0) if n == 1 else None
+        if value is None:
+            value = F.shiftleft(byte(0), 8 * (n - 1))
+            for k in range(1, n):
+                value = value.bitwiseOR(F.shiftleft(byte(k), 8 * (n - 1 - k)))
         packed = (F.when(length == n, value) if packed is None
                   else packed.when(length == n, value))
     fast = F.lpad(F.hex(packed), length * 2, "0")
+    slow = F.left(F.concat(*[F.lpad(F.hex(byte(k)), 2, "0") for k in range(10)]), length * 2)
+    return F.when(length <= 8, fast).otherwise(slow)
+
 
-    parts = []
-    for k in range(10):
-        present = F.lit(True) if k == 0 else (F.shiftrightunsigned(zigzagged, 7 * k) != 0)
-        parts.append(F.when(present, F.lpad(F.hex(byte(k)), 2, "0")).otherwise(F.lit("")))
-    return F.when(length <= 8, fast).otherwise(F.concat(*parts))
+def _varint_of(value: Column) -> Column:
+    z = _zigzag(value)
+    return _varint_hex(z, _varint_length(z))
 
 
 def _value_hex(col: Column, ftype) -> Column:
@@ -177,10 +181,10 @@ def _value_hex(col: Column, ftype) -> Column:
         if "null" not in ftype or len(others) != 1:
             raise ValueError(f"unsupported union {ftype!r}")
         null_index, value_index = ftype.index("null"), ftype.index(others[0])
-        return F.when(col.isNull(), _varint_hex(_zigzag(F.lit(null_index)))).otherwise(
-            F.concat(_varint_hex(_zigzag(F.lit(value_index))), _value_hex(col, others[0])))
+        return F.when(col.isNull(), F.lit(f"{2 * null_index:02X}")).otherwise(
+            F.concat(F.lit(f"{2 * value_index:02X}"), _value_hex(col, others[0])))
     if ftype in ("int", "long"):
-        return _varint_hex(_zigzag(col))
+        return _varint_of(col)
     if ftype == "boolean":
         return F.when(col, F.lit("01")).otherwise(F.lit("00"))
     if ftype == "string":
@@ -189,7 +193,38 @@ def _value_hex(col: Column, ftype) -> Column:
         raw = col
     else:
         raise ValueError(f"encoding {ftype!r} is not supported")
-    return F.concat(_varint_hex(_zigzag(F.octet_length(raw))), F.hex(raw))
+    return F.concat(_varint_of(F.octet_length(raw)), F.hex(raw))
+
+
+def with_framed_value(df: DataFrame, out: str, schema_id: int,
+                      fields: Sequence[tuple[str, object]], columns: dict[str, Column]) -> DataFrame:
+    """Add ``out``, the framed value, computing it in stages.
+
+    Each numeric field's zig-zag value and varint length become columns of
+    their own first, so the final expression refers to them instead of
+    repeating their arithmetic; the projection then stays small enough for
+    whole-stage code generation.
+    """
+    staged = df
+    body = []
+    for i, (name, ftype) in enumerate(fields):
+        col = columns[name]
+        if ftype in ("int", "long"):
+            staged = staged.withColumn(f"_z{i}", _zigzag(col))
+            staged = staged.withColumn(f"_n{i}", _varint_length(F.col(f"_z{i}")))
+            body.append(_varint_hex(F.col(f"_z{i}"), F.col(f"_n{i}")))
+        elif ftype in ("string", "bytes"):
+            raw = F.encode(col, "UTF-8") if ftype == "string" else col
+            staged = staged.withColumn(f"_r{i}", raw)
+            staged = staged.withColumn(f"_z{i}", _zigzag(F.octet_length(f"_r{i}")))
+            staged = staged.withColumn(f"_n{i}", _varint_length(F.col(f"_z{i}")))
+            body.append(F.concat(_varint_hex(F.col(f"_z{i}"), F.col(f"_n{i}")),
+                                 F.hex(F.col(f"_r{i}"))))
+        else:
+            body.append(_value_hex(col, ftype))
+    header = F.lit(f"{MAGIC_BYTE:02X}{schema_id:08X}")
+    helpers = [c for c in staged.columns if c not in df.columns]
+    return staged.withColumn(out, F.unhex(F.concat(header, *body))).drop(*helpers)
 
 
 def framed_value(schema_id: int, fields: Sequence[tuple[str, object]],

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagepulse.functions.avro import framed_value
+from pagepulse.functions.avro import with_framed_value
 from pagepulse.functions.labels import gender_or_unknown, window_label
 from pagepulse.plans.top_pages import top_pages
 from pagepulse.sources.records import decode_records, load_registry
@@ -65,8 +65,8 @@ def encode_stats(stats: DataFrame, schema_id: int, fields) -> DataFrame:
     """
     columns = {name: F.col(name) for name, _ in fields if name in stats.columns}
     columns["gender"] = gender_or_unknown("gender")
-    return stats.withColumn("key", window_label()).withColumn(
-        "value", framed_value(schema_id, fields, columns))
+    return with_framed_value(stats.withColumn("key", window_label()), "value", schema_id,
+                             fields, columns)
 
 
 def encode_page_stats(spark: SparkSession, data_dir: str) -> DataFrame:
