@@ -56,7 +56,7 @@ def assert_matches_sql(df, data_dir: str, sql: str) -> int:
     ALL in both directions, so repeated rows must repeat equally often.
     """
     con = _connect(data_dir)
-    expected = con.execute(sql).to_arrow_table()
+    expected = con.sql(sql).to_arrow_table()
     actual = df.toArrow()
     assert df.columns == expected.column_names, (df.columns, expected.column_names)
     con.register("actual_rows", actual)
