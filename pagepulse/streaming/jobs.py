@@ -118,7 +118,7 @@ def page_stats_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running word counts; each batch upserts the counts of the words it touched."""
     folder = job_folder(spark, "word_count", data_dir)
-    table = KeyedTable(f"{folder}/table", keys=["word"])
+    table = KeyedTable(f"{folder}/table", keys=["word"], unique_per_batch=True)
     lines = read_stream(spark, data_dir, "text_lines").select("offset", "line").dropDuplicates(
         ["offset"])
     counts = tokens(lines).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
@@ -199,19 +199,22 @@ def top_pages_live(spark: SparkSession, data_dir: str, *, n: int = TOP_N) -> Dat
     re-ranked and their rank rows upserted, keyed by window, gender and rank.
     """
     folder = job_folder(spark, "top_pages_live", data_dir)
-    stats_table = KeyedTable(f"{folder}/stats", keys=["window_start", "gender", "pageid"])
-    ranks_table = KeyedTable(f"{folder}/ranks", keys=["window_start", "gender", "rank"])
+    stats_table = KeyedTable(f"{folder}/stats", keys=["window_start", "gender", "pageid"],
+                             unique_per_batch=True)
+    ranks_table = KeyedTable(f"{folder}/ranks", keys=["window_start", "gender", "rank"],
+                             unique_per_batch=True)
 
     def rerank(changed: DataFrame, batch_id: int) -> None:
         changed.persist()
         stats_table.merge(changed, batch_id)
         touched = changed.select(F.col("window_start").alias("_ws"),
                                  F.col("gender").alias("_g")).distinct()
-        current = stats_table.read(changed.sparkSession).select(*STAT_COLUMNS)
-        in_touched = current.join(
-            touched, (current["window_start"] == touched["_ws"])
-            & current["gender"].eqNullSafe(touched["_g"]), "left_semi")
-        ranks_table.merge(top_n(in_touched, n).select(*TOP_COLUMNS), batch_id)
+        rows = stats_table.read_rows(changed.sparkSession)
+        in_touched = rows.join(
+            touched, (rows["window_start"] == touched["_ws"])
+            & rows["gender"].eqNullSafe(touched["_g"]), "left_semi")
+        current = stats_table.resolve(in_touched).select(*STAT_COLUMNS)
+        ranks_table.merge(top_n(current, n).select(*TOP_COLUMNS), batch_id)
         changed.unpersist()
 
     stats = windowed_stream_stats(spark, data_dir)

@@ -96,30 +96,41 @@ class KeyedTable(AppendTable):
     keeps each key's newest row over all merges and leaves out keys whose
     newest row is a deletion. A row with a lower version than the one already
     merged never wins, whatever order batches arrive in. With no ``version``
-    column, later batches win.
+    column, later batches win; ``unique_per_batch`` says a batch never holds a
+    key twice (as in an aggregation's update output), which saves a reduction.
     """
 
     def __init__(self, path: str, keys: Sequence[str], version: str | None = None,
-                 deleted: str | None = None):
+                 deleted: str | None = None, unique_per_batch: bool = False):
         super().__init__(path)
         self.keys = list(keys)
         self.version = version
         self.deleted = deleted
+        self.unique_per_batch = unique_per_batch
+
+    @property
+    def _version(self) -> str:
+        return self.version or "_version"
 
     def merge(self, rows: DataFrame, batch_id: int) -> None:
         if self.version is None:
             rows = rows.withColumn("_version", F.lit(batch_id).cast("long"))
-            version = "_version"
-        else:
-            version = self.version
-        self.append(latest_per_key(rows, self.keys, version), batch_id)
+        if not self.unique_per_batch:
+            rows = latest_per_key(rows, self.keys, self._version)
+        self.append(rows, batch_id)
 
-    def read(self, spark: SparkSession, schema=None) -> DataFrame:
-        rows = super().read(spark, schema)
-        version = self.version or "_version"
-        if version not in rows.columns:
+    def read_rows(self, spark: SparkSession, schema=None) -> DataFrame:
+        """Every merged row, versions included, before resolving keys."""
+        return super().read(spark, schema)
+
+    def resolve(self, rows: DataFrame) -> DataFrame:
+        """Each key's newest row, deletions left out."""
+        if self._version not in rows.columns:
             return rows
-        latest = latest_per_key(rows, self.keys, version)
+        latest = latest_per_key(rows, self.keys, self._version)
         if self.deleted:
             latest = latest.where(~F.col(self.deleted)).drop(self.deleted)
         return latest.drop("_version")
+
+    def read(self, spark: SparkSession, schema=None) -> DataFrame:
+        return self.resolve(self.read_rows(spark, schema))
