@@ -11,7 +11,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
+
+from pagepulse.operators.running import running_aggregate
 
 CHANGE_COLUMNS = ("offset", "ts", "userid", "gender", "regionid", "deleted")
 PROFILE_COLUMNS = ("userid", "gender", "regionid", "ts", "offset")
@@ -60,12 +61,16 @@ def gender_intervals(user_changes: DataFrame) -> DataFrame:
     its ts until the next change's ts (open-ended for the last one); a deleted
     change ends the interval before it and opens none. Two changes at one ts
     give an empty interval to the first, so at most one interval covers any
-    instant. The window is partitioned by user: a profile changes a handful of
-    times, so these partitions stay small even when one user owns many views.
+    instant.
+
+    The next change's ts is the smallest ts among the user's later changes:
+    a running minimum in reverse (ts, offset) order, computed in blocks, so a
+    user with a huge history is still spread over many tasks.
     """
-    changes = keyed_changes(user_changes).dropDuplicates(["offset"])
-    by_time = Window.partitionBy("userid").orderBy("ts", "offset")
-    return (changes
-            .withColumn("valid_to", F.lead("ts").over(by_time))
-            .where(~F.col("deleted"))
+    changes = (keyed_changes(user_changes).distinct()
+               .withColumn("_rts", -F.unix_micros("ts"))
+               .withColumn("_roff", -F.col("offset")))
+    with_next = running_aggregate(changes, values={"valid_to": "ts"}, agg="min",
+                                  order_by=["_rts", "_roff"], keys=["userid"], inclusive=False)
+    return (with_next.where(~F.col("deleted"))
             .select("userid", "offset", "gender", F.col("ts").alias("valid_from"), "valid_to"))
