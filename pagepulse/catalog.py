@@ -65,6 +65,7 @@ STREAMING_JOBS: dict[str, Job] = {
     "page_stats_final_stream": streaming.page_stats_final_stream,
     "top_pages_stream": streaming.top_pages_stream,
     "top_pages_live": streaming.top_pages_live,
+    "top_pages_records_stream": streaming.top_pages_records_stream,
     "word_count_stream": streaming.word_count_stream,
 }
 

@@ -191,6 +191,38 @@ def top_pages_stream(spark: SparkSession, data_dir: str, *, n: int = TOP_N,
     return ranked.read(spark, f"{_STAT_SCHEMA}, rank int").select(*TOP_COLUMNS)
 
 
+# The topic the published records are addressed to.
+RESULT_TOPIC = "top_pages"
+
+
+def top_pages_records_stream(spark: SparkSession, data_dir: str, *, n: int = TOP_N) -> DataFrame:
+    """The flagship published continuously as the result topic's records.
+
+    Each micro-batch's closed windows are ranked, and every top-N row becomes
+    one record in the broker's column layout: the window label as key, the
+    registry-framed value under the result schema, the topic, and the
+    window end as record time. Appends are exactly once per batch, so a
+    restart repeats no record.
+    """
+    from pagepulse.plans.records import encode_stats, result_schema
+
+    folder = job_folder(spark, "top_pages_records_stream", data_dir)
+    schema_id, fields = result_schema(spark, data_dir)
+    published = AppendTable(f"{folder}/records")
+
+    def publish(final_stats: DataFrame, batch_id: int) -> None:
+        ranked = top_n(final_stats, n)
+        published.append(encode_stats(ranked, schema_id, fields).select(
+            "key", "value", F.lit(RESULT_TOPIC).alias("topic"),
+            F.col("window_end").alias("timestamp")), batch_id)
+
+    stats = windowed_stream_stats(spark, data_dir)
+    run_available(stats.writeStream.outputMode("append").foreachBatch(publish),
+                  f"{folder}/checkpoint")
+    schema = "key string, value binary, topic string, timestamp timestamp"
+    return published.read(spark, schema).select("key", "value", "topic", "timestamp")
+
+
 def top_pages_live(spark: SparkSession, data_dir: str, *, n: int = TOP_N) -> DataFrame:
     """Live rankings: after each micro-batch, the current top N of every window.
 

@@ -92,3 +92,27 @@ def test_windows_close_across_batches(spark, small_dir, feed):
     assert len(keys) == final.count()
     ranks = live.groupBy("window_start", "gender").agg({"rank": "max"}).collect()
     assert all(r[2] <= 10 for r in ranks)
+
+
+def test_published_records_decode_to_closed_top_pages(spark, small_dir, feed):
+    from pyspark.sql import functions as F
+
+    from pagepulse.functions.avro import decode_body
+    from pagepulse.functions.labels import window_label
+    from pagepulse.plans.records import result_schema
+
+    folder = feed("pageviews", 0, 1)
+    feed("user_changes", 0, 1)
+    feed("registry_schemas", 0, 1)
+    _, fields = result_schema(spark, folder)
+    published = jobs.top_pages_records_stream(spark, folder).collect()
+    decoded = sorted((r.key, tuple(decode_body(bytes(r.value), fields).values()))
+                     for r in published)
+    last = users.valid_pageviews(spark, small_dir).agg({"ts": "max"}).collect()[0][0]
+    expected = sorted(
+        (r.key, (r.g, r.pageid, r.totalviewtime, r.usercount))
+        for r in top_pages.top_pages(spark, small_dir).where(f"window_end <= '{last}'").select(
+            window_label().alias("key"), F.coalesce("gender", F.lit("UNKNOWN")).alias("g"),
+            "pageid", "totalviewtime", "usercount").collect())
+    assert decoded == expected
+    assert {r.topic for r in published} == {"top_pages"}
