@@ -20,6 +20,10 @@ DEFAULT_CONF = {
 }
 
 
+# Bumped whenever a streaming job's state or output layout changes.
+STATE_VERSION = 1
+
+
 def build_session(app_name: str = "pagepulse", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with the settings above plus ``conf``."""
@@ -51,7 +55,9 @@ def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for one job over given inputs.
 
     The same job over the same inputs resumes from the same checkpoint, which
-    is what makes a restart lose and repeat nothing.
+    is what makes a restart lose and repeat nothing. The state layout version
+    is part of the name: a release that changes a job's state starts afresh
+    instead of resuming from a checkpoint it cannot read.
     """
     digest = hashlib.sha1("\n".join(inputs).encode("utf-8")).hexdigest()[:16]
-    return f"{state_root(spark)}/pagepulse/{job}/{digest}"
+    return f"{state_root(spark)}/pagepulse/v{STATE_VERSION}/{job}/{digest}"
