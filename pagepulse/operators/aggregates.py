@@ -105,7 +105,8 @@ def approx_page_stats(pairs: DataFrame, keys: Sequence[str] = PAGE_KEYS,
 
 
 def user_list(pairs: DataFrame, keys: Sequence[str] = PAGE_KEYS, *, order: str = "offset",
-              sep: str = "|", rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+              sep: str = "|", rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+              bounds: DataFrame | None = None, expansion: int = 1) -> DataFrame:
     """The group's users in arrival order, joined by ``sep`` (repeats kept).
 
     The string is built in two levels: first per group and range of arrival
@@ -113,7 +114,7 @@ def user_list(pairs: DataFrame, keys: Sequence[str] = PAGE_KEYS, *, order: str =
     thus sorted in many tasks, and only its final concatenation meets in one.
     """
     keys = list(keys)
-    blocked = with_blocks(pairs, order, rows_per_block)
+    blocked = with_blocks(pairs, order, rows_per_block, bounds, expansion=expansion)
     parts = (blocked.groupBy(*keys, "_blk")
              .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct(order, "userid"))),
                                            lambda x: x["userid"]), sep).alias("_part")))

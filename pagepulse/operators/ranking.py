@@ -49,9 +49,8 @@ def last_ranked(ranked: DataFrame, group: Sequence[str] = GROUP_KEYS) -> DataFra
 
     This is what a keyed hold publishes when all ranked rows of a group share
     one key: each row replaces the previous one and the last one survives.
+    The ranked rows are already partitioned and sorted by group, so the
+    group's last rank is a window over that layout, without another shuffle.
     """
-    cols = [c for c in ranked.columns if c not in group]
-    last = F.max_by(F.struct(*cols), F.col("rank"))
-    return (ranked.groupBy(*group).agg(last.alias("_last"))
-            .select(*group, *[F.col(f"_last.{c}").alias(c) for c in cols])
-            .select(*ranked.columns))
+    last = F.max("rank").over(Window.partitionBy(*group))
+    return ranked.withColumn("_last", last).where(F.col("rank") == F.col("_last")).drop("_last")

@@ -147,7 +147,9 @@ def windowed_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def windowed_user_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group's viewing users in arrival order as one '|'-joined string."""
-    return user_list(assign_windows(inputs.snapshot_views(spark, data_dir)))
+    raw = read_table(spark, data_dir, "pageviews").select("offset")
+    return user_list(assign_windows(inputs.snapshot_views(spark, data_dir)), bounds=raw,
+                     expansion=WINDOW_SECONDS // SLIDE_SECONDS)
 
 
 def group_views_by_gender_page(spark: SparkSession, data_dir: str) -> DataFrame:
