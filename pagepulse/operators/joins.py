@@ -20,8 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # As-of matching is an equi-join on (userid, time bucket) plus a range check;
-# a profile interval is copied into each bucket it overlaps.
+# a profile interval is copied into each bucket it overlaps. Buckets are at
+# least a day, and widen with the replayed span so that an interval is never
+# copied more than MAX_BUCKETS times.
 AS_OF_BUCKET_SECONDS = 86400
+MAX_BUCKETS = 64
 
 
 def join_snapshot(views: DataFrame, genders: DataFrame) -> DataFrame:
@@ -31,7 +34,7 @@ def join_snapshot(views: DataFrame, genders: DataFrame) -> DataFrame:
 
 
 def join_as_of(views: DataFrame, intervals: DataFrame, *,
-               bucket_seconds: int = AS_OF_BUCKET_SECONDS,
+               bucket_seconds: int = AS_OF_BUCKET_SECONDS, max_buckets: int = MAX_BUCKETS,
                bounds: DataFrame | None = None, ts: str = "ts") -> DataFrame:
     """Add ``gender``: the user's profile in force at the view's ``ts``.
 
@@ -40,12 +43,15 @@ def join_as_of(views: DataFrame, intervals: DataFrame, *,
     so each view matches at most one. Intervals are clipped to the views' time
     range and copied into the time buckets they overlap, so the join is an
     equi-join whose pairs per key are bounded by the intervals in one bucket,
-    never all pairs of a user. ``bounds`` may supply a cheaper table with a
-    ``ts`` column covering the views' range.
+    never all pairs of a user, and bucket widths grow with the replayed span
+    so an interval has at most ``max_buckets`` copies. ``bounds`` may supply a
+    cheaper table with a ``ts`` column covering the views' range.
     """
-    micros = bucket_seconds * 1_000_000
     src = bounds if bounds is not None else views
     span = src.select(F.struct(F.min(ts).alias("lo"), F.max(ts).alias("hi"))).scalar()
+    micros = F.greatest(
+        F.lit(bucket_seconds * 1_000_000).cast("long"),
+        F.ceil((F.unix_micros(span["hi"]) - F.unix_micros(span["lo"]) + 1) / F.lit(max_buckets)))
     lo = F.greatest(F.col("valid_from"), span["lo"])
     end = F.least(F.coalesce(F.col("valid_to"), span["hi"] + F.expr("INTERVAL 1 MICROSECOND")),
                   span["hi"] + F.expr("INTERVAL 1 MICROSECOND"))

@@ -99,3 +99,14 @@ def test_revisions_end_at_final_stats(spark, scenario):
     final = {tuple(r[k] for k in keys): (r.totalviewtime, r.usercount)
              for r in page_stats(top_pages.kept_as_of_pairs(spark, scenario)).collect()}
     assert last == final
+
+
+@pytest.mark.parametrize("bucket_seconds,max_buckets", [(1, 64), (1, 1), (86400, 2)])
+def test_as_of_join_does_not_depend_on_buckets(spark, scenario, bucket_seconds, max_buckets):
+    from pagepulse.operators.joins import join_as_of
+    from pagepulse.sources.changelog import gender_intervals
+    from pagepulse.sources.tables import read_table
+    views = inputs.views(spark, scenario)
+    intervals = gender_intervals(read_table(spark, scenario, "user_changes"))
+    joined = join_as_of(views, intervals, bucket_seconds=bucket_seconds, max_buckets=max_buckets)
+    assert {r.offset: r.gender for r in joined.collect()} == AS_OF
