@@ -69,18 +69,24 @@ class AppendTable:
         attempt = f"{self._batch_folder(batch_id)}/{ATTEMPT_COLUMN}={uuid.uuid4().hex}"
         rows.write.mode("errorifexists").parquet(attempt)
 
-    def committed_paths(self, spark: SparkSession) -> list[str]:
-        paths = []
-        for name in sorted(_subfolders(spark, self.root)):
+    def committed_segments(self, spark: SparkSession, after: int = -1) -> list[tuple[int, str]]:
+        """(batch id, committed attempt) of every batch numbered above ``after``."""
+        found = []
+        for name in _subfolders(spark, self.root):
             if name.startswith(f"{BATCH_COLUMN}="):
-                found = self.committed_attempt(spark, int(name.split("=", 1)[1]))
-                if found:
-                    paths.append(found)
-        return paths
-
-    def read(self, spark: SparkSession, schema=None) -> DataFrame:
-        """All committed rows, without the segment columns."""
-        paths = self.committed_paths(spark)
+                batch_id = int(name.split("=", 1)[1])
+                if batch_id > after:
+                    attempt = self.committed_attempt(spark, batch_id)
+                    if attempt:
+                        found.append((batch_id, attempt))
+        return sorted(found)
+
+    def committed_paths(self, spark: SparkSession, after: int = -1) -> list[str]:
+        return [path for _, path in self.committed_segments(spark, after)]
+
+    def read(self, spark: SparkSession, schema=None, after: int = -1) -> DataFrame:
+        """All committed rows (of batches above ``after``), without segment columns."""
+        paths = self.committed_paths(spark, after)
         if not paths:
             if schema is None:
                 raise FileNotFoundError(f"no committed segment under {self.root}")
@@ -98,15 +104,25 @@ class KeyedTable(AppendTable):
     merged never wins, whatever order batches arrive in. With no ``version``
     column, later batches win; ``unique_per_batch`` says a batch never holds a
     key twice (as in an aggregation's update output), which saves a reduction.
+
+    Every ``compact_every`` merges the table is compacted: the newest row per
+    key so far, deletions included (a later, older-versioned row must still
+    lose to them), is written as a snapshot, and reads start from the latest
+    snapshot plus the segments after it, so a read never scans all history.
     """
 
+    SNAPSHOTS = "snapshots"
+
     def __init__(self, path: str, keys: Sequence[str], version: str | None = None,
-                 deleted: str | None = None, unique_per_batch: bool = False):
+                 deleted: str | None = None, unique_per_batch: bool = False,
+                 compact_every: int = 32):
         super().__init__(path)
         self.keys = list(keys)
         self.version = version
         self.deleted = deleted
         self.unique_per_batch = unique_per_batch
+        self.compact_every = compact_every
+        self.snapshots = f"{self.path}/{self.SNAPSHOTS}"
 
     @property
     def _version(self) -> str:
@@ -118,13 +134,60 @@ class KeyedTable(AppendTable):
         if not self.unique_per_batch:
             rows = latest_per_key(rows, self.keys, self._version)
         self.append(rows, batch_id)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact(rows.sparkSession, batch_id)
+
+    def latest_snapshot(self, spark: SparkSession) -> tuple[int, str] | None:
+        """(last batch folded in, committed attempt) of the newest snapshot."""
+        best = None
+        for name in _subfolders(spark, self.snapshots):
+            if not name.startswith("upto="):
+                continue
+            upto = int(name.split("=", 1)[1])
+            folder = f"{self.snapshots}/{name}"
+            for attempt in sorted(_subfolders(spark, folder)):
+                if _exists(spark, f"{folder}/{attempt}/{COMMIT_MARKER}"):
+                    if best is None or upto > best[0]:
+                        best = (upto, f"{folder}/{attempt}")
+                    break
+        return best
+
+    def compact(self, spark: SparkSession, upto: int) -> None:
+        """Fold every merge up to batch ``upto`` into a snapshot (once)."""
+        snapshot = self.latest_snapshot(spark)
+        if snapshot is not None and snapshot[0] >= upto:
+            return
+        rows = self.read_rows(spark)
+        if BATCH_COLUMN in rows.columns:
+            rows = rows.where(F.col(BATCH_COLUMN).isNull() | (F.col(BATCH_COLUMN) <= upto))
+        folded = latest_per_key(rows.drop(BATCH_COLUMN), self.keys, self._version)
+        folded.write.mode("errorifexists").parquet(
+            f"{self.snapshots}/upto={upto}/{ATTEMPT_COLUMN}={uuid.uuid4().hex}")
 
     def read_rows(self, spark: SparkSession, schema=None) -> DataFrame:
-        """Every merged row, versions included, before resolving keys."""
-        return super().read(spark, schema)
+        """Every row still needed to resolve keys: the latest snapshot and the
+        segments after it, versions included (and the batch of segment rows)."""
+        snapshot = self.latest_snapshot(spark)
+        after = -1 if snapshot is None else snapshot[0]
+        paths = self.committed_paths(spark, after)
+        parts = []
+        if snapshot is not None:
+            parts.append(spark.read.parquet(snapshot[1]))
+        if paths:
+            parts.append(spark.read.option("basePath", self.root).parquet(*paths)
+                         .drop(ATTEMPT_COLUMN))
+        if not parts:
+            if schema is None:
+                raise FileNotFoundError(f"no committed segment under {self.root}")
+            return spark.createDataFrame([], schema)
+        rows = parts[0]
+        for part in parts[1:]:
+            rows = rows.unionByName(part, allowMissingColumns=True)
+        return rows
 
     def resolve(self, rows: DataFrame) -> DataFrame:
         """Each key's newest row, deletions left out."""
+        rows = rows.drop(BATCH_COLUMN)
         if self._version not in rows.columns:
             return rows
         latest = latest_per_key(rows, self.keys, self._version)

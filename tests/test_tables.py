@@ -1,0 +1,46 @@
+"""Streaming file tables: replays change nothing, versions decide, compaction keeps results."""
+
+from __future__ import annotations
+
+import random
+import tempfile
+
+import pytest
+
+from pagepulse.streaming.tables import AppendTable, KeyedTable
+
+SCHEMA = "key string, version long, value long, deleted boolean"
+
+
+def _brute(batches):
+    best = {}
+    for rows in batches:
+        for key, version, value, deleted in rows:
+            if key not in best or version > best[key][0]:
+                best[key] = (version, value, deleted)
+    return {k: v[1] for k, v in best.items() if not v[2]}
+
+
+@pytest.mark.parametrize("compact_every", [0, 1, 3])
+def test_keyed_table_matches_brute_force(spark, compact_every):
+    rng = random.Random(compact_every)
+    # Versions are unique, as offsets are, but arrive out of order across batches.
+    versions = iter(rng.sample(range(1000), 60))
+    batches = [[(rng.choice("abcdef"), next(versions), rng.randrange(100), rng.random() < 0.2)
+                for _ in range(rng.randrange(1, 8))] for _ in range(7)]
+    table = KeyedTable(tempfile.mkdtemp(prefix="pagepulse-table-"), keys=["key"],
+                       version="version", deleted="deleted", compact_every=compact_every)
+    for batch_id, rows in enumerate(batches):
+        table.merge(spark.createDataFrame(batches[batch_id], SCHEMA), batch_id)
+        table.merge(spark.createDataFrame(batches[batch_id], SCHEMA), batch_id)
+        got = {r.key: r.value for r in table.read(spark, SCHEMA).collect()}
+        assert got == _brute(batches[:batch_id + 1])
+
+
+def test_append_table_replay_is_a_no_op(spark):
+    table = AppendTable(tempfile.mkdtemp(prefix="pagepulse-table-"))
+    rows = spark.createDataFrame([("a", 1, 1, False)], SCHEMA)
+    table.append(rows, 0)
+    table.append(rows, 0)
+    table.append(rows, 1)
+    assert table.read(spark).count() == 2
