@@ -30,6 +30,6 @@ def spark():
                             conf={"spark.sql.shuffle.partitions": "8",
                                   "spark.default.parallelism": "8"})
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="pagepulse-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pagepulse-tests-"))
     yield session
     session.stop()
