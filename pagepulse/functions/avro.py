@@ -144,30 +144,17 @@ def _varint_length(zigzagged: Column) -> Column:
 def _varint_hex(z: Column, length: Column) -> Column:
     """Hex of the varint of zig-zagged ``z`` whose byte count is ``length``.
 
-    Bytes hold 7 bits each, lowest first, with the high bit set on all but
-    the last. Varints of at most eight bytes (values below 2^56) are packed
-    into one long, first byte highest, and rendered with a single ``hex``;
-    longer ones concatenate their bytes one by one.
+    Byte ``k`` holds bits ``7k`` to ``7k + 6``, with the high bit set on all
+    but the last byte. A ``transform`` over the byte numbers keeps the
+    expression small whatever the width, so planning and code generation
+    stay cheap.
     """
-    def byte(k: int) -> Column:
-        low = F.shiftrightunsigned(z, 7 * k).bitwiseAND(F.lit(0x7F))
-        if 7 * (k + 1) >= 64:
-            return low.cast("long")
-        more = F.shiftrightunsigned(z, 7 * (k + 1)) != 0
-        return low.bitwiseOR(F.when(more, F.lit(0x80)).otherwise(F.lit(0))).cast("long")
-
-    packed = None
-    for n in range(1, 9):
-        value = byte(0) if n == 1 else None
-        if value is None:
-            value = F.shiftleft(byte(0), 8 * (n - 1))
-            for k in range(1, n):
-                value = value.bitwiseOR(F.shiftleft(byte(k), 8 * (n - 1 - k)))
-        packed = (F.when(length == n, value) if packed is None
-                  else packed.when(length == n, value))
-    fast = F.lpad(F.hex(packed), length * 2, "0")
-    slow = F.left(F.concat(*[F.lpad(F.hex(byte(k)), 2, "0") for k in range(10)]), length * 2)
-    return F.when(length <= 8, fast).otherwise(slow)
+    def one(k: Column) -> Column:
+        low = F.call_function("shiftrightunsigned", z, k * 7).bitwiseAND(F.lit(0x7F))
+        high = F.when(k < length - 1, F.lit(0x80)).otherwise(F.lit(0))
+        return F.lpad(F.hex(low.bitwiseOR(high)), 2, "0")
+
+    return F.array_join(F.transform(F.sequence(F.lit(0), length - 1), one), "")
 
 
 def _varint_of(value: Column) -> Column:
@@ -202,8 +189,7 @@ def with_framed_value(df: DataFrame, out: str, schema_id: int,
 
     Each numeric field's zig-zag value and varint length become columns of
     their own first, so the final expression refers to them instead of
-    repeating their arithmetic; the projection then stays small enough for
-    whole-stage code generation.
+    repeating their arithmetic.
     """
     staged = df
     body = []
