@@ -44,7 +44,7 @@ def with_blocks(df: DataFrame, order_col: str, rows_per_block: int = DEFAULT_ROW
     """Add a block number that grows with ``order_col``.
 
     Blocks are equal-width ranges of the order key, sized from its minimum,
-    maximum and row count. Those come from a scalar subquery, so the plan stays
+    maximum and row count, and at least two per core. Those come from a scalar subquery, so the plan stays
     lazy and Spark computes them once per run. ``bounds`` may supply a cheaper
     table with the same column whose range covers ``df`` (for example the raw
     input before de-duplication); ``expansion`` is then how many rows of
@@ -54,7 +54,9 @@ def with_blocks(df: DataFrame, order_col: str, rows_per_block: int = DEFAULT_ROW
     stats = src.select(F.struct(F.min(_ordinal(src, order_col)).alias("lo"),
                                 F.max(_ordinal(src, order_col)).alias("hi"),
                                 F.count(F.lit(1)).alias("n"))).scalar()
-    blocks = F.greatest(F.lit(1).cast("long"),
+    # At least two blocks per core, so even a small input keeps every core busy.
+    min_blocks = 2 * df.sparkSession.sparkContext.defaultParallelism
+    blocks = F.greatest(F.lit(min_blocks).cast("long"),
                         F.ceil(stats["n"] * F.lit(expansion) / F.lit(rows_per_block)))
     width = F.floor((stats["hi"] - stats["lo"]) / blocks) + 1
     return df.withColumn(out, F.floor((_ordinal(df, order_col) - stats["lo"]) / width))
