@@ -116,3 +116,21 @@ def test_published_records_decode_to_closed_top_pages(spark, small_dir, feed):
             "pageid", "totalviewtime", "usercount").collect())
     assert decoded == expected
     assert {r.topic for r in published} == {"top_pages"}
+
+
+STREAM_CASES = [
+    ("land_pageviews_stream", users.VALID_PAGEVIEWS_SQL),
+    ("user_profiles_stream", users.USER_PROFILES_SQL),
+    ("page_stats_upsert_stream", page_stats.PAGE_STATS_LATEST_SQL),
+    ("word_count_stream", words.WORD_COUNT_SQL),
+    ("top_pages_stream", jobs.TOP_PAGES_STREAM_SQL),
+    ("page_stats_final_stream", jobs.PAGE_STATS_FINAL_STREAM_SQL),
+    ("top_pages_live", top_pages.TOP_PAGES_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", STREAM_CASES, ids=[c[0] for c in STREAM_CASES])
+def test_streams_on_odd_tables_match_reference_sql(spark, data_root, name, sql):
+    from tests.helpers import assert_matches_sql
+    folder = f"{data_root}/odd"
+    assert_matches_sql(getattr(jobs, name)(spark, folder), folder, sql)
