@@ -96,3 +96,16 @@ def test_sketch_path_for_hot_groups(spark, small_dir):
     assert both.where("usercount IS NULL OR usercount_estimate IS NULL").count() == 0
     assert both.where("abs(usercount_estimate - usercount) > 0.2 * usercount + 1").count() == 0
     assert _scalar(sketched, F.sum("totalviewtime")) == _scalar(exact, F.sum("totalviewtime"))
+
+
+def test_results_do_not_depend_on_partitioning(spark, small_dir):
+    from tests.helpers import normalized
+    jobs = [top_pages.top_pages_as_of, top_pages.page_stats_revisions, words.word_count_revisions]
+    before = [normalized(job(spark, small_dir).collect()) for job in jobs]
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        after = [normalized(job(spark, small_dir).collect()) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert before == after
