@@ -232,16 +232,21 @@ def top_pages_live(spark: SparkSession, data_dir: str, *, n: int = TOP_N) -> Dat
     """
     folder = job_folder(spark, "top_pages_live", data_dir)
     stats_table = KeyedTable(f"{folder}/stats", keys=["window_start", "gender", "pageid"],
-                             unique_per_batch=True)
+                             unique_per_batch=True, partition_by=["window_day"])
     ranks_table = KeyedTable(f"{folder}/ranks", keys=["window_start", "gender", "rank"],
                              unique_per_batch=True)
+    day = F.date_from_unix_date(
+        F.floor(F.unix_micros("window_start") / F.lit(86_400_000_000)).cast("int"))
 
     def rerank(changed: DataFrame, batch_id: int) -> None:
-        changed.persist()
+        changed = changed.withColumn("window_day", day).persist()
         stats_table.merge(changed, batch_id)
         touched = changed.select(F.col("window_start").alias("_ws"),
                                  F.col("gender").alias("_g")).distinct()
-        rows = stats_table.read_rows(changed.sparkSession)
+        # Only windows still open change, so a batch touches few days; reading
+        # just those day folders keeps a batch's read small as history grows.
+        days = [r.window_day for r in changed.select("window_day").distinct().collect()]
+        rows = stats_table.read_rows(changed.sparkSession).where(F.col("window_day").isin(days))
         in_touched = rows.join(
             touched, (rows["window_start"] == touched["_ws"])
             & rows["gender"].eqNullSafe(touched["_g"]), "left_semi")

@@ -43,11 +43,22 @@ def _subfolders(spark: SparkSession, path: str) -> list[str]:
 
 
 class AppendTable:
-    """An append-only table with one committed segment per micro-batch."""
+    """An append-only table with one committed segment per micro-batch.
 
-    def __init__(self, path: str):
+    ``partition_by`` columns lay each segment out in folders by value, so a
+    reader filtering on them skips the other folders.
+    """
+
+    def __init__(self, path: str, partition_by: Sequence[str] = ()):
         self.path = path.rstrip("/")
         self.root = f"{self.path}/{SEGMENTS}"
+        self.partition_by = list(partition_by)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        writer = rows.write.mode("errorifexists")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(folder)
 
     def _batch_folder(self, batch_id: int) -> str:
         return f"{self.root}/{BATCH_COLUMN}={batch_id}"
@@ -67,7 +78,7 @@ class AppendTable:
         if self.committed_attempt(spark, batch_id) is not None:
             return
         attempt = f"{self._batch_folder(batch_id)}/{ATTEMPT_COLUMN}={uuid.uuid4().hex}"
-        rows.write.mode("errorifexists").parquet(attempt)
+        self._write(rows, attempt)
 
     def committed_segments(self, spark: SparkSession, after: int = -1) -> list[tuple[int, str]]:
         """(batch id, committed attempt) of every batch numbered above ``after``."""
@@ -104,6 +115,8 @@ class KeyedTable(AppendTable):
     merged never wins, whatever order batches arrive in. With no ``version``
     column, later batches win; ``unique_per_batch`` says a batch never holds a
     key twice (as in an aggregation's update output), which saves a reduction.
+    ``partition_by`` columns must follow from the key, so that all rows of a
+    key share a folder.
 
     Every ``compact_every`` merges the table is compacted: the newest row per
     key so far, deletions included (a later, older-versioned row must still
@@ -115,8 +128,8 @@ class KeyedTable(AppendTable):
 
     def __init__(self, path: str, keys: Sequence[str], version: str | None = None,
                  deleted: str | None = None, unique_per_batch: bool = False,
-                 compact_every: int = 32):
-        super().__init__(path)
+                 compact_every: int = 32, partition_by: Sequence[str] = ()):
+        super().__init__(path, partition_by)
         self.keys = list(keys)
         self.version = version
         self.deleted = deleted
@@ -161,8 +174,7 @@ class KeyedTable(AppendTable):
         if BATCH_COLUMN in rows.columns:
             rows = rows.where(F.col(BATCH_COLUMN).isNull() | (F.col(BATCH_COLUMN) <= upto))
         folded = latest_per_key(rows.drop(BATCH_COLUMN), self.keys, self._version)
-        folded.write.mode("errorifexists").parquet(
-            f"{self.snapshots}/upto={upto}/{ATTEMPT_COLUMN}={uuid.uuid4().hex}")
+        self._write(folded, f"{self.snapshots}/upto={upto}/{ATTEMPT_COLUMN}={uuid.uuid4().hex}")
 
     def read_rows(self, spark: SparkSession, schema=None) -> DataFrame:
         """Every row still needed to resolve keys: the latest snapshot and the
@@ -172,7 +184,7 @@ class KeyedTable(AppendTable):
         paths = self.committed_paths(spark, after)
         parts = []
         if snapshot is not None:
-            parts.append(spark.read.parquet(snapshot[1]))
+            parts.append(spark.read.option("basePath", snapshot[1]).parquet(snapshot[1]))
         if paths:
             parts.append(spark.read.option("basePath", self.root).parquet(*paths)
                          .drop(ATTEMPT_COLUMN))

@@ -21,15 +21,16 @@ def _brute(batches):
     return {k: v[1] for k, v in best.items() if not v[2]}
 
 
-@pytest.mark.parametrize("compact_every", [0, 1, 3])
-def test_keyed_table_matches_brute_force(spark, compact_every):
+@pytest.mark.parametrize("compact_every,partition_by", [(0, []), (1, []), (3, []), (2, ["key"])])
+def test_keyed_table_matches_brute_force(spark, compact_every, partition_by):
     rng = random.Random(compact_every)
     # Versions are unique, as offsets are, but arrive out of order across batches.
     versions = iter(rng.sample(range(1000), 60))
     batches = [[(rng.choice("abcdef"), next(versions), rng.randrange(100), rng.random() < 0.2)
                 for _ in range(rng.randrange(1, 8))] for _ in range(7)]
     table = KeyedTable(tempfile.mkdtemp(prefix="pagepulse-table-"), keys=["key"],
-                       version="version", deleted="deleted", compact_every=compact_every)
+                       version="version", deleted="deleted", compact_every=compact_every,
+                       partition_by=partition_by)
     for batch_id, rows in enumerate(batches):
         table.merge(spark.createDataFrame(batches[batch_id], SCHEMA), batch_id)
         table.merge(spark.createDataFrame(batches[batch_id], SCHEMA), batch_id)
