@@ -1,6 +1,6 @@
 """Run one job by name and write its result as a Parquet table.
 
-    python -m pagepulse top_pages --input <tables folder> --output <folder> \
+    python -m pagepulse top_pages --input <tables folder> --output <folder>
         [--rejects <folder>] [--partition-by window_start]
 
 Streaming jobs process everything available, stop, and can be run again to
