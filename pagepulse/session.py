@@ -38,17 +38,18 @@ def build_session(app_name: str = "pagepulse", master: str | None = None,
 def state_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, streaming state and landed tables.
 
-    It is the cluster's ``spark.checkpoint.dir``; jobs never fall back to a
-    machine-local folder, because executors may be lost and state must
-    survive them.
+    It is the cluster's ``spark.checkpoint.dir``, or where that is unset a
+    folder in the warehouse. Jobs never keep state in a machine-local
+    temporary folder, because executors may be lost and state must survive them.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; streaming jobs need a shared folder for their state")
-    return root.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_state").rstrip("/")
+
+
+def prepare_checkpoints(spark: SparkSession) -> None:
+    """Let ``DataFrame.checkpoint`` write to the shared folder if the session names none."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(state_root(spark))
 
 
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
