@@ -12,11 +12,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagepulse.llm import bpe, chat, decontamination, jaccard_join, licences, line_dedup, toxicity, vector_join
+from pagepulse.llm import bpe, chat, decontamination, jaccard_join, language_model, licences
+from pagepulse.llm import line_dedup, passage_dedup, toxicity, vector_join
 from pagepulse.session import prepare_checkpoints
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 TOXICITY_FOLDS = 5
+LANGUAGE_FOLDS = 10
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,6 +42,18 @@ def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.Network:
     return toxicity.train(*toxicity.sample_labelled(known, labels))
 
 
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 likelihood of each document under a language model of all documents but a tenth."""
+    documents = table(spark, data_dir, "documents").select(
+        "doc_id", "text", held_out("doc_id", LANGUAGE_FOLDS).alias("held_out"))
+    return language_model.score_texts(documents, F.col("held_out")).drop("text")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that several documents share."""
+    return passage_dedup.repeated_passages(table(spark, data_dir, "documents"))
+
+
 def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences named in documents, with the notice and its likeness to the template."""
     return licences.find_licences(table(spark, data_dir, "documents"))

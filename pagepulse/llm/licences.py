@@ -101,20 +101,25 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     table = F.array(*(F.struct(F.lit(name).alias("licence"), F.array(*map(F.lit, pairs)).alias("pairs"))
                       for name, pairs in known))
     words = F.filter(F.split(F.lower("notice"), "[^a-z0-9]+"), lambda w: w != "")
-    pairs = F.array_distinct(F.zip_with(
-        F.slice("words", 1, F.size("words") - 1), F.slice("words", 2, F.size("words") - 1),
-        lambda a, b: F.concat_ws(" ", a, b)))
-    units = (docs.select(F.col(id_col).alias("doc_id"), F.explode(_units(F.col(text_col))).alias("notice"))
-             .withColumn("words", words)
-             .where(F.size("words") >= 2)
-             .withColumn("pairs", pairs)
-             .where(F.size("pairs") <= bound * most))
-    alike = F.filter(table, lambda t: (F.size(t["pairs"]) <= bound * F.size("pairs"))
-                     & (F.size("pairs") <= bound * F.size(t["pairs"])))
-    dice = lambda t: 2 * F.size(F.array_intersect("pairs", t["pairs"])) / (F.size("pairs") + F.size(t["pairs"]))
-    best = F.array_max(F.transform(alike, lambda t: F.struct(dice(t).alias("dice"), t["licence"].alias("licence"))))
+
+    def pairs_of(words: Column) -> Column:
+        return F.array_distinct(F.zip_with(
+            F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.size(words)),
+            lambda a, b: F.when(b.isNotNull(), F.concat_ws(" ", a, b))))
+
+    def most_alike(pairs: Column) -> Column:
+        alike = F.filter(table, lambda t: (F.size(t["pairs"]) <= bound * F.size(pairs))
+                         & (F.size(pairs) <= bound * F.size(t["pairs"])))
+        return F.array_max(F.transform(alike, lambda t: F.struct(
+            (2 * F.size(F.array_intersect(pairs, t["pairs"])) / (F.size(pairs) + F.size(t["pairs"]))).alias("dice"),
+            t["licence"].alias("licence"))))
+
+    # Each step is a transform of at most one element, which computes its result once.
+    step = F.filter(F.array(words), lambda w: (F.size(w) >= 2))
+    step = F.filter(F.transform(step, pairs_of), lambda pairs: F.size(pairs) <= bound * most)
+    step = F.filter(F.transform(step, most_alike), lambda best: best["dice"] >= min_dice)
     match = F.struct(F.col("best.dice").alias("dice"), F.col("notice"))
-    return (units.select("doc_id", "notice", best.alias("best"))
-            .where(F.col("best.dice") >= min_dice)
+    return (docs.select(F.col(id_col).alias("doc_id"), F.explode(_units(F.col(text_col))).alias("notice"))
+            .select("doc_id", "notice", F.explode(step).alias("best"))
             .groupBy("doc_id", F.col("best.licence").alias("licence")).agg(F.max(match).alias("match"))
             .select("doc_id", "licence", "match.dice", "match.notice"))

@@ -133,3 +133,11 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     for k in range(size):
         total = total * _U64(_STEP) + words[k:len(words) - size + 1 + k]
     return mix(total)
+
+
+def run_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of runs of words, given by first word and end."""
+    up, down = _POWERS.upto(len(words) + 1)
+    sums = np.zeros(len(words) + 1, dtype=_U64)
+    np.cumsum(words * up[:len(words)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(_U64))
