@@ -35,6 +35,7 @@ EPOCHS = 12
 # Before these epochs the highest windows are looked up anew.
 LOOKUPS = {1, 2, 3, 5, 7, 9}
 SLICE_BYTES = 1 << 21
+HASHED_WORDS = 1 << 16
 THRESHOLD = 0.5
 
 Words = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -65,13 +66,16 @@ def distinct_words(data: np.ndarray, bounds: np.ndarray) -> tuple[Words, np.ndar
     """
     starts, ends = word_bounds(data, bounds, WHITE_SPACE)
     begins = np.searchsorted(starts, bounds)
-    hashes, firsts, index = np.unique(hash_words(data, starts, ends), return_index=True, return_inverse=True)
+    hashes = [np.zeros(0, dtype=np.uint64)]
+    for at in range(0, len(starts), HASHED_WORDS):
+        some, upto = starts[at:at + HASHED_WORDS], ends[at:at + HASHED_WORDS]
+        hashes.append(hash_words(data[some[0]:upto[-1]], some - some[0], upto - some[0]))
+    hashes, firsts, index = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
     starts, sizes = starts[firsts], (ends - starts)[firsts]
     # Lower case; a word's edges read as zero.
-    letters = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint32)
-    at = _ragged(starts, sizes)
+    middle = data[_ragged(starts, sizes)].astype(np.uint32)
+    middle = np.where((middle >= 65) & (middle <= 90), middle + 32, middle)
     last = np.cumsum(sizes) - 1
-    middle = letters[at]
     before, after = np.zeros_like(middle), np.zeros_like(middle)
     before[1:], after[:-1] = middle[:-1], middle[1:]
     if len(last):
@@ -295,15 +299,19 @@ def _border(scores: np.ndarray, labels: np.ndarray) -> float:
 def sample_labelled(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     label_col: str = "toxic", per_label: int = SAMPLE_PER_LABEL) -> tuple[list[str], list[int]]:
     """Up to ``per_label`` whole labelled texts of each label, in an order given by a hash of the id."""
-    known = labels.select(F.col(id_col).alias("_id"), F.col(label_col).alias("_label")).where(
-        F.col("_label").isin(0, 1) & F.col("_id").isNotNull())
-    rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(known, "_id")
+    known = (docs.select(F.col(id_col).alias("_id"))
+             .join(labels.select(F.col(id_col).alias("_id"), F.col(label_col).alias("_label")), "_id")
+             .where(F.col("_label").isin(0, 1)).distinct())
+    # Ids first; with at most twice per_label of them, texts are looked up without a shuffle.
+    picked = [known.where(F.col("_label") == label).orderBy(F.xxhash64("_id"), "_id").limit(per_label)
+              for label in (0, 1)]
+    rows = (docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
+            .join(F.broadcast(picked[0].union(picked[1])), "_id")
+            .groupBy("_id", "_label").agg(F.min("_text").alias("_text")).orderBy("_label", F.xxhash64("_id"), "_id"))
     texts, truth = [], []
-    for label in (0, 1):
-        picked = rows.where(F.col("_label") == label).orderBy(F.xxhash64("_id"), "_id", "_text").limit(per_label)
-        for row in picked.select("_text").toLocalIterator():
-            texts.append(row[0] or "")
-            truth.append(label)
+    for row in rows.toLocalIterator():
+        texts.append(row["_text"] or "")
+        truth.append(row["_label"])
     return texts, truth
 
 
