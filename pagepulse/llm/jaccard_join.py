@@ -184,13 +184,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "region", F.col("a").alias("set"), F.shiftright("b", 32).alias("place"),
         F.col("b").bitwiseAND(F.lit((1 << 32) - 1)).alias("size"))
 
-    # The text of one document for each set that is compared.
+    # The text of one document for each set that is compared; repeated rows only repeat comparisons.
     compared = pairs.select(F.explode(F.array("a", "b")).alias("set")).union(members.select("set")).distinct()
     owners = (described.groupBy("set").agg(F.min(F.struct("doc_id", "text_hash")).alias("owner"))
               .join(compared, "set").select("set", "owner.*"))
     texts = (docs.select(F.col(id_col).alias("own_id"), F.col(text_col).alias("text"))
              .join(owners, F.col("own_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("text") == F.col("text_hash")))
-             .select("set", "text").dropDuplicates(["set"]).checkpoint())
+             .select("set", "text").checkpoint())
 
     @F.arrow_udf("boolean")
     def similar(a: pa.Array, b: pa.Array) -> pa.Array:
