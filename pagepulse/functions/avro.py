@@ -51,7 +51,8 @@ def record_fields(schema_json: str) -> list[tuple[str, object]]:
             name = branch.get("type") if isinstance(branch, dict) else branch
             if name != "null" and name not in _PRIMITIVES:
                 raise ValueError(f"unsupported field type {branch!r} in {field['name']}")
-        fields.append((field["name"], ftype))
+        plain = [b["type"] if isinstance(b, dict) else b for b in branches]
+        fields.append((field["name"], plain if isinstance(ftype, list) else plain[0]))
     return fields
 
 
@@ -77,6 +78,8 @@ def _read_varint(buf: bytes, pos: int, max_bytes: int) -> tuple[int, int]:
         pos += 1
         result |= (byte & 0x7F) << shift
         if not byte & 0x80:
+            if result >> (32 if max_bytes == 5 else 64):
+                raise AvroError("number out of range")
             return (result >> 1) ^ -(result & 1), pos
         shift += 7
     raise AvroError("varint too long")

@@ -68,40 +68,22 @@ def distinct_users(pairs: DataFrame, keys: Sequence[str] = PAGE_KEYS) -> DataFra
     return _restore(stats, keys, ["usercount"])
 
 
-# Groups with at least this many views count their users with a sketch.
-HOT_GROUP_VIEWS = 100_000
-
-
-def approx_page_stats(pairs: DataFrame, keys: Sequence[str] = PAGE_KEYS,
-                      relative_sd: float = 0.01, hot_views: int = HOT_GROUP_VIEWS) -> DataFrame:
-    """Exact view time with distinct users estimated where a group is hot.
-
-    Hot groups (at least ``hot_views`` views) estimate their users with a
-    HyperLogLog++ sketch, whose size per group is fixed however many users
-    view it; that bounds memory exactly where exact sets would grow. At this
-    relative error a 5% miss is many standard deviations away for the large
-    user counts hot pages have. Every other group is counted exactly, because
-    a sketch can miss a small count by one user, which is already several
-    percent. Hot groups number at most ``views / hot_views``, which bounds the
-    table used to route views to the two paths.
+# Base-2 logarithm of the sketch's registers; its standard error is about 0.4 %.
+SKETCH_BITS = 16
+
+
+def approx_page_stats(pairs: DataFrame, keys: Sequence[str] = PAGE_KEYS) -> DataFrame:
+    """Exact view time with distinct users estimated by a sketch.
+
+    A group's sketch has a bounded size however many users it has seen, and is
+    all but exact for small counts.
     """
     group, carried = _split_keys(keys)
-    hot = (pairs.groupBy(*group).agg(F.count(F.lit(1)).alias("_views"))
-           .where(F.col("_views") >= hot_views)
-           .select(*[F.col(k).alias(f"_hot_{k}") for k in group], F.lit(True).alias("_hot")))
-    cond = None
-    for k in group:
-        c = F.col(k).eqNullSafe(F.col(f"_hot_{k}"))
-        cond = c if cond is None else cond & c
-    routed = pairs.join(hot, cond, "left")
-    cold = page_stats(routed.where(F.col("_hot").isNull()).select(*pairs.columns), keys)
-    cold = cold.select(*keys, "totalviewtime",
-                       F.col("usercount").cast("double").alias("usercount_estimate"))
-    warm = routed.where(F.col("_hot")).groupBy(*group).agg(
+    stats = pairs.groupBy(*group).agg(
         F.sum("viewtime").alias("totalviewtime"),
-        F.approx_count_distinct("userid", relative_sd).cast("double").alias("usercount_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("userid", F.lit(SKETCH_BITS))).cast("double").alias("usercount_estimate"),
         *[F.max(c).alias(c) for c in carried])
-    return cold.unionByName(_restore(warm, keys, ["totalviewtime", "usercount_estimate"]))
+    return _restore(stats, keys, ["totalviewtime", "usercount_estimate"])
 
 
 def user_list(pairs: DataFrame, keys: Sequence[str] = PAGE_KEYS, *, order: str = "offset",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pagepulse.functions.avro import with_framed_value
 from pagepulse.functions.labels import gender_or_unknown, window_label
 from pagepulse.plans.top_pages import top_pages
-from pagepulse.sources.records import decode_records, load_registry
+from pagepulse.sources.records import decode_records, subject_schemas
 from pagepulse.sources.tables import read_table
 
 # The subject the published page statistics are registered under.
@@ -54,7 +54,7 @@ def result_schema(spark: SparkSession, data_dir: str, subject: str = RESULT_SUBJ
     if not versions:
         raise ValueError(f"no schema registered under {subject}")
     schema_id = int(versions[0].schema_id)
-    return schema_id, load_registry(registry)[schema_id][1]
+    return schema_id, subject_schemas(registry, subject)[schema_id]
 
 
 def encode_stats(stats: DataFrame, schema_id: int, fields) -> DataFrame:

@@ -21,7 +21,7 @@ DEFAULT_CONF = {
 
 
 # Bumped whenever a streaming job's state or output layout changes.
-STATE_VERSION = 1
+STATE_VERSION = 2
 
 
 def build_session(app_name: str = "pagepulse", master: str | None = None,
@@ -53,7 +53,7 @@ def prepare_checkpoints(spark: SparkSession) -> None:
 
 
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
-    """A stable folder for one job over given inputs.
+    """A stable folder for one job over given inputs and settings that change its result.
 
     The same job over the same inputs resumes from the same checkpoint, which
     is what makes a restart lose and repeat nothing. The state layout version

@@ -11,6 +11,7 @@ per-value decoder, which runs in Arrow batches on the executors.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,59 +21,47 @@ from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, S
 
 from pagepulse.functions.avro import AvroError, decode_body, record_fields, spark_type
 
-# The registry is metadata; it is shipped to every task, so its size is checked.
-REGISTRY_LIMIT = 10_000
 # The topic whose null values are deletions rather than errors.
 TOMBSTONE_TOPIC = "users"
 RECORD_KEYS = ("topic", "partition", "offset")
 
 
-def load_registry(registry: DataFrame) -> dict[int, tuple[str, list]]:
-    """Schemas by id: (subject, fields). Fails if the registry is not small."""
-    rows = (registry.select("schema_id", "subject", "schema_type", "schema")
-            .limit(REGISTRY_LIMIT + 1).collect())
-    if len(rows) > REGISTRY_LIMIT:
-        raise ValueError(f"registry holds more than {REGISTRY_LIMIT} schemas")
-    out = {}
-    for row in rows:
-        if (row.schema_type or "AVRO").upper() != "AVRO":
-            continue
-        try:
-            out[int(row.schema_id)] = (row.subject, record_fields(row.schema))
-        except ValueError:
-            continue
-    return out
-
-
-def subject_fields(registry: dict[int, tuple[str, list]], subject: str) -> list[tuple[str, object]]:
+def subject_schemas(registry: DataFrame, subject: str) -> dict[int, list[tuple[str, object]]]:
+    """Fields by schema id of all versions of one subject."""
+    rows = _avro_schemas(registry).where(F.col("_subject") == subject).toLocalIterator()
+    return {row["_id"]: record_fields(row["_schema"]) for row in rows}
+
+
+def subject_fields(registry: DataFrame, subject: str) -> list[tuple[str, object]]:
     """Every field any version of ``subject`` declares, first declaration first."""
     seen: dict[str, object] = {}
-    for schema_id in sorted(registry):
-        subj, fields = registry[schema_id]
-        if subj == subject:
-            for name, ftype in fields:
-                seen.setdefault(name, ftype)
+    for _, fields in sorted(subject_schemas(registry, subject).items()):
+        for name, ftype in fields:
+            seen.setdefault(name, ftype)
     return list(seen.items())
 
 
-def _checked(records: DataFrame, registry: dict[int, tuple[str, list]]) -> DataFrame:
-    """Distinct records with the header checks applied and the schema id read."""
-    known = F.create_map(*[x for sid, (subj, _) in sorted(registry.items())
-                           for x in (F.lit(f"{subj}\u0000{sid}"), F.lit(True))]) \
-        if registry else F.create_map().cast("map<string,boolean>")
+def _avro_schemas(registry: DataFrame) -> DataFrame:
+    return (registry.where(F.upper(F.coalesce("schema_type", F.lit("AVRO"))) == "AVRO")
+            .select(F.col("schema_id").cast("long").alias("_id"), F.col("subject").alias("_subject"),
+                    F.col("schema").alias("_schema"))
+            .dropDuplicates(["_id", "_subject"]))
+
+
+def _checked(records: DataFrame, registry: DataFrame) -> DataFrame:
+    """Distinct records with the header checks applied and their schema joined on."""
     header_ok = (F.octet_length("value") >= 5) & (F.hex(F.substring("value", 1, 1)) == "00")
     schema_id = F.conv(F.hex(F.substring("value", 2, 4)), 16, 10).cast("long")
-    lookup = F.concat(F.col("topic"), F.lit("-value\u0000"), schema_id.cast("string"))
+    rows = (records.select("key", "value", "topic", "partition", "offset", "timestamp").distinct()
+            .withColumn("_sid", F.when(header_ok, schema_id)))
     reason = (F.when(F.col("value").isNull() & (F.col("topic") != TOMBSTONE_TOPIC), "null_value")
               .when(F.col("value").isNull(), F.lit(None))
-              .when(~header_ok, "header")
-              .when(F.coalesce(F.element_at(known, lookup), F.lit(False)) == F.lit(False),
-                    "unknown_schema"))
-    return (records.select("key", "value", "topic", "partition", "offset", "timestamp").distinct()
+              .when(F.col("_sid").isNull(), "header")
+              .when(F.col("_schema").isNull(), "unknown_schema"))
+    return (rows.join(_avro_schemas(registry), (F.col("_sid") == F.col("_id"))
+                      & (F.concat("topic", F.lit("-value")) == F.col("_subject")), "left")
             .select("topic", "partition", "offset", "timestamp",
-                    F.col("key").cast("string").alias("key"), "value",
-                    F.when(header_ok, schema_id).alias("_sid"),
-                    reason.alias("reason")))
+                    F.col("key").cast("string").alias("key"), "value", "_sid", "_schema", reason.alias("reason")))
 
 
 def decode_records(records: DataFrame, registry_table: DataFrame, *, topic: str | None = None,
@@ -83,14 +72,12 @@ def decode_records(records: DataFrame, registry_table: DataFrame, *, topic: str
     topic's subject declares over its versions (a field missing from a
     record's writer schema is null).
     """
-    registry = load_registry(registry_table)
     if topic is not None:
         records = records.where(F.col("topic") == topic)
         if fields is None:
-            fields = subject_fields(registry, f"{topic}-value")
+            fields = subject_fields(registry_table, f"{topic}-value")
     fields = list(fields or [])
     names = [n for n, _ in fields]
-    by_id = {sid: flds for sid, (_, flds) in registry.items()}
 
     out_schema = StructType(
         [StructField("topic", StringType()), StructField("partition", IntegerType()),
@@ -105,6 +92,7 @@ def decode_records(records: DataFrame, registry_table: DataFrame, *, topic: str
         + [(n, _arrow_type(t)) for n, t in fields])
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fields_of = lru_cache(maxsize=1024)(record_fields)
         for batch in batches:
             cols = batch.to_pydict()
             values, sids, reasons = cols["value"], cols["_sid"], list(cols["reason"])
@@ -114,8 +102,10 @@ def decode_records(records: DataFrame, registry_table: DataFrame, *, topic: str
                 row = None
                 sid = sids[i]
                 if reasons[i] is None and value is not None:
+                    # A schema that can't be read fails the job; its records aren't at fault.
+                    schema = fields_of(cols["_schema"][i])
                     try:
-                        row = decode_body(value, by_id[int(sid)])
+                        row = decode_body(value, schema)
                     except AvroError:
                         reasons[i] = "body"
                 ok = reasons[i] is None and value is not None
@@ -131,7 +121,7 @@ def decode_records(records: DataFrame, registry_table: DataFrame, *, topic: str
             }
             yield pa.RecordBatch.from_pydict(data, schema=arrow_schema)
 
-    return _checked(records, registry).mapInArrow(decode, out_schema)
+    return _checked(records, registry_table).mapInArrow(decode, out_schema)
 
 
 def _arrow_type(ftype):

@@ -37,12 +37,11 @@ def read_stream(spark: SparkSession, data_dir: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one topic's files as an unbounded stream with its declared schema.
 
-    The folder may hold other tables, so only files named after the topic
-    (see :func:`file_pattern`) are picked up; new files arriving later are
-    read by later micro-batches.
+    Like :func:`read_table` it takes files and folders named after the topic
+    (see :func:`file_pattern`); new files arriving later are read by later
+    micro-batches.
     """
-    reader = (spark.readStream.schema(TABLES[name])
-              .option("pathGlobFilter", file_pattern(name)))
+    reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(data_dir.rstrip("/"))
+    return reader.parquet(table_path(data_dir, name))

@@ -129,23 +129,33 @@ def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def windowed_stream_stats(spark: SparkSession, data_dir: str, *,
                           window_seconds: int = WINDOW_SECONDS, slide_seconds: int = SLIDE_SECONDS,
-                          grace_seconds: int = 0) -> DataFrame:
+                          grace_seconds: int = 0, final_only: bool = True) -> DataFrame:
     """Streaming page statistics per window, gender and page.
 
     The watermark trails the highest event time of earlier micro-batches by
     the grace period: a (view, window) pair is dropped only when its window
     had closed before the view's batch, and a window's state is evicted once
     it closed. Genders come from the user snapshot (a static join). Distinct
-    users are kept as exact sets in state, bounded by the windows still open.
+    users are counted exactly: final statistics keep one small state per user
+    and page, so a hot page is spread over many tasks. Statistics that change
+    while their window is open (``final_only`` false) can't be aggregated
+    twice, and keep a set of users per page.
     """
     views = (_unique_views(spark, data_dir).where(all_present())
              .withWatermark("ts", f"{grace_seconds} seconds"))
     genders = user_gender_table(read_table(spark, data_dir, "user_changes"))
     joined = views.join(genders, "userid", "left")
     window = F.window("ts", f"{window_seconds} seconds", f"{slide_seconds} seconds")
-    return (joined.groupBy(window.alias("window"), "gender", "pageid")
-            .agg(F.sum("viewtime").alias("totalviewtime"),
-                 F.size(F.collect_set("userid")).cast("int").alias("usercount"))
+    if final_only:
+        per_user = (joined.groupBy(window.alias("window"), "gender", "pageid", "userid")
+                    .agg(F.sum("viewtime").alias("viewtime")))
+        stats = per_user.groupBy("window", "gender", "pageid").agg(
+            F.sum("viewtime").alias("totalviewtime"), F.count("*").cast("int").alias("usercount"))
+    else:
+        stats = joined.groupBy(window.alias("window"), "gender", "pageid").agg(
+            F.sum("viewtime").alias("totalviewtime"),
+            F.size(F.collect_set("userid")).cast("int").alias("usercount"))
+    return (stats
             .select(F.col("window.start").alias("window_start"),
                     F.col("window.end").alias("window_end"),
                     "gender", "pageid", "totalviewtime", "usercount"))
@@ -178,7 +188,7 @@ def top_pages_stream(spark: SparkSession, data_dir: str, *, n: int = TOP_N,
     its own with the batch top-N and appended. Views with a missing field go
     to a rejects sink.
     """
-    folder = job_folder(spark, "top_pages_stream", data_dir)
+    folder = job_folder(spark, "top_pages_stream", data_dir, f"n={n}", f"grace={grace_seconds}")
     _land_rejects(spark, data_dir, folder)
     ranked = AppendTable(f"{folder}/table")
 
@@ -206,7 +216,7 @@ def top_pages_records_stream(spark: SparkSession, data_dir: str, *, n: int = TOP
     """
     from pagepulse.plans.records import encode_stats, result_schema
 
-    folder = job_folder(spark, "top_pages_records_stream", data_dir)
+    folder = job_folder(spark, "top_pages_records_stream", data_dir, f"n={n}")
     schema_id, fields = result_schema(spark, data_dir)
     published = AppendTable(f"{folder}/records")
 
@@ -230,7 +240,7 @@ def top_pages_live(spark: SparkSession, data_dir: str, *, n: int = TOP_N) -> Dat
     N, since a page may climb later); then the groups the batch touched are
     re-ranked and their rank rows upserted, keyed by window, gender and rank.
     """
-    folder = job_folder(spark, "top_pages_live", data_dir)
+    folder = job_folder(spark, "top_pages_live", data_dir, f"n={n}")
     stats_table = KeyedTable(f"{folder}/stats", keys=["window_start", "gender", "pageid"],
                              unique_per_batch=True, partition_by=["window_day"])
     ranks_table = KeyedTable(f"{folder}/ranks", keys=["window_start", "gender", "rank"],
@@ -254,7 +264,7 @@ def top_pages_live(spark: SparkSession, data_dir: str, *, n: int = TOP_N) -> Dat
         ranks_table.merge(top_n(current, n).select(*TOP_COLUMNS), batch_id)
         changed.unpersist()
 
-    stats = windowed_stream_stats(spark, data_dir)
+    stats = windowed_stream_stats(spark, data_dir, final_only=False)
     run_available(stats.writeStream.outputMode("update").foreachBatch(rerank),
                   f"{folder}/checkpoint")
     return ranks_table.read(spark, f"{_STAT_SCHEMA}, rank int, _version long").select(*TOP_COLUMNS)

@@ -84,18 +84,17 @@ def test_rate_limited_ends_at_the_latest(spark, small_dir):
     assert last.exceptAll(latest).count() == 0 and latest.exceptAll(last).count() == 0
 
 
-def test_sketch_path_for_hot_groups(spark, small_dir):
-    from pagepulse.operators.aggregates import approx_page_stats, page_stats
-    from pagepulse.operators.windows import assign_windows
-    from pagepulse.plans import inputs
-    pairs = assign_windows(inputs.snapshot_views(spark, small_dir), 86400, 14400)
-    sketched = approx_page_stats(pairs, hot_views=1)
-    exact = page_stats(pairs)
-    both = _with_null_key(sketched).join(_with_null_key(exact).drop("totalviewtime"),
-                                         ["window_start", "g", "pageid"], "full")
-    assert both.where("usercount IS NULL OR usercount_estimate IS NULL").count() == 0
-    assert both.where("abs(usercount_estimate - usercount) > 0.2 * usercount + 1").count() == 0
-    assert _scalar(sketched, F.sum("totalviewtime")) == _scalar(exact, F.sum("totalviewtime"))
+def test_sketch_of_many_users_within_five_percent(spark):
+    from pagepulse.operators.aggregates import approx_page_stats
+    users = {"small": 3, "large": 150_000}
+    views = spark.range(150_000).select(
+        F.explode(F.array(*(F.when(F.col("id") < n, F.lit(page)) for page, n in users.items()))).alias("pageid"),
+        F.concat(F.lit("user_"), F.col("id").cast("string")).alias("userid"), F.lit(2).alias("viewtime"))
+    rows = approx_page_stats(views.where("pageid IS NOT NULL"), keys=["pageid"]).collect()
+    assert {r.pageid for r in rows} == set(users)
+    for row in rows:
+        assert abs(row.usercount_estimate - users[row.pageid]) <= 0.05 * users[row.pageid]
+        assert row.totalviewtime == 2 * users[row.pageid]
 
 
 def test_results_do_not_depend_on_partitioning(spark, small_dir):
