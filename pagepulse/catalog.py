@@ -30,6 +30,7 @@ BATCH_JOBS: dict[str, Job] = {
     "valid_pageviews": users.valid_pageviews,
     "pageview_rejects": users.pageview_rejects,
     "user_profiles": users.user_profiles,
+    "user_changes_rejects": users.user_changes_rejects,
     "user_gender_table": users.user_gender_table,
     "compact_user_changelog": users.compact_user_changelog,
     "user_gender_intervals": users.user_gender_intervals,
@@ -45,6 +46,7 @@ BATCH_JOBS: dict[str, Job] = {
     "window_key_label": page_stats.window_key_label,
     "page_stats_until_close": page_stats.page_stats_until_close,
     "page_stats_rate_limited": page_stats.page_stats_rate_limited,
+    "page_stats_late_updates": page_stats.page_stats_late_updates,
     "ranked_pages": page_stats.ranked_pages,
     "top_pages_from_updates": page_stats.top_pages_from_updates,
     "regroup_with_retraction": page_stats.regroup_with_retraction,

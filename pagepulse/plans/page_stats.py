@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pagepulse.functions.labels import window_label
 from pagepulse.operators.emission import latest_revision, rate_limited, until_close
+from pagepulse.operators.lateness import with_stream_time
 from pagepulse.operators.ranking import TOP_N, ranked_list, top_n
 from pagepulse.sources.tables import read_table
 
@@ -52,6 +53,30 @@ def page_stats_rate_limited(spark: SparkSession, data_dir: str) -> DataFrame:
         "usercount", "offset")
 
 
+def page_stats_late_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revisions that arrived after their window closed, per window, to choose a grace period."""
+    raw = _updates(spark, data_dir)
+    timed = with_stream_time(raw.distinct(), inclusive=True, out="stream_time", bounds=raw.select("offset"))
+    page = F.struct("gender", "pageid")
+    return (timed.where(F.col("stream_time") >= F.col("window_end"))
+            .groupBy("window_start", "window_end", page.alias("page"))
+            .agg(F.count("*").alias("n"), F.max("stream_time").alias("latest"))
+            .groupBy("window_start", "window_end")
+            .agg(F.sum("n").alias("late_updates"), F.count("*").alias("late_keys"),
+                 F.max(F.unix_micros("latest") - F.unix_micros("window_end")).alias("max_delay_us")))
+
+
+PAGE_STATS_LATE_UPDATES_SQL = """
+SELECT window_start, window_end, count(*)::BIGINT AS late_updates,
+       count(DISTINCT {'gender': gender, 'pageid': pageid})::BIGINT AS late_keys,
+       max(epoch_us(stream_time) - epoch_us(window_end))::BIGINT AS max_delay_us
+FROM (SELECT *, max(ts) OVER (ORDER BY "offset") AS stream_time
+      FROM (SELECT DISTINCT * FROM page_stat_updates))
+WHERE stream_time >= window_end
+GROUP BY window_start, window_end
+"""
+
+
 def ranked_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pages of each window and gender, ordered by their latest totals."""
     return ranked_list(latest_page_stats(_updates(spark, data_dir)))

@@ -7,12 +7,15 @@ snapshot and the as-of join, and where those two disagree.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagepulse.operators.joins import join_snapshot
 from pagepulse.plans import inputs
 from pagepulse.plans.sql_common import AS_OF_GENDERS, SNAPSHOT_GENDERS, VALID_VIEWS, with_ctes
+from pagepulse.session import job_folder
 from pagepulse.sources import changelog
 from pagepulse.sources.tables import read_table
 from pagepulse.sources.views import VIEW_COLUMNS, rekey_by_user, view_rejects
@@ -34,6 +37,31 @@ def pageview_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return view_rejects(read_table(spark, data_dir, "pageviews"))
 
 
+def user_changes_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes without a userid or with an unknown gender spelling, with the reason.
+
+    The rows are written to a new quarantine table in the job's shared folder,
+    and read back from it.
+    """
+    odd_gender = F.col("gender").isNotNull() & ~F.col("gender").isin("FEMALE", "MALE", "OTHER")
+    reason = F.concat_ws(",", F.when(F.col("userid").isNull(), "userid"), F.when(odd_gender, "gender"))
+    path = f"{job_folder(spark, 'user_changes_rejects', data_dir)}/{uuid.uuid4().hex}"
+    (read_table(spark, data_dir, "user_changes").dropDuplicates(["offset"])
+     .select("offset", "ts", "userid", "gender", "regionid", "deleted", reason.alias("reason"))
+     .where("reason != ''").write.parquet(path))
+    return spark.read.parquet(path)
+
+
+USER_CHANGES_REJECTS_SQL = """
+SELECT * FROM (
+  SELECT DISTINCT "offset", ts, userid, gender, regionid, deleted,
+         concat_ws(',', CASE WHEN userid IS NULL THEN 'userid' END,
+                   CASE WHEN gender NOT IN ('FEMALE', 'MALE', 'OTHER') THEN 'gender' END) AS reason
+  FROM user_changes)
+WHERE reason != ''
+"""
+
+
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest profile per user, deletes applied."""
     return changelog.user_profiles(_changes(spark, data_dir))
