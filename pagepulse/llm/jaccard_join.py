@@ -205,9 +205,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         candidates = candidates.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         return candidates.join(a, "a").join(b, "b").where(similar("text_a", "text_b")).select("a", "b").checkpoint()
 
-    # Regions of the same texts choose the same pivots.
+    # Regions of the same texts choose the same pivots. Every other one has the fewest shingles
+    # rarer than the shared one, as the original of many edited copies has.
     with_pivots = (members.groupBy("region")
-                   .agg(*(F.min_by("set", F.xxhash64("set", F.lit(k))).alias(f"p{k}")
+                   .agg(*(F.min_by("set", F.struct(F.col("place") * (k % 2), F.xxhash64("set", F.lit(k)))).alias(f"p{k}")
                           for k in range(REGION_PIVOTS)))
                    .select("region", F.explode(F.array(*(f"p{k}" for k in range(REGION_PIVOTS)))).alias("b")))
     linked = links(pairs.union(members.join(with_pivots, "region").where("set != b").select("set", "b")))
