@@ -17,7 +17,8 @@ shingle allow. In a large region texts of the region are pivots in turn: its
 texts are compared with a few of them, which links groups of near copies
 without comparing all their pairs. What is linked then needs no more
 comparison; only texts outside the region's largest linked group are compared
-with the rest.
+with the rest, and only where short bitmaps of their sets do not already show
+that they differ in too many shingles.
 """
 
 from __future__ import annotations
@@ -44,6 +45,10 @@ _COUNTER_BITS = 21
 _BLOCK_BITS = 15
 _BLOCKS = 1 << (_COUNTER_BITS - _BLOCK_BITS)
 
+# Bits of a set's bitmap, in 64-bit words.
+_BITMAP_BITS = 1024
+_BITMAP_WORDS = _BITMAP_BITS // 64
+
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
     """The distinct shingle hashes of each text, in order of their value."""
@@ -52,6 +57,12 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> Iterator[np.ndar
             yield np.unique(shingles(words[first:end], size))
 
 
+def _bitmap(hashes: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls on each bit; two sets differ in at least as many shingles as bits."""
+    odd = np.bincount((hashes % np.uint64(_BITMAP_BITS)).astype(np.int64), minlength=_BITMAP_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _counters(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - _COUNTER_BITS)).astype(np.int64)
 
@@ -156,21 +167,25 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     levels = _frequencies(docs, text_col, size)
 
-    @F.arrow_udf("size long, set long, pivots array<long>")
+    @F.arrow_udf("size long, set long, bitmap array<long>, pivots array<long>")
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            sizes, sets, pivots = [], [], []
+            sizes, sets, bitmaps, pivots = [], [], [], []
             for own in shingle_sets(batch, size):
                 sizes.append(len(own))
                 sets.append(mix(np.array([mix(own).sum() + np.uint64(len(own))], dtype=np.uint64))[0])
+                bitmaps.append(_bitmap(own))
                 kept = len(own) + len(own) * -similarity // 100 + 1 if len(own) else 0
                 order = np.argsort(levels[_counters(own)], kind="stable")[:kept]
                 pivots.append(own[order].view(np.int64))
             offsets = np.cumsum([0, *map(len, pivots)], dtype=np.int32)
             yield pa.StructArray.from_arrays(
                 [pa.array(sizes, pa.int64()), pa.array(np.array(sets, dtype=np.uint64).view(np.int64)),
+                 pa.ListArray.from_arrays(
+                     pa.array(np.arange(len(bitmaps) + 1, dtype=np.int32) * _BITMAP_WORDS),
+                     pa.array(np.concatenate([np.zeros(0, np.int64), *bitmaps]))),
                  pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int64), *pivots])))],
-                names=["size", "set", "pivots"])
+                names=["size", "set", "bitmap", "pivots"])
 
     described = (docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"),
                              describe(text_col).alias("own"))
@@ -214,7 +229,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     linked = links(pairs.union(members.join(with_pivots, "region").where("set != b").select("set", "b")))
     groups = connected_components(linked)
     if not members.isEmpty():
-        rest = _unlinked_pairs(members, groups, similarity)
+        bitmaps = described.groupBy("set").agg(F.first("bitmap").alias("bitmap"))
+        rest = _unlinked_pairs(members, groups, bitmaps, similarity)
         groups = connected_components(linked.union(links(rest)))
 
     of_set = (described.where("size > 0").groupBy("set").agg(F.min("doc_id").alias("least"))
@@ -226,19 +242,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
 
 
-def _unlinked_pairs(members: DataFrame, groups: DataFrame, similarity: int) -> DataFrame:
+def _unlinked_pairs(members: DataFrame, groups: DataFrame, bitmaps: DataFrame, similarity: int) -> DataFrame:
     """Pairs of a region's texts in different groups that may be similar."""
     labelled = (members.join(groups.withColumnRenamed("node", "set"), "set", "left")
                 .withColumn("component", F.coalesce("component", "set")).checkpoint())
-    largest = (labelled.groupBy("region", "component").count()
-               .groupBy("region").agg(F.max_by("component", F.struct("count", "component")).alias("largest")))
-    outside = labelled.join(largest, "region").where("component != largest").select(
-        "region", F.col("set").alias("a"), F.col("place").alias("place_a"), F.col("size").alias("size_a"),
-        F.col("component").alias("component_a"))
-    return (outside.join(labelled, "region").where(
+    several = (labelled.groupBy("region", "component").count().groupBy("region")
+               .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("groups"))
+               .where("groups > 1"))
+    open_regions = labelled.join(several, "region").join(bitmaps, "set").checkpoint()
+    outside = open_regions.where("component != largest").select(
+        "region", *(F.col(name).alias(f"{name}_a") for name in ("set", "place", "size", "component", "bitmap")))
+    size = F.col("size_a") + F.col("size")
+    differing = sum((F.bit_count(F.col("bitmap_a")[k].bitwiseXOR(F.col("bitmap")[k])) for k in range(_BITMAP_WORDS)),
+                    F.lit(0))
+    return (outside.join(open_regions, "region").where(
         (F.col("component") != F.col("component_a"))
-        & _may_link(F.col("size_a"), F.col("size"), F.col("place_a"), F.col("place"), similarity))
-        .select("a", F.col("set").alias("b")))
+        & _may_link(F.col("size_a"), F.col("size"), F.col("place_a"), F.col("place"), similarity)
+        & ((100 + similarity) * differing <= (100 - similarity) * size))
+        .select(F.col("set_a").alias("a"), F.col("set").alias("b")))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -75,6 +75,26 @@ def test_near_duplicates_link_exactly(docs, empty, monkeypatch):
     assert jaccard_join.near_duplicates(empty).count() == 0
 
 
+def test_edited_copies_link_as_all_pairs_would(spark):
+    """Made-up copies with up to nine changed words: some are similar only to the original, some to none."""
+    words, rows = _text(40, 150).split(), []
+    for doc_id in range(150):
+        pick, copy = random.Random(doc_id), list(words)
+        for at in pick.sample(range(150), doc_id % 10):
+            copy[at] = f"changed{doc_id}"
+        rows.append((doc_id, " ".join(copy), None))
+    sets = [{tuple(text.split()[k:k + 5]) for k in range(146)} for _, text, _ in rows]
+    expected = list(range(150))
+    for a in range(150):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((expected[a], expected[b]))
+                expected = [low if c == high else c for c in expected]
+    assert 10 < len(set(expected)) < 140
+    found = jaccard_join.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(expected))
+
+
 def test_later_line_runs_are_deleted(docs, empty, rows):
     cut = {r.doc_id: r for r in line_dedup.delete_repeated_lines(docs).collect()}
     texts = {i: t for i, t, _ in rows}
