@@ -39,7 +39,7 @@ def vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
 def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.Network:
     """A network fitted to a sample of the labelled documents outside the held-out fold."""
     known = documents.where(~held_out("doc_id", TOXICITY_FOLDS))
-    return toxicity.train(*toxicity.sample_labelled(known, labels))
+    return toxicity.fit(toxicity.sample_labelled(known, labels))
 
 
 def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ learning", 2002), with a random window beside it.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -297,22 +298,30 @@ def _border(scores: np.ndarray, labels: np.ndarray) -> float:
 
 
 def sample_labelled(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    label_col: str = "toxic", per_label: int = SAMPLE_PER_LABEL) -> tuple[list[str], list[int]]:
-    """Up to ``per_label`` whole labelled texts of each label, in an order given by a hash of the id."""
-    known = (docs.select(F.col(id_col).alias("_id"))
-             .join(labels.select(F.col(id_col).alias("_id"), F.col(label_col).alias("_label")), "_id")
-             .where(F.col("_label").isin(0, 1)).distinct())
+                    label_col: str = "toxic", per_label: int = SAMPLE_PER_LABEL) -> DataFrame:
+    """Up to ``per_label`` whole labelled texts of each label: ``id``, ``place`` (a hash to order by), ``label``, ``text``."""
+    known = (docs.select(F.col(id_col).alias("id"))
+             .join(labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")), "id")
+             .where(F.col("label").isin(0, 1)).distinct())
     # Ids first; with at most twice per_label of them, texts are looked up without a shuffle.
-    picked = [known.where(F.col("_label") == label).orderBy(F.xxhash64("_id"), "_id").limit(per_label)
+    picked = [known.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(per_label)
               for label in (0, 1)]
-    rows = (docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
-            .join(F.broadcast(picked[0].union(picked[1])), "_id")
-            .groupBy("_id", "_label").agg(F.min("_text").alias("_text")).orderBy("_label", F.xxhash64("_id"), "_id"))
-    texts, truth = [], []
-    for row in rows.toLocalIterator():
-        texts.append(row["_text"] or "")
-        truth.append(row["_label"])
-    return texts, truth
+    return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+            .join(F.broadcast(picked[0].union(picked[1])), "id")
+            .groupBy("id", "label").agg(F.min("text").alias("text"))
+            .select("id", F.xxhash64("id").alias("place"), "label", "text"))
+
+
+def fit(sample: DataFrame) -> Network:
+    """Train on the rows of ``sample_labelled`` in one task, which their bound keeps small; only weights reach the driver."""
+
+    def learn(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("label", "ascending"), ("place", "ascending"), ("id", "ascending")])
+        network = train([text or "" for text in rows["text"].to_pylist()], rows["label"].to_pylist())
+        return pa.table({"network": pa.array([pickle.dumps(network)], pa.binary())})
+
+    fitted = sample.groupBy().applyInArrow(learn, "network binary").first()
+    return pickle.loads(fitted["network"]) if fitted else train([], [])
 
 
 def score(text: Column, network: Network) -> Column:

@@ -156,7 +156,11 @@ def test_toxic_words_are_learned(spark):
         return " ".join(words)
 
     labels = [k % 2 for k in range(600)]
-    network = toxicity.train([text(y) for y in labels[:400]], labels[:400])
+    documents = spark.createDataFrame([(k, text(y)) for k, y in enumerate(labels[:400])] + [(400, None)],
+                                      "doc_id long, text string")
+    marks = spark.createDataFrame([*enumerate(labels[:400]), (400, 0), (3, None), (None, 1)], "doc_id long, toxic int")
+    network = toxicity.fit(toxicity.sample_labelled(documents, marks))
+    assert not len(toxicity.fit(toxicity.sample_labelled(documents.limit(0), marks)).vocabulary)
     held_out = spark.createDataFrame([(y, text(y)) for y in labels[400:]] + [(0, None), (0, "")], "y int, text string")
     rows = held_out.withColumn("score", toxicity.score(F.col("text"), network)).collect()
     assert np.mean([(r.score >= 0.5) == r.y for r in rows]) > 0.9
