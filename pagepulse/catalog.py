@@ -18,6 +18,7 @@ BATCH_JOBS: dict[str, Job] = {
     "top_pages_as_of": top_pages.top_pages_as_of,
     "top_pages_as_of_wide": top_pages.top_pages_as_of_wide,
     "top_pages_as_emitted": top_pages.top_pages_as_emitted,
+    "top_pages_corrections": top_pages.top_pages_corrections,
     "page_stats_final": top_pages.page_stats_final,
     "page_stats_revisions": top_pages.page_stats_revisions,
     "hopping_window_assign": top_pages.hopping_window_assign,

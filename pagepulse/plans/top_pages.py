@@ -9,12 +9,12 @@ window closed still count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagepulse.operators.aggregates import (approx_page_stats, distinct_users, page_stats,
                                             user_list, viewtime_sum)
-from pagepulse.operators.lateness import keep_open_pairs, late_pairs
+from pagepulse.operators.lateness import keep_open_pairs, late_pairs, window_closed
 from pagepulse.operators.ranking import TOP_N, last_ranked, top_n
 from pagepulse.operators.running import running_aggregate
 from pagepulse.operators.windows import SLIDE_SECONDS, WINDOW_SECONDS, assign_windows
@@ -27,6 +27,7 @@ from pagepulse.plans.sql_common import (ARRIVAL_STREAM_TIME, AS_OF_GENDERS, PAGE
 TOP_COLUMNS = ["window_start", "window_end", "gender", "pageid", "totalviewtime", "usercount",
                "rank"]
 STAT_COLUMNS = TOP_COLUMNS[:-1]
+_PAGE_TYPE = "struct<pageid:string,totalviewtime:bigint,usercount:int>"
 
 # Wide windows: one day long, advancing every four hours, where the top-10 cut bites.
 WIDE_WINDOW_SECONDS = 86400
@@ -95,25 +96,69 @@ def page_stats_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every revision of the windowed statistics, one per kept (view, window).
 
     A revision's total is a running sum over the group's pairs in arrival
-    order. Its distinct users are a running count of first sightings: each
-    (group, user) contributes one marker at its first offset, sorted before
-    the pair of that offset, and the markers are summed alongside the totals.
+    order. Its distinct users are a running count of first sightings, flagged
+    per (group, user) beforehand.
     """
     keys = ["window_start", "window_end", "gender", "pageid"]
     pairs = kept_as_of_pairs(spark, data_dir).select("offset", *keys, "userid", "viewtime")
-    firsts = (pairs.groupBy(*keys, "userid").agg(F.min("offset").alias("offset"))
-              .select("offset", *keys, F.lit(0).alias("_kind"), F.lit(0).cast("long").alias("_vt"),
-                      F.lit(1).alias("_first")))
-    marks = pairs.select("offset", *keys, F.lit(1).alias("_kind"), F.col("viewtime").alias("_vt"),
-                         F.lit(0).alias("_first"))
-    raw = read_table(spark, data_dir, "pageviews").select("offset")
-    running = running_aggregate(firsts.unionByName(marks),
-                                values={"totalviewtime": "_vt", "_users": "_first"}, agg="sum",
-                                order_by=["offset", "_kind"], keys=keys, bounds=raw,
-                                expansion=2 * 6)
-    return (running.where(F.col("_kind") == 1)
-            .select("offset", *keys, F.col("totalviewtime").cast("long").alias("totalviewtime"),
-                    F.col("_users").cast("int").alias("usercount")))
+    first = F.min("offset").over(Window.partitionBy(*keys, "userid"))
+    running = running_aggregate(pairs.withColumn("_first", (F.col("offset") == first).cast("int")),
+                                values={"total": "viewtime", "users": "_first"}, agg="sum",
+                                order_by=["offset"], keys=keys,
+                                bounds=read_table(spark, data_dir, "pageviews").select("offset"),
+                                expansion=WINDOW_SECONDS // SLIDE_SECONDS)
+    return running.select("offset", *keys, F.col("total").cast("long").alias("totalviewtime"),
+                          F.col("users").cast("int").alias("usercount"))
+
+
+def top_pages_corrections(spark: SparkSession, data_dir: str, *, n: int = TOP_N) -> DataFrame:
+    """Ranks that change once the views dropped for lateness are counted.
+
+    Compares the rankings of :func:`top_pages_as_of` with those over all views
+    and returns each rank whose page, view time or users differ, with the
+    published values beside it (null where that rank was not published).
+    :func:`apply_corrections` brings a published table up to date.
+
+    One aggregation yields both statistics, and only groups that lost a view
+    are ranked.
+    """
+    timed = inputs.with_arrival_stream_time(spark, data_dir, inputs.as_of_views(spark, data_dir))
+    pairs = assign_windows(timed).withColumn("_kept", ~window_closed())
+    group = ["window_start", "window_end", "gender"]
+    per_user = pairs.groupBy(*group, "pageid", "userid").agg(
+        F.sum("viewtime").alias("_all"), F.sum(F.when(F.col("_kept"), F.col("viewtime"))).alias("_on_time"),
+        F.count_if(~F.col("_kept")).alias("_late"))
+    stats = per_user.groupBy(*group, "pageid").agg(
+        F.sum("_all").alias("totalviewtime"), F.count("*").cast("int").alias("usercount"),
+        F.sum("_on_time").alias("published_totalviewtime"),
+        F.count("_on_time").cast("int").alias("published_usercount"), F.sum("_late").alias("_late"))
+    in_group = Window.partitionBy(*group)
+    ranked = (stats.withColumn("_lost", F.sum("_late").over(in_group)).where("_lost > 0")
+              .withColumn("_rank", F.row_number().over(in_group.orderBy(F.desc("totalviewtime"), "pageid")))
+              .withColumn("_published_rank", F.row_number().over(
+                  in_group.orderBy(F.desc_nulls_last("published_totalviewtime"), "pageid"))))
+    values = ("pageid", "totalviewtime", "usercount")
+    complete = F.struct(*values)
+    published = F.struct("pageid", *(f"published_{name}" for name in values[1:]))
+    missing = F.lit(None).cast(_PAGE_TYPE)
+    sides = F.array(
+        F.struct(F.col("_rank").alias("rank"), complete.cast(_PAGE_TYPE).alias("new"), missing.alias("old")),
+        F.struct(F.col("_published_rank").alias("rank"), missing.alias("new"),
+                 F.when(F.col("published_usercount") > 0, published.cast(_PAGE_TYPE)).alias("old")))
+    by_rank = (ranked.where(F.least("_rank", "_published_rank") <= n)
+               .select(*group, F.explode(sides).alias("at")).where(F.col("at.rank") <= n)
+               .groupBy(*group, F.col("at.rank").alias("rank"))
+               .agg(F.max("at.new").alias("new"), F.max("at.old").alias("old")))
+    return by_rank.where(~F.col("new").eqNullSafe(F.col("old"))).select(
+        *group, "new.*", "rank", *(F.col(f"old.{name}").alias(f"published_{name}") for name in values))
+
+
+def apply_corrections(published: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Published rankings with corrected ranks replaced and new ones added; applying twice changes nothing more."""
+    rows, fixed = published.alias("rows"), corrections.alias("fixed")
+    same = ((F.col("rows.window_start") == F.col("fixed.window_start"))
+            & F.col("rows.gender").eqNullSafe(F.col("fixed.gender")) & (F.col("rows.rank") == F.col("fixed.rank")))
+    return rows.join(fixed, same, "left_anti").select(*TOP_COLUMNS).union(corrections.select(*TOP_COLUMNS))
 
 
 def top_pages_as_emitted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,6 +252,16 @@ FROM firsts
 WINDOW w AS (PARTITION BY window_start, gender, pageid ORDER BY "offset"
              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
 
+TOP_PAGES_CORRECTIONS_SQL = f"""
+WITH published AS ({TOP_PAGES_AS_OF_SQL}),
+complete AS ({with_ctes(VALID_VIEWS, AS_OF_GENDERS, windowed("joined", WINDOW_SECONDS, SLIDE_SECONDS),
+                        PAGE_STATS) + TOP_TEN})
+SELECT c.*, p.pageid AS published_pageid, p.totalviewtime AS published_totalviewtime,
+       p.usercount AS published_usercount
+FROM complete c LEFT JOIN published p
+  ON c.window_start = p.window_start AND c.gender IS NOT DISTINCT FROM p.gender AND c.rank = p.rank
+WHERE (c.pageid, c.totalviewtime, c.usercount) IS DISTINCT FROM (p.pageid, p.totalviewtime, p.usercount)"""
+
 TOP_PAGES_AS_EMITTED_SQL = with_ctes(
     VALID_VIEWS, SNAPSHOT_GENDERS, windowed("joined", WINDOW_SECONDS, SLIDE_SECONDS),
     PAGE_STATS, "\nranked AS (" + TOP_TEN + "\n)") + """

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from pagepulse.plans import page_stats, quality, top_pages, users, words
+from tests.helpers import normalized
 
 
 def _with_null_key(df):
@@ -108,3 +109,13 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     assert before == after
+
+
+def test_corrections_complete_the_published_rankings(spark, small_dir):
+    published = top_pages.top_pages_as_of(spark, small_dir).checkpoint()
+    corrections = top_pages.top_pages_corrections(spark, small_dir).checkpoint()
+    complete = normalized(top_pages.top_pages_as_of(spark, small_dir, grace_seconds=10 ** 7).collect())
+    once = top_pages.apply_corrections(published, corrections)
+    assert not corrections.isEmpty()
+    assert normalized(once.collect()) == complete
+    assert normalized(top_pages.apply_corrections(once, corrections).collect()) == complete
