@@ -54,10 +54,11 @@ def user_gender_table(user_changes: DataFrame) -> DataFrame:
     return user_profiles(user_changes).select("userid", "gender")
 
 
-def gender_intervals(user_changes: DataFrame) -> DataFrame:
+def gender_intervals(user_changes: DataFrame, position: Sequence[str] = ("offset",)) -> DataFrame:
     """Each user's gender history as half-open validity intervals in event time.
 
-    Changes are ordered per user by (ts, offset); a live change is valid from
+    Changes are ordered per user by ts and then ``position``, the columns that
+    identify a record in its topic; a live change is valid from
     its ts until the next change's ts (open-ended for the last one); a deleted
     change ends the interval before it and opens none. Two changes at one ts
     give an empty interval to the first, so at most one interval covers any
@@ -67,10 +68,11 @@ def gender_intervals(user_changes: DataFrame) -> DataFrame:
     a running minimum in reverse (ts, offset) order, computed in blocks, so a
     user with a huge history is still spread over many tasks.
     """
-    changes = (keyed_changes(user_changes).distinct()
+    changes = (user_changes.select("userid", "ts", *position, "gender", "deleted")
+               .where(F.col("userid").isNotNull()).distinct()
                .withColumn("_rts", -F.unix_micros("ts"))
-               .withColumn("_roff", -F.col("offset")))
+               .withColumns({f"_r{name}": -F.col(name) for name in position}))
     with_next = running_aggregate(changes, values={"valid_to": "ts"}, agg="min",
-                                  order_by=["_rts", "_roff"], keys=["userid"], inclusive=False)
+                                  order_by=["_rts", *(f"_r{name}" for name in position)], keys=["userid"], inclusive=False)
     return (with_next.where(~F.col("deleted"))
-            .select("userid", "offset", "gender", F.col("ts").alias("valid_from"), "valid_to"))
+            .select("userid", *position, "gender", F.col("ts").alias("valid_from"), "valid_to"))

@@ -56,11 +56,20 @@ def prefer_rocksdb(spark: SparkSession) -> None:
         spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
 
 
+# A session setting: an interval such as "1 minute" keeps jobs running, with a micro-batch each interval.
+INTERVAL_KEY = "spark.pagepulse.interval"
+
+
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process all input available now, then stop; raise if the query failed."""
-    prefer_rocksdb(SparkSession.getActiveSession())
-    query = (writer.option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+    """Process all input available now, then stop; raise if the query failed.
+
+    With ``spark.pagepulse.interval`` set, go on until the query is stopped.
+    """
+    spark = SparkSession.getActiveSession()
+    prefer_rocksdb(spark)
+    interval = spark.conf.get(INTERVAL_KEY, None)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")

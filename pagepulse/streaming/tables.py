@@ -105,6 +105,13 @@ class AppendTable:
         df = spark.read.option("basePath", self.root).parquet(*paths)
         return df.drop(BATCH_COLUMN, ATTEMPT_COLUMN)
 
+    def read_batch(self, spark: SparkSession, batch_id: int, schema) -> DataFrame:
+        """The committed rows of one batch."""
+        path = self.committed_attempt(spark, batch_id)
+        if path is None:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).option("basePath", path).parquet(path)
+
 
 class KeyedTable(AppendTable):
     """A table with one row per key, maintained by merging micro-batches.
