@@ -12,9 +12,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pagepulse.catalog import JOBS, WITH_REJECTS
+from pagepulse.catalog import JOBS, STREAMING_JOBS, WITH_REJECTS
 from pagepulse.plans.users import pageview_rejects
 from pagepulse.session import build_session
+from pagepulse.streaming.jobs import INTERVAL_KEY
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -26,9 +27,15 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--rejects", help="folder for views with a missing field")
     parser.add_argument("--partition-by", nargs="*", default=[], help="output partition columns")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
+    parser.add_argument("--every", metavar="INTERVAL",
+                        help='keep a streaming job running, with a micro-batch each interval such as "1 minute"')
     args = parser.parse_args(argv)
+    if args.rejects and args.job not in WITH_REJECTS:
+        parser.error(f"{args.job} does not read page views")
+    if args.every and args.job not in STREAMING_JOBS:
+        parser.error(f"{args.job} is not a streaming job")
 
-    spark = build_session(f"pagepulse-{args.job}")
+    spark = build_session(f"pagepulse-{args.job}", conf={INTERVAL_KEY: args.every} if args.every else None)
     result = JOBS[args.job](spark, args.input)
     if args.output:
         writer = result.write.mode("errorifexists")
@@ -36,8 +43,6 @@ def main(argv: list[str] | None = None) -> int:
             writer = writer.partitionBy(*args.partition_by)
         writer.parquet(args.output)
     if args.rejects:
-        if args.job not in WITH_REJECTS:
-            parser.error(f"{args.job} does not read page views")
         pageview_rejects(spark, args.input).write.mode("errorifexists").parquet(args.rejects)
     if args.show:
         result.show(args.show, truncate=False)

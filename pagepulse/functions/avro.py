@@ -6,17 +6,19 @@ varints, strings and bytes as a length then the bytes, unions as the branch
 index then the value, fields in schema order.
 
 Encoding is a Spark column expression (hex arithmetic on the JVM side), so
-publishing results never leaves the JVM. Decoding is inherently sequential
-per value (each field's position depends on the previous one), so it is a
-small per-value helper that a ``mapInArrow`` job applies batch by batch.
+publishing results never leaves the JVM. Decoding takes an Arrow batch of
+values at once: it keeps each value's position in one vector and advances all
+of them field by field.
 """
 
 from __future__ import annotations
 
 import json
-import struct
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, BooleanType, DataType, DoubleType, FloatType,
@@ -66,67 +68,127 @@ def spark_type(ftype) -> DataType:
     return _PRIMITIVES[ftype]
 
 
-# ---- decoding (per value, on executors) ----
+# ---- decoding (Arrow batches, on executors) ----
 
-def _read_varint(buf: bytes, pos: int, max_bytes: int) -> tuple[int, int]:
-    result = 0
-    shift = 0
-    for i in range(max_bytes):
-        if pos >= len(buf):
-            raise AvroError("truncated varint")
-        byte = buf[pos]
-        pos += 1
-        result |= (byte & 0x7F) << shift
-        if not byte & 0x80:
-            if result >> (32 if max_bytes == 5 else 64):
-                raise AvroError("number out of range")
-            return (result >> 1) ^ -(result & 1), pos
-        shift += 7
-    raise AvroError("varint too long")
+class _Values:
+    """Framed values side by side, each read up to its position.
 
+    Reading a field yields its Arrow array; a value that turns out malformed
+    leaves ``good`` and is null from then on.
+    """
 
-def _read_value(buf: bytes, pos: int, ftype):
-    if isinstance(ftype, list):
-        index, pos = _read_varint(buf, pos, 10)
-        if not 0 <= index < len(ftype):
-            raise AvroError("union branch out of range")
-        return _read_value(buf, pos, ftype[index])
-    if ftype == "null":
-        return None, pos
-    if ftype == "int":
-        return _read_varint(buf, pos, 5)
-    if ftype == "long":
-        return _read_varint(buf, pos, 10)
-    if ftype == "boolean":
-        if pos >= len(buf) or buf[pos] > 1:
-            raise AvroError("bad boolean")
-        return buf[pos] == 1, pos + 1
-    if ftype in ("float", "double"):
-        size, fmt = (4, "<f") if ftype == "float" else (8, "<d")
-        if pos + size > len(buf):
-            raise AvroError("truncated number")
-        return struct.unpack_from(fmt, buf, pos)[0], pos + size
-    length, pos = _read_varint(buf, pos, 10)
-    if length < 0 or pos + length > len(buf):
-        raise AvroError("bad length")
-    raw = bytes(buf[pos:pos + length])
-    if ftype == "string":
-        try:
-            return raw.decode("utf-8"), pos + length
-        except UnicodeDecodeError as exc:
-            raise AvroError("invalid utf-8") from exc
-    return raw, pos + length
-
-
-def decode_body(buf: bytes, fields: Sequence[tuple[str, object]], start: int = HEADER_BYTES) -> dict:
-    """Decode exactly one record from ``buf[start:]``; leftover bytes are an error."""
-    pos = start
-    values = {}
-    for name, ftype in fields:
-        values[name], pos = _read_value(buf, pos, ftype)
-    if pos != len(buf):
-        raise AvroError("bytes left over")
-    return values
+    def __init__(self, values: pa.Array):
+        values = values.cast(pa.large_binary())
+        _, offsets, data = values.buffers()
+        bounds = np.frombuffer(offsets, np.int64)[values.offset:values.offset + len(values) + 1]
+        self.data = np.frombuffer(data or b"", np.uint8)
+        self.position, self.end = bounds[:-1] + HEADER_BYTES, bounds[1:]
+        self.good = self.position <= self.end
+
+    def _drop(self, rows: np.ndarray) -> None:
+        self.good[rows] = False
+
+    def _fitting(self, rows: np.ndarray, sizes) -> np.ndarray:
+        """The rows with at least ``sizes`` bytes left; others are malformed."""
+        fits = (sizes >= 0) & (sizes <= self.end[rows] - self.position[rows])
+        self._drop(rows[~fits])
+        return rows[fits]
+
+    def varints(self, rows: np.ndarray, bits: int = 64) -> np.ndarray:
+        """Numbers of at most ``bits`` bits at the rows' positions, for all values (0 elsewhere)."""
+        found = np.zeros(len(self.good), np.uint64)
+        for shift in range(0, bits, 7):
+            rows = self._fitting(rows, np.int64(1))
+            byte = self.data[self.position[rows]]
+            self.position[rows] += 1
+            found[rows] |= (byte & 0x7F).astype(np.uint64) << np.uint64(shift)
+            if bits - shift < 7:
+                self._drop(rows[byte >= 1 << (bits - shift)])
+            rows = rows[byte >= 0x80]
+        return (found >> np.uint64(1)).view(np.int64) ^ -(found & np.uint64(1)).view(np.int64)
+
+    def read(self, ftype, rows: np.ndarray) -> pa.Array:
+        """The field of type ``ftype`` of the given rows, null for others."""
+        rows = rows[self.good[rows]]
+        if isinstance(ftype, list):
+            branch = self.varints(rows)
+            self._drop(rows[(branch[rows] < 0) | (branch[rows] >= len(ftype))])
+            value_type = next((b for b in ftype if b != "null"), "null")
+            return self.read(value_type, rows[branch[rows] == ftype.index(value_type)])
+        if ftype == "null":
+            return pa.nulls(len(self.good))
+        if ftype in ("int", "long"):
+            out = self.varints(rows, 32 if ftype == "int" else 64)
+            out = out.astype(np.int32) if ftype == "int" else out
+        elif ftype in ("string", "bytes"):
+            return self._strings(rows, ftype == "string")
+        else:
+            dtype = np.dtype({"boolean": np.uint8, "float": "<f4", "double": "<f8"}[ftype])
+            rows = self._fitting(rows, np.int64(dtype.itemsize))
+            out = np.zeros(len(self.good), dtype)
+            raw = self.data[self.position[rows][:, None] + np.arange(dtype.itemsize)]
+            out[rows] = raw.reshape(-1).view(dtype)
+            self.position[rows] += dtype.itemsize
+            if ftype == "boolean":
+                self._drop(rows[out[rows] > 1])
+                out = out == 1
+        absent = np.ones(len(self.good), bool)
+        absent[rows] = ~self.good[rows]
+        return pa.array(out, mask=absent)
+
+    def _strings(self, rows: np.ndarray, is_text: bool) -> pa.Array:
+        lengths = self.varints(rows)
+        rows = rows[self.good[rows]]
+        rows = self._fitting(rows, lengths[rows])
+        sizes = np.zeros(len(self.good), np.int64)
+        sizes[rows] = lengths[rows]
+        offsets = np.concatenate((np.zeros(1, np.int64), np.cumsum(sizes)))
+        raw = self.data[np.arange(offsets[-1]) + np.repeat(self.position - offsets[:-1], sizes)]
+        self.position = self.position + sizes
+        present = np.zeros(len(self.good), bool)
+        present[rows] = True
+        out = pa.Array.from_buffers(pa.large_binary(), len(present), [
+            pa.py_buffer(np.packbits(present, bitorder="little")), pa.py_buffer(offsets), pa.py_buffer(raw)])
+        if not is_text:
+            return out.cast(pa.binary())
+        bad = _not_utf8(out)
+        if bad:
+            self._drop(np.array(bad))
+            present[bad] = False
+            out = pc.if_else(pa.array(present), out, pa.scalar(None, out.type))
+        return out.cast(pa.string())
+
+
+def _not_utf8(values: pa.Array, first: int = 0) -> list[int]:
+    """Places of values that are not UTF-8, found by halving."""
+    try:
+        values.cast(pa.large_string())
+        return []
+    except pa.ArrowInvalid:
+        if len(values) == 1:
+            return [first]
+        half = len(values) // 2
+        return _not_utf8(values[:half], first) + _not_utf8(values[half:], first + half)
+
+
+def decode_values(values: pa.Array, fields: Sequence[tuple[str, object]]) -> tuple[pa.Array, dict[str, pa.Array]]:
+    """Decode framed values of one schema: which are exactly one record, and their fields.
+
+    Fields of malformed values are null. ``values`` holds no nulls.
+    """
+    state = _Values(values)
+    everything = np.arange(len(values))
+    columns = {name: state.read(ftype, everything) for name, ftype in fields}
+    good = pa.array(state.good & (state.position == state.end))
+    return good, {name: pc.if_else(good, column, pa.scalar(None, column.type)) for name, column in columns.items()}
+
+
+def decode_body(value: bytes, fields: Sequence[tuple[str, object]]) -> dict:
+    """Decode one framed value; raise AvroError unless it is exactly one record."""
+    good, columns = decode_values(pa.array([value], pa.binary()), fields)
+    if not good[0].as_py():
+        raise AvroError("not one record of the schema")
+    return {name: column[0].as_py() for name, column in columns.items()}
 
 
 # ---- encoding (Spark column expressions) ----

@@ -4,8 +4,8 @@ Checks run in a fixed order and the first failure is the record's reason:
 a null value outside the users topic (where null is a tombstone), a short
 value or a wrong magic byte, a schema id the registry does not list under the
 topic's subject, and finally a body that is not exactly one record of that
-schema. The first three are column expressions; only the body check needs the
-per-value decoder, which runs in Arrow batches on the executors.
+schema. The first three are column expressions; bodies are decoded an Arrow
+batch at a time on the executors.
 """
 
 from __future__ import annotations
@@ -14,12 +14,13 @@ from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
-from pagepulse.functions.avro import AvroError, decode_body, record_fields, spark_type
+from pagepulse.functions.avro import decode_values, record_fields, spark_type
 
 # The topic whose null values are deletions rather than errors.
 TOMBSTONE_TOPIC = "users"
@@ -94,32 +95,23 @@ def decode_records(records: DataFrame, registry_table: DataFrame, *, topic: str
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fields_of = lru_cache(maxsize=1024)(record_fields)
         for batch in batches:
-            cols = batch.to_pydict()
-            values, sids, reasons = cols["value"], cols["_sid"], list(cols["reason"])
-            out_sid = []
-            decoded = {n: [] for n in names}
-            for i, value in enumerate(values):
-                row = None
-                sid = sids[i]
-                if reasons[i] is None and value is not None:
-                    # A schema that can't be read fails the job; its records aren't at fault.
-                    schema = fields_of(cols["_schema"][i])
-                    try:
-                        row = decode_body(value, schema)
-                    except AvroError:
-                        reasons[i] = "body"
-                ok = reasons[i] is None and value is not None
-                out_sid.append(int(sid) if ok else None)
-                for n in names:
-                    decoded[n].append(row.get(n) if row is not None and ok else None)
-            data = {
-                "topic": cols["topic"], "partition": cols["partition"], "offset": cols["offset"],
-                "timestamp": cols["timestamp"], "key": cols["key"], "schema_id": out_sid,
-                "reason": reasons,
-                "is_null": [v is None for v in values],
-                **decoded,
-            }
-            yield pa.RecordBatch.from_pydict(data, schema=arrow_schema)
+            has_body = pc.and_(pc.is_null(batch["reason"]), pc.is_valid(batch["value"]))
+            yield finished(batch.filter(pc.invert(has_body)), {})
+            bodies = batch.filter(has_body)
+            for schema in pc.unique(bodies["_schema"]):
+                rows = bodies.filter(pc.equal(bodies["_schema"], schema))
+                # A schema that can't be read fails the job; its records aren't at fault.
+                good, columns = decode_values(rows["value"], fields_of(schema.as_py()))
+                reason = pc.if_else(good, pa.scalar(None, pa.string()), "body")
+                columns |= {"reason": reason, "schema_id": pc.if_else(good, rows["_sid"], pa.scalar(None, pa.int64()))}
+                yield finished(rows, columns)
+
+    def finished(rows: pa.RecordBatch, columns: dict[str, pa.Array]) -> pa.RecordBatch:
+        kept = {name: rows[name] for name in ("topic", "partition", "offset", "timestamp", "key", "reason")}
+        columns = kept | {"is_null": pc.is_null(rows["value"])} | columns
+        return pa.RecordBatch.from_arrays(
+            [columns[field.name].cast(field.type) if field.name in columns else pa.nulls(rows.num_rows, field.type)
+             for field in arrow_schema], schema=arrow_schema)
 
     return _checked(records, registry_table).mapInArrow(decode, out_schema)
 

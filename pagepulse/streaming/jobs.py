@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pagepulse.operators.ranking import TOP_N, top_n
 from pagepulse.operators.windows import SLIDE_SECONDS, WINDOW_SECONDS
@@ -60,21 +60,31 @@ def prefer_rocksdb(spark: SparkSession) -> None:
 INTERVAL_KEY = "spark.pagepulse.interval"
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process all input available now, then stop; raise if the query failed.
+def start(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    """Start a query that processes all input available now and stops.
 
-    With ``spark.pagepulse.interval`` set, go on until the query is stopped.
+    With ``spark.pagepulse.interval`` set it goes on until it is stopped.
     """
-    spark = SparkSession.getActiveSession()
+    # Threads other than the session's own have no active session.
+    spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
     prefer_rocksdb(spark)
     interval = spark.conf.get(INTERVAL_KEY, None)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+def finish(query: StreamingQuery) -> None:
+    """Wait for a query's end; raise if it failed."""
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
 
 
+def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
+    """Start a query and wait for its end."""
+    finish(start(writer, checkpoint))
+
+
 def _unique_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view stream with each offset once, across micro-batches and restarts."""
     return read_stream(spark, data_dir, "pageviews").select(*VIEW_COLUMNS).dropDuplicates(["offset"])
@@ -180,12 +190,12 @@ def page_stats_final_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(_STAT_SCHEMA).parquet(out).select(*STAT_COLUMNS)
 
 
-def _land_rejects(spark: SparkSession, data_dir: str, folder: str) -> None:
+def _land_rejects(spark: SparkSession, data_dir: str, folder: str) -> StreamingQuery:
     rejects = (read_stream(spark, data_dir, "pageviews").select(*VIEW_COLUMNS)
                .where(~all_present()).dropDuplicates(["offset"])
                .withColumn("reason", reject_reason()))
-    run_available(rejects.writeStream.outputMode("append").format("parquet")
-                  .option("path", f"{folder}/rejects"), f"{folder}/rejects_checkpoint")
+    return start(rejects.writeStream.outputMode("append").format("parquet")
+                 .option("path", f"{folder}/rejects"), f"{folder}/rejects_checkpoint")
 
 
 def top_pages_stream(spark: SparkSession, data_dir: str, *, n: int = TOP_N,
@@ -198,7 +208,7 @@ def top_pages_stream(spark: SparkSession, data_dir: str, *, n: int = TOP_N,
     to a rejects sink.
     """
     folder = job_folder(spark, "top_pages_stream", data_dir, f"n={n}", f"grace={grace_seconds}")
-    _land_rejects(spark, data_dir, folder)
+    rejects = _land_rejects(spark, data_dir, folder)
     ranked = AppendTable(f"{folder}/table")
 
     def publish(final_stats: DataFrame, batch_id: int) -> None:
@@ -207,6 +217,7 @@ def top_pages_stream(spark: SparkSession, data_dir: str, *, n: int = TOP_N,
     stats = windowed_stream_stats(spark, data_dir, grace_seconds=grace_seconds)
     run_available(stats.writeStream.outputMode("append").foreachBatch(publish),
                   f"{folder}/checkpoint")
+    finish(rejects)
     return ranked.read(spark, f"{_STAT_SCHEMA}, rank int").select(*TOP_COLUMNS)
 
 

@@ -87,8 +87,8 @@ def top_pages_from_records(spark: SparkSession, data_dir: str, *, n: int = TOP_N
         with_gender = join_as_of(pairs, genders, bounds=recent.select("ts"))
         now = (top_n(page_stats(with_gender), n).select(*TOP_COLUMNS)
                .withColumns({"deleted": F.lit(False), "day": F.to_date("window_start")}).checkpoint())
-        before = (ranks.resolve(ranks.read_rows(session, _RANKS).where(F.col("day") >= F.to_date(since - F.expr(
-            f"INTERVAL {WINDOW_SECONDS} SECONDS")))).join(touched, "window_start", "left_semi"))
+        before = (ranks.resolve(ranks.read_rows(session, _RANKS).where(F.col("day") >= F.to_date(since)))
+                  .join(touched, "window_start", "left_semi"))
         old, new = before.alias("old"), now.alias("new")
         gone = old.join(new, (F.col("old.window_start") == F.col("new.window_start")) & (
             F.col("old.rank") == F.col("new.rank")) & F.col("old.gender").eqNullSafe(F.col("new.gender")), "left_anti")

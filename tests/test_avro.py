@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from pagepulse.functions.avro import AvroError, decode_body, framed_value, record_fields
+from pagepulse.functions.avro import AvroError, decode_body, decode_values, framed_value, record_fields
 from pagepulse.plans import records
 from tests.tables import at
 
@@ -135,3 +135,20 @@ def test_published_records_decode_to_the_top_pages(spark, small_dir):
             "pageid", "totalviewtime", "usercount").collect())
     assert decoded == expected
     assert all(bytes(r.value)[1:5] == schema_id.to_bytes(4, "big") for r in published)
+
+
+def test_a_batch_decodes_value_by_value():
+    fields = [("a", ["null", "string"]), ("b", "int"), ("c", "long"), ("d", "double"), ("e", "boolean"), ("f", "bytes")]
+    tail = bytes(8) + b"\x01" + b"\x02\xff"
+    good = [b"\x02\x04\xc3\xa9" + b"\x03" + b"\xff" * 9 + b"\x01" + tail, b"\x00" + b"\x04" + b"\x02" + tail]
+    # Malformed on purpose: not UTF-8, no such branch, numbers out of range, a length beyond the end,
+    # a wrong truth value, a byte too few and one too many.
+    bad = [b"\x02\x04\xff\xff" + good[1][1:], b"\x04" + good[1][1:], b"\x00" + b"\xff" * 4 + b"\x10\x02" + tail,
+           b"\x00\x04" + b"\xff" * 9 + b"\x02" + tail, b"\x02\x7e" + good[1][1:],
+           good[1][:-3] + b"\x02" + good[1][-2:], good[1][:-1], good[1] + b"\x00", b""]
+    values = [_frame(1, body) for body in (bad[0], good[0], *bad[1:], good[1])]
+    valid, columns = decode_values(pa.array([b"", *values], pa.binary())[1:], fields)
+    assert valid.to_pylist() == [False, True, *[False] * len(bad[1:]), True]
+    rows = list(zip(*(columns[name].to_pylist() for name, _ in fields)))
+    assert rows[1] == ("é", -2, -(2 ** 63), 0.0, True, b"\xff") and rows[-1] == (None, 2, 1, 0.0, True, b"\xff")
+    assert all(value is None for row in (rows[0], *rows[2:-1]) for value in row)
