@@ -1,17 +1,16 @@
-"""Passages that repeat across documents, by a sparse suffix array.
-
-Of all suffixes of the corpus only those at minimisers are kept: the positions
-whose next words have the smallest hash within a window. Content alone selects
-them, so a long enough passage keeps the same ones wherever it occurs. The
-suffixes are sorted, first by these words, then by those that follow, and each
-is compared with its neighbour. A match is then extended to the left and to the
-right as far as both texts agree.
+"""Passages that repeat across documents, by hashes of their runs of words.
+
+A passage repeats if each of its runs of ``min_words`` words occurs twice in
+the corpus. To compare few of them, each run goes by its minimiser: of all
+shorter runs in it, the first with the smallest hash. Content alone selects
+it, so equal runs have equal minimisers, and runs whose minimiser occurs only
+once are left out. Neighbouring runs with one minimiser are compared as a whole
+where the words around it are the same throughout the corpus, else one by one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,121 +22,95 @@ from pagepulse.llm.words import WHITE_SPACE, run_hashes, words_of
 MIN_WORDS = 50
 
 
-def minimisers(words: np.ndarray, key_words: int, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions with the smallest hash of their next ``key_words`` in any window, and these hashes."""
+def minimisers(words: np.ndarray, bounds: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of each minimiser, the first run that has it, and how many runs do; runs never span two texts."""
+    if len(words) < min_words:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    key_words = min_words // 2
     starts = np.arange(len(words) - key_words + 1)
     hashes = run_hashes(words, starts, starts + key_words)
-    least = np.lib.stride_tricks.sliding_window_view(hashes, window).argmin(axis=1)
-    at = np.unique(least + np.arange(len(least)))
-    return at, hashes[at]
+    least = np.lib.stride_tricks.sliding_window_view(hashes, min_words - key_words + 1).argmin(axis=1)
+    ends = np.repeat(bounds[1:], np.diff(bounds))[:len(least)]
+    runs = np.flatnonzero(starts[:len(least)] + min_words <= ends)
+    at, index, count = np.unique(least[runs] + runs, return_index=True, return_counts=True)
+    return hashes[at], runs[index], count
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    key_words = min_words // 2
-    window = min_words - key_words + 1
+def _groups(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """Neighbouring runs of one minimiser, with a hash of all their words."""
     for batch in batches:
-        texts = batch["text_hash"].to_numpy()
-        for first, words, bounds in words_of(batch["text"], WHITE_SPACE):
-            parts = []
-            for row, (start, end) in enumerate(zip(bounds, bounds[1:]), first):
-                if end - start >= min_words:
-                    own = words[start:end]
-                    at, keys = minimisers(own, key_words, window)
-                    after = run_hashes(own, at + key_words, np.minimum(at + min_words, len(own)))
-                    parts.append((keys, after, np.full(len(at), texts[row]), at))
-            if parts:
-                keys, after, owner, at = map(np.concatenate, zip(*parts))
-                yield pa.record_batch({"key": keys.view(np.int64), "after": after.view(np.int64),
-                                       "text_hash": owner, "at": at.astype(np.int32)})
-
-
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each sorted suffix with the one before it, if both begin alike and lie in different texts."""
-    last = None
+        docs = batch["doc"].to_numpy()
+        for row, words, bounds in words_of(batch["text"], WHITE_SPACE):
+            keys, first, count = minimisers(words, bounds, min_words)
+            text = np.searchsorted(bounds, first, side="right") - 1
+            around = run_hashes(words, first, first + count - 1 + min_words)
+            yield pa.record_batch({"key": keys.view(np.int64), "around": around.view(np.int64), "doc": docs[row + text],
+                                   "at": (first - bounds[text]).astype(np.int32), "runs": count.astype(np.int32)})
+
+
+def _pieces(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """What is compared of each text: whole groups of runs, or single runs of groups that vary."""
     for batch in batches:
-        rows = {name: batch[name].to_numpy() for name in ("key", "text_hash", "at")}
-        if last is not None:
-            rows = {name: np.concatenate((last[name], column)) for name, column in rows.items()}
-        last = {name: column[-1:] for name, column in rows.items()}
-        key, text, at = rows["key"], rows["text_hash"], rows["at"]
-        both = np.flatnonzero((key[1:] == key[:-1]) & (text[1:] != text[:-1]))
-        swap = text[both] > text[both + 1]
-        a, b = np.where(swap, both + 1, both), np.where(swap, both, both + 1)
-        yield pa.record_batch({"a": text[a], "b": text[b], "at_a": at[a], "at_b": at[b]})
-
-
-def common_runs(a: np.ndarray, b: np.ndarray, at: np.ndarray, min_words: int) -> Iterator[tuple[int, int, int]]:
-    """Maximal common runs (first word in a, in b, words) through matches at given positions."""
-    for shift in np.unique(at[:, 1] - at[:, 0]).tolist():
-        skip = max(0, -shift)
-        size = min(len(a), len(b) - shift) - skip
-        equal = np.zeros(size + 2, dtype=np.int8)
-        equal[1:-1] = a[skip:skip + size] == b[skip + shift:skip + shift + size]
-        edges = np.flatnonzero(np.diff(equal)).reshape(-1, 2)
-        matches = at[at[:, 1] - at[:, 0] == shift, 0] - skip
-        hit = np.unique(np.searchsorted(edges[:, 0], matches, side="right") - 1)
-        for first, end in edges[hit[hit >= 0]].tolist():
-            if end - first >= min_words:
-                yield first + skip, first + skip + shift, end - first
+        groups = batch["groups"]
+        edges = np.concatenate(([0], np.cumsum(groups.value_lengths().to_numpy())))
+        at, runs, varies = (column.to_numpy(zero_copy_only=False) for column in groups.flatten().flatten())
+        for row, words, bounds in words_of(batch["text"], WHITE_SPACE):
+            part = slice(edges[row], edges[row + len(bounds) - 1])
+            text = np.repeat(np.arange(len(bounds) - 1), np.diff(edges[row:row + len(bounds)]))
+            times = np.where(varies[part], runs[part], 1)
+            text, size = np.repeat(text, times), np.repeat(np.where(varies[part], 1, runs[part]), times)
+            start = np.repeat(at[part] - np.cumsum(times) + times, times) + np.arange(len(text))
+            first = bounds[text] + start
+            pieces = run_hashes(words, first, first + size - 1 + min_words)
+            yield pa.record_batch({"piece": pieces.view(np.int64), "doc_id": batch["doc_id"].take(pa.array(row + text)),
+                                   "doc": batch["doc"].take(pa.array(row + text)),
+                                   "at": start.astype(np.int32), "runs": size.astype(np.int32)})
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       min_words: int = MIN_WORDS) -> DataFrame:
-    """Where documents share passages of at least ``min_words`` words.
+    """Where texts repeat passages of at least ``min_words`` words, of others or their own.
 
     One row per document and passage: ``doc_id``, ``first_word``, ``n_words``,
     ``passage`` (a hash of its words) and ``is_copy``, false for the
     passage's first occurrence by id. Words are parted by white space, and
     A-Z counts as lower case. Null and short texts share nothing. Rows without
-    an id are reported too, as first occurrences.
+    an id come first. Rows with the same id and text are reported once.
     """
     keyed = docs.where(F.col(text_col).isNotNull()).select(
-        F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
-    suffixes = keyed.select("text_hash", "text").mapInArrow(
-        lambda batches: _suffixes(batches, min_words), "key long, after long, text_hash long, at int")
-    matches = (suffixes.repartition("key").sortWithinPartitions("key", "after", "text_hash", "at")
-               .mapInArrow(_neighbours, "a long, b long, at_a int, at_b int")
-               .groupBy("a", "b").agg(F.collect_set(F.struct("at_a", "at_b")).alias("at")).checkpoint())
-    copies = keyed.groupBy("text_hash").agg(F.count("*").alias("copies")).where("copies > 1").select("text_hash")
-    compared = matches.select(F.explode(F.array("a", "b")).alias("text_hash")).union(copies).distinct()
-    texts = keyed.join(compared, "text_hash").select("text_hash", "text").dropDuplicates(["text_hash"]).checkpoint()
-
-    @F.arrow_udf("array<struct<first_a: int, first_b: int, n_words: int, passage: long>>")
-    def extend(a: pa.Array, b: pa.Array, at: pa.Array) -> pa.Array:
-        out = []
-        for x, y, places in zip(_each(a), _each(b), at):
-            places = np.array([(p["at_a"], p["at_b"]) for p in places.as_py()])
-            runs = list(common_runs(x, y, places, min_words))
-            out.append([{"first_a": i, "first_b": j, "n_words": n, "passage": _name(x[i:i + n])} for i, j, n in runs])
-        return pa.array(out, pa.list_(pa.struct([("first_a", pa.int32()), ("first_b", pa.int32()),
-                                                 ("n_words", pa.int32()), ("passage", pa.int64())])))
-
-    @F.arrow_udf("struct<n_words: int, passage: long>")
-    def whole(texts: pa.Array) -> pa.Array:
-        return pa.array([{"n_words": len(x), "passage": _name(x)} for x in _each(texts)],
-                        pa.struct([("n_words", pa.int32()), ("passage", pa.int64())]))
-
-    runs = (matches.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-            .select("a", "b", F.explode(extend("text_a", "text_b", "at")).alias("run")))
-    places = runs.select(F.explode(F.array(
-        F.struct(F.col("a").alias("text_hash"), F.col("run.first_a").alias("first_word"), "run.n_words", "run.passage"),
-        F.struct(F.col("b").alias("text_hash"), F.col("run.first_b").alias("first_word"), "run.n_words", "run.passage"),
-    )).alias("place")).select("place.*")
-    same = (texts.join(copies, "text_hash").select("text_hash", whole("text").alias("all"))
-            .where(F.col("all.n_words") >= min_words)
-            .select("text_hash", F.lit(0).alias("first_word"), "all.n_words", "all.passage"))
-    found = keyed.select("doc_id", "text_hash").join(places.union(same).distinct(), "text_hash").checkpoint()
-    origins = found.groupBy("passage").agg(F.min(F.struct("doc_id", "first_word")).alias("origin"))
-    return (found.join(origins, "passage")
-            .select("doc_id", "first_word", "n_words", "passage",
-                    (~F.struct("doc_id", "first_word").eqNullSafe(F.col("origin"))).alias("is_copy")))
-
-
-def _each(texts: pa.Array) -> Iterator[np.ndarray]:
-    """The word hashes of each text."""
-    return chain.from_iterable((words[i:j] for i, j in zip(bounds, bounds[1:]))
-                               for _, words, bounds in words_of(texts, WHITE_SPACE))
-
-
-def _name(words: np.ndarray) -> int:
-    return int(run_hashes(words, np.zeros(1, np.int64), np.array([len(words)])).view(np.int64)[0])
+        F.col(id_col).alias("doc_id"), F.xxhash64(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
+    groups = keyed.select("doc", "text").mapInArrow(
+        lambda batches: _groups(batches, min_words), "key long, around long, doc long, at int, runs int")
+    repeated = (groups.groupBy("key").agg(F.count("*").alias("n"), (F.min("around") != F.max("around")).alias("varies"))
+                .where("n > 1").select("key", "varies"))
+    compared = (groups.join(repeated, "key").groupBy("doc")
+                .agg(F.collect_set(F.struct("at", "runs", "varies")).alias("groups")))
+    id_type = keyed.schema["doc_id"].dataType.simpleString()
+    pieces = keyed.join(compared, "doc").select("doc_id", "doc", "text", "groups").mapInArrow(
+        lambda batches: _pieces(batches, min_words),
+        f"piece long, doc_id {id_type}, doc long, at int, runs int").checkpoint()
+    shared = pieces.groupBy("piece").count().where("count > 1").select("piece")
+
+    @F.arrow_udf("array<struct<first_word: int, n_words: int, passage: long>>")
+    def unite(pieces: pa.Array) -> pa.Array:
+        """Passages of pieces that follow each other."""
+        at, runs, names = (column.to_numpy() for column in pieces.flatten().flatten())
+        text = np.repeat(np.arange(len(pieces)), pieces.value_lengths().to_numpy())
+        order = np.lexsort((at, text))
+        at, runs, names, text = at[order], runs[order], names[order], text[order]
+        follows = (text[1:] == text[:-1]) & (at[1:] == at[:-1] + runs[:-1])
+        first = np.flatnonzero(np.concatenate(([True], ~follows)))
+        end = np.append(first[1:], len(at))
+        passages = pa.StructArray.from_arrays(
+            [pa.array(at[first]), pa.array((at[end - 1] + runs[end - 1] - at[first] + min_words - 1).astype(np.int32)),
+             pa.array(run_hashes(names.view(np.uint64), first, end).view(np.int64))],
+            names=["first_word", "n_words", "passage"])
+        return pa.ListArray.from_arrays(pa.array(np.searchsorted(text[first], np.arange(len(pieces) + 1)), pa.int32()), passages)
+
+    found = (pieces.join(shared, "piece").groupBy("doc", "doc_id")
+             .agg(F.collect_set(F.struct("at", "runs", "piece")).alias("pieces"))
+             .select("doc_id", "doc", F.inline(unite("pieces"))).checkpoint())
+    place = F.struct("doc_id", "doc", "first_word")
+    origins = found.groupBy("passage").agg(F.min(place).alias("origin"))
+    return found.join(origins, "passage").select(
+        "doc_id", "first_word", "n_words", "passage", (~place.eqNullSafe(F.col("origin"))).alias("is_copy"))

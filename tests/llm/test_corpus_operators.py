@@ -112,6 +112,17 @@ def test_shared_passages_are_found(docs, empty):
     assert passage_dedup.repeated_passages(empty).count() == 0
 
 
+def test_passages_are_found_among_texts_with_parts_of_them(spark):
+    """Made-up texts: two share 60 words, 50 others hold 45 of these, and one repeats a passage of its own."""
+    shared, own = _text(50, 60), _text(51, 55)
+    part = " ".join(shared.split()[8:53])
+    rows = [(k, f"{_text(100 + k, 20)} {shared if k in (0, 51) else part} {_text(200 + k, 20)}") for k in range(52)]
+    rows.append((60, f"{own} between {own}"))
+    found = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.first_word, r.n_words, r.is_copy) for r in found} == {
+        (0, 20, 60, False), (51, 20, 60, True), (60, 0, 55, False), (60, 56, 55, True)}
+
+
 def test_benchmark_windows_match_brute_force(spark):
     pick = random.Random(3)
     texts = [(k, " ".join(pick.choice("ab") for _ in range(pick.randrange(25)))) for k in range(60)] + [(99, None)]
