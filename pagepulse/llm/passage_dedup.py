@@ -84,33 +84,33 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     repeated = (groups.groupBy("key").agg(F.count("*").alias("n"), (F.min("around") != F.max("around")).alias("varies"))
                 .where("n > 1").select("key", "varies"))
     compared = (groups.join(repeated, "key").groupBy("doc")
-                .agg(F.collect_set(F.struct("at", "runs", "varies")).alias("groups")))
+                .agg(F.collect_set(F.struct("at", "runs", "varies")).alias("groups")).checkpoint())
     id_type = keyed.schema["doc_id"].dataType.simpleString()
     pieces = keyed.join(compared, "doc").select("doc_id", "doc", "text", "groups").mapInArrow(
         lambda batches: _pieces(batches, min_words),
-        f"piece long, doc_id {id_type}, doc long, at int, runs int").checkpoint()
-    shared = pieces.groupBy("piece").count().where("count > 1").select("piece")
+        f"piece long, doc_id {id_type}, doc long, at int, runs int")
+    place = F.struct("doc_id", "doc", "at")
+    # Under another key than they are grouped by, origins are dealt out anew, and the join can split common pieces.
+    origins = (pieces.groupBy("piece").agg(F.count("*").alias("n"), F.min(place).alias("origin")).where("n > 1")
+               .select(F.bitwise_not("piece").alias("inverse"), "origin"))
 
-    @F.arrow_udf("array<struct<first_word: int, n_words: int, passage: long>>")
+    @F.arrow_udf("array<struct<first_word: int, n_words: int, passage: long, is_copy: boolean>>")
     def unite(pieces: pa.Array) -> pa.Array:
-        """Passages of pieces that follow each other."""
-        at, runs, names = (column.to_numpy() for column in pieces.flatten().flatten())
+        """Passages of pieces that follow each other and are all copies or all first occurrences."""
+        at, runs, names, copy = (column.to_numpy(zero_copy_only=False) for column in pieces.flatten().flatten())
         text = np.repeat(np.arange(len(pieces)), pieces.value_lengths().to_numpy())
         order = np.lexsort((at, text))
-        at, runs, names, text = at[order], runs[order], names[order], text[order]
-        follows = (text[1:] == text[:-1]) & (at[1:] == at[:-1] + runs[:-1])
+        at, runs, names, copy, text = at[order], runs[order], names[order], copy[order], text[order]
+        follows = (text[1:] == text[:-1]) & (at[1:] == at[:-1] + runs[:-1]) & (copy[1:] == copy[:-1])
         first = np.flatnonzero(np.concatenate(([True], ~follows)))
         end = np.append(first[1:], len(at))
         passages = pa.StructArray.from_arrays(
             [pa.array(at[first]), pa.array((at[end - 1] + runs[end - 1] - at[first] + min_words - 1).astype(np.int32)),
-             pa.array(run_hashes(names.view(np.uint64), first, end).view(np.int64))],
-            names=["first_word", "n_words", "passage"])
+             pa.array(run_hashes(names.view(np.uint64), first, end).view(np.int64)), pa.array(copy[first])],
+            names=["first_word", "n_words", "passage", "is_copy"])
         return pa.ListArray.from_arrays(pa.array(np.searchsorted(text[first], np.arange(len(pieces) + 1)), pa.int32()), passages)
 
-    found = (pieces.join(shared, "piece").groupBy("doc", "doc_id")
-             .agg(F.collect_set(F.struct("at", "runs", "piece")).alias("pieces"))
-             .select("doc_id", "doc", F.inline(unite("pieces"))).checkpoint())
-    place = F.struct("doc_id", "doc", "first_word")
-    origins = found.groupBy("passage").agg(F.min(place).alias("origin"))
-    return found.join(origins, "passage").select(
-        "doc_id", "first_word", "n_words", "passage", (~place.eqNullSafe(F.col("origin"))).alias("is_copy"))
+    return (pieces.join(origins, F.col("piece") == F.bitwise_not("inverse"))
+            .withColumn("is_copy", ~place.eqNullSafe(F.col("origin")))
+            .groupBy("doc", "doc_id").agg(F.collect_set(F.struct("at", "runs", "piece", "is_copy")).alias("pieces"))
+            .select("doc_id", F.inline(unite("pieces"))))

@@ -123,6 +123,26 @@ def test_passages_are_found_among_texts_with_parts_of_them(spark):
         (0, 20, 60, False), (51, 20, 60, True), (60, 0, 55, False), (60, 56, 55, True)}
 
 
+def test_copies_are_marked_run_by_run(spark):
+    """Made-up copies of one text, each with some changed words, against all runs of 50 words in order."""
+    rows = []
+    for doc_id in range(80):
+        pick, words = random.Random(doc_id), _text(60, 400).split()
+        for at in pick.sample(range(400), 4):
+            words[at] = pick.choice(["this", "that"])
+        rows.append((doc_id, " ".join(words)))
+    seen, expected = set(), set()
+    for doc_id, text in rows:
+        words = text.split()
+        for at in range(len(words) - 49):
+            run = tuple(words[at:at + 50])
+            if run in seen:
+                expected |= {(doc_id, k) for k in range(at, at + 50)}
+            seen.add(run)
+    found = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, k) for r in found if r.is_copy for k in range(r.first_word, r.first_word + r.n_words)} == expected
+
+
 def test_benchmark_windows_match_brute_force(spark):
     pick = random.Random(3)
     texts = [(k, " ".join(pick.choice("ab") for _ in range(pick.randrange(25)))) for k in range(60)] + [(99, None)]
