@@ -51,13 +51,16 @@ def unite(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _join_blocks(table: pa.Table, min_cosine: float) -> pa.Table:
-    """Links between two blocks, or within one: how many each vector has, and a member of its group."""
+    """Links between blocks x and y, or within one: how many each vector has, and a member of its group.
+
+    Of two blocks, one may have no vector near the other's cell; then there are no links.
+    """
     ids, copies = (table[name].to_numpy() for name in ("id", "copies"))
     side = table["second"].to_numpy().astype(bool)
     order = np.argsort(side, kind="stable")
     ids, copies, vectors = ids[order], copies[order], _matrix(table["vector"])[order]
     middle = int((~side).sum())
-    one_block = middle == len(ids)
+    one_block = table["x"][0].as_py() == table["y"][0].as_py()
     start = 0 if one_block else middle
     links, labels = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids))
     for at in range(0, middle, _ROWS):

@@ -216,6 +216,16 @@ def test_vectors_link_as_in_all_pairs(spark, monkeypatch):
     assert all(found[k].n_links == 0 and found[k].kept for k, _ in odd)
 
 
+def test_links_of_clustered_vectors_count_once(spark, monkeypatch):
+    monkeypatch.setattr(vector_join, "BLOCK", 16)
+    draw = np.random.default_rng(1)
+    unit = np.repeat(draw.standard_normal((60, 8)), 17, axis=0) + 0.2 * draw.standard_normal((1020, 8))
+    unit /= np.linalg.norm(unit, axis=1)[:, None]
+    found = vector_join.near_vectors(spark.createDataFrame(
+        [(k, v.tolist()) for k, v in enumerate(unit)], "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: r.n_links for r in found} == dict(enumerate(((unit @ unit.T >= 0.9).sum(axis=1) - 1).tolist()))
+
+
 def test_licences_and_conversations(spark, docs):
     notices = spark.createDataFrame(
         [(1, "Some text.\nReleased under the MIT licence... no\nReleased under the MIT License."), (2, None), (3, ""),
