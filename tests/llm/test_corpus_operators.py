@@ -226,6 +226,20 @@ def test_links_of_clustered_vectors_count_once(spark, monkeypatch):
     assert {r.vec_id: r.n_links for r in found} == dict(enumerate(((unit @ unit.T >= 0.9).sum(axis=1) - 1).tolist()))
 
 
+def test_standard_licence_texts_are_found(spark):
+    """Licence texts as files have them, with made-up owners."""
+    bsd = licences._BSD_2.replace(" 1. ", "\n\n1. ").replace(" 2. ", "\n\n2. ")
+    texts = {
+        "MIT": "MIT License\n\nCopyright (c) 2020 Example Ltd\n\n" + "\n\n".join(licences._MIT),
+        "Apache-2.0": "# Copyright 2020 Example Ltd\n#\n# " + "\n#\n# ".join(licences._APACHE) + "\n\nimport os\n",
+        "BSD-2-Clause": f"Copyright 2020 Example Ltd\n\n{bsd}\n\n{licences._BSD_WARRANTY}",
+        "BSD-3-Clause": f"Copyright 2020 Example Ltd\n\n{bsd}\n\n{licences._BSD_THIRD}\n\n{licences._BSD_WARRANTY}",
+        "LGPL-3.0": licences.TEMPLATES["LGPL-3.0"][1], "AGPL-3.0": licences.TEMPLATES["AGPL-3.0"][2]}
+    rows = [*texts.items(), ("line", "Copyright 2020 Example Ltd. Licensed under the Apache License, Version 2.0.")]
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert sorted((r.doc_id, r.licence) for r in found) == sorted([*((k, k) for k in texts), ("line", "Apache-2.0")])
+
+
 def test_licences_and_conversations(spark, docs):
     notices = spark.createDataFrame(
         [(1, "Some text.\nReleased under the MIT licence... no\nReleased under the MIT License."), (2, None), (3, ""),
