@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagepulse.llm import bpe, chat, decontamination, jaccard_join, language_model, licences
-from pagepulse.llm import line_dedup, passage_dedup, toxicity, vector_join
+from pagepulse.llm import lexical_search, line_dedup, passage_dedup, perplexity, toxicity, vector_join
 from pagepulse.session import prepare_checkpoints
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -109,3 +109,17 @@ def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings linked by cosines of at least 0.9."""
     return vector_join.near_vectors(table(spark, data_dir, "embeddings"))
+
+
+def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents pass the base rules and lie in their language's band of perplexity."""
+    documents = table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    return perplexity.rate_texts(documents).drop("text", "lang")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    documents = table(spark, data_dir, "documents")
+    items = table(spark, data_dir, "benchmark").select("item_id", "text").distinct()
+    totals = lexical_search.count_terms(documents)
+    return lexical_search.search(lexical_search.build_index(documents, totals), items, totals)

@@ -41,13 +41,9 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> _U64(31))
 
 
-def _byte_values() -> np.ndarray:
-    values = mix(np.arange(1, 257, dtype=_U64) * _U64(_STEP))
-    values[0x41:0x5B] = values[0x61:0x7B]
-    return values
-
-
-_BYTES = _byte_values()
+EXACT_BYTES = mix(np.arange(1, 257, dtype=_U64) * _U64(_STEP))
+_BYTES = EXACT_BYTES.copy()
+_BYTES[0x41:0x5B] = _BYTES[0x61:0x7B]
 
 
 class _Powers:
@@ -69,6 +65,11 @@ class _Powers:
 _POWERS = _Powers()
 
 
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``n`` powers of the hashes' base, and those of its inverse."""
+    return _POWERS.upto(n)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts and where each text begins, with the end last."""
     texts = texts.cast(pa.large_string())
@@ -92,13 +93,16 @@ def word_bounds(data: np.ndarray, bounds: np.ndarray,
     return np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
 
 
-def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """One hash per word, from running sums of the bytes' weighted values."""
+def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = _BYTES) -> np.ndarray:
+    """One hash per word, from running sums of the bytes' weighted values.
+
+    With ``EXACT_BYTES`` as values, upper- and lower-case letters differ.
+    """
     if not len(starts):
         return np.zeros(0, dtype=_U64)
     up, down = _POWERS.upto(len(data) + 1)
     sums = np.zeros(len(data) + 1, dtype=_U64)
-    np.cumsum(_BYTES[data] * up[:len(data)], out=sums[1:])
+    np.cumsum(values[data] * up[:len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
