@@ -132,12 +132,18 @@ def _pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.ListArray.from_arrays(np.cumsum(np.concatenate(counts)).astype(np.int32), pieces)
 
 
+def _digest(text_col: str) -> Column:
+    """What texts are joined by. It is never null, or Spark would compute texts once more to filter by it."""
+    return F.md5(F.coalesce(F.col(f"`{text_col}`"), F.lit("")))
+
+
 def find_runs(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The runs of each different text that has any: ``digest`` (of the text) and ``runs``.
 
     ``runs`` is ordered by start, then period; positions count words from 0.
     """
-    pieces = (docs.select(F.md5(text_col).alias("digest"), F.explode(F.arrow_udf(_pieces, _PIECES)(text_col)).alias("piece"))
+    find = F.arrow_udf(_pieces, _PIECES)
+    pieces = (docs.select(_digest(text_col).alias("digest"), F.explode(find(F.col(f"`{text_col}`"))).alias("piece"))
               .select("digest", "piece.*")
               .groupBy("digest", "period", "start").agg(F.max("end").alias("end")))
     in_order = Window.partitionBy("digest", "period").orderBy("start")
@@ -193,7 +199,7 @@ def collapse_runs(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """
     others = [F.col(f"doc.`{name}`") for name in docs.columns if name not in ("runs", "collapsed")]
     whole = docs.select(F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("doc"),
-                        F.col(f"`{text_col}`").alias("own_text"), F.md5(f"`{text_col}`").alias("own_digest"))
+                        F.col(f"`{text_col}`").alias("own_text"), _digest(text_col).alias("own_digest"))
     runs = F.coalesce("runs", F.array().cast(f"array<{_RUN}>"))
     collapse = F.arrow_udf(_collapse, "string")
     return (whole.join(find_runs(docs, text_col), F.col("own_digest") == F.col("digest"), "left")
