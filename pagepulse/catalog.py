@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagepulse.plans import page_stats, quality, records, top_pages, users, words
 from pagepulse.streaming import jobs as streaming
-from pagepulse.streaming import record_rankings
+from pagepulse.streaming import live, record_rankings
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -68,7 +68,10 @@ STREAMING_JOBS: dict[str, Job] = {
     "page_stats_upsert_stream": streaming.page_stats_upsert_stream,
     "page_stats_final_stream": streaming.page_stats_final_stream,
     "top_pages_stream": streaming.top_pages_stream,
-    "top_pages_live": streaming.top_pages_live,
+    "top_pages_live": live.top_pages_live,
+    "top_pages_every_minute": live.top_pages_every_minute,
+    "pageviews_by_gender_stream": live.pageviews_by_gender_stream,
+    "archive_topics_stream": streaming.archive_topics_stream,
     "top_pages_from_records": record_rankings.top_pages_from_records,
     "top_pages_records_stream": streaming.top_pages_records_stream,
     "word_count_stream": streaming.word_count_stream,

@@ -37,35 +37,38 @@ class AvroError(ValueError):
     """The bytes are not one record of the schema."""
 
 
+# The type of fields that hold nested values, or one of several types: they are decoded to JSON text.
+AS_JSON = "json"
+
+
 def record_fields(schema_json: str) -> list[tuple[str, object]]:
-    """(name, type) of each field of a flat record schema, in order.
+    """(name, type) of each field of a record schema, in order.
 
-    A type is a primitive name or a list of primitive names (a union).
+    A type is a primitive name, a list of null and a primitive name (a union),
+    or AS_JSON for all others.
     """
     schema = json.loads(schema_json)
     if not isinstance(schema, dict) or schema.get("type") != "record":
         raise ValueError("only record schemas are supported")
-    fields = []
-    for field in schema["fields"]:
-        ftype = field["type"]
-        branches = ftype if isinstance(ftype, list) else [ftype]
-        for branch in branches:
-            name = branch.get("type") if isinstance(branch, dict) else branch
-            if name != "null" and name not in _PRIMITIVES:
-                raise ValueError(f"unsupported field type {branch!r} in {field['name']}")
-        plain = [b["type"] if isinstance(b, dict) else b for b in branches]
-        fields.append((field["name"], plain if isinstance(ftype, list) else plain[0]))
-    return fields
+    return [(field["name"], _field_type(field["type"])) for field in schema["fields"]]
+
+
+def _field_type(ftype) -> object:
+    if isinstance(ftype, list):
+        branches = [_field_type(branch) for branch in ftype if branch != "null"]
+        if len(branches) != 1 or branches[0] == AS_JSON:
+            return AS_JSON
+        return ["null" if branch == "null" else branches[0] for branch in ftype]
+    if isinstance(ftype, dict):
+        ftype = ftype["type"]
+    return ftype if isinstance(ftype, str) and ftype in _PRIMITIVES else AS_JSON
 
 
 def spark_type(ftype) -> DataType:
     """The Spark type of a field: a union with null takes its other branch's type."""
     if isinstance(ftype, list):
-        others = [b for b in ftype if b != "null"]
-        if len(others) != 1:
-            raise ValueError(f"unsupported union {ftype!r}")
-        return _PRIMITIVES[others[0]]
-    return _PRIMITIVES[ftype]
+        ftype = next(b for b in ftype if b != "null")
+    return StringType() if ftype == AS_JSON else _PRIMITIVES[ftype]
 
 
 # ---- decoding (Arrow batches, on executors) ----

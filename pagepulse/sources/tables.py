@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pagepulse.schemas import TABLES
+from pagepulse.sources.connectors import FILE_FORMATS, connector
 
 
 def file_pattern(name: str) -> str:
@@ -33,15 +35,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(*table_files(spark, data_dir, name))
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one topic's files as an unbounded stream with its declared schema.
+def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one topic as an unbounded stream with its declared columns.
 
-    Like :func:`read_table` it takes files and folders named after the topic
-    (see :func:`file_pattern`); new files arriving later are read by later
-    micro-batches.
+    By default its files are read: like :func:`read_table` this takes files and
+    folders named after the topic (see :func:`file_pattern`), and new ones are
+    read by later micro-batches. The settings of
+    :mod:`pagepulse.sources.connectors` name another source, or bound how much
+    one micro-batch reads.
     """
-    reader = spark.readStream.schema(TABLES[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(data_dir, name))
+    kind, options = connector(spark, "source", name)
+    reader = spark.readStream.options(**options)
+    if kind is None:
+        return reader.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    if kind in FILE_FORMATS:
+        reader = reader.schema(TABLES[name])
+    return reader.format(kind).load().select(*(F.col(f.name).cast(f.dataType) for f in TABLES[name]))

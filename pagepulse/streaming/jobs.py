@@ -8,6 +8,9 @@ processes everything available now, stops, and returns its output table read
 back as a batch DataFrame; run again over the same input it resumes from its
 checkpoint.
 
+A table with one row per key is a streaming aggregation: its state is the
+table, and Spark's state reader returns it.
+
 Duplicate offsets are dropped with Spark's stateful de-duplication, which
 keeps every offset seen. It cannot expire them with a watermark: with zero
 grace that would also drop late views from windows still open. Use the
@@ -24,12 +27,12 @@ from pagepulse.operators.ranking import TOP_N, top_n
 from pagepulse.operators.windows import SLIDE_SECONDS, WINDOW_SECONDS
 from pagepulse.plans.sql_common import PAGE_STATS, SNAPSHOT_GENDERS, TOP_TEN, VALID_VIEWS, windowed, with_ctes
 from pagepulse.plans.words import tokens
-from pagepulse.schemas import PAGE_STAT_UPDATES, PAGEVIEWS, USER_CHANGES
 from pagepulse.session import job_folder
-from pagepulse.sources.changelog import CHANGE_COLUMNS, PROFILE_COLUMNS, user_gender_table
+from pagepulse.sources.changelog import PROFILE_COLUMNS, user_gender_table
+from pagepulse.sources.records import RECORD_KEYS, records_as_json
 from pagepulse.sources.tables import read_stream, read_table
 from pagepulse.sources.views import VIEW_COLUMNS, all_present, reject_reason
-from pagepulse.streaming.tables import AppendTable, KeyedTable
+from pagepulse.streaming.batches import BATCH, read_batches, send, write_batch
 
 STAT_COLUMNS = ["window_start", "window_end", "gender", "pageid", "totalviewtime", "usercount"]
 TOP_COLUMNS = [*STAT_COLUMNS, "rank"]
@@ -90,90 +93,90 @@ def _unique_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_stream(spark, data_dir, "pageviews").select(*VIEW_COLUMNS).dropDuplicates(["offset"])
 
 
+_VIEWS = "offset long, ts timestamp, userid string, pageid string, viewtime long"
+
+
 def land_pageviews_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land view records into a clean table and a quarantine, each offset once."""
     folder = job_folder(spark, "land_pageviews", data_dir)
-    valid, rejects = AppendTable(f"{folder}/valid"), AppendTable(f"{folder}/rejects")
 
     def land(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        valid.append(batch.where(all_present()), batch_id)
-        rejects.append(batch.where(~all_present()).withColumn("reason", reject_reason()), batch_id)
+        write_batch(batch.where(all_present()), f"{folder}/valid", batch_id)
+        write_batch(batch.where(~all_present()).withColumn("reason", reject_reason()), f"{folder}/rejects", batch_id)
         batch.unpersist()
 
     run_available(_unique_views(spark, data_dir).writeStream.foreachBatch(land),
                   f"{folder}/checkpoint")
-    return valid.read(spark, PAGEVIEWS).select(*VIEW_COLUMNS)
+    return read_batches(spark, f"{folder}/valid", _VIEWS).drop(BATCH)
 
 
 def landed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine written by :func:`land_pageviews_stream`."""
     folder = job_folder(spark, "land_pageviews", data_dir)
-    schema = PAGEVIEWS.add("reason", "string")
-    return AppendTable(f"{folder}/rejects").read(spark, schema).select(*VIEW_COLUMNS, "reason")
+    return read_batches(spark, f"{folder}/rejects", f"{_VIEWS}, reason string").drop(BATCH)
+
+
+def keyed_table(aggregated: DataFrame, folder: str) -> DataFrame:
+    """Bring a streaming aggregation up to date, and return its groups from Spark's state.
+
+    Each micro-batch updates the groups it touches. Returned are the grouping
+    columns and ``value``, the state of the (only) aggregate.
+    """
+    checkpoint = f"{folder}/checkpoint"
+    run_available(aggregated.writeStream.outputMode("update").format("noop"), checkpoint)
+    state = aggregated.sparkSession.read.format("statestore").load(checkpoint)
+    aggregate = state.schema["value"].dataType.fieldNames()[0]
+    return state.select("key.*", F.col("value")[aggregate].alias("value"))
 
 
 def user_profiles_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a user table from the changelog stream: upserts and deletes per batch."""
-    folder = job_folder(spark, "user_profiles", data_dir)
-    table = KeyedTable(f"{folder}/table", keys=["userid"], version="offset", deleted="deleted")
-    changes = (read_stream(spark, data_dir, "user_changes").select(*CHANGE_COLUMNS)
-               .where(F.col("userid").isNotNull()))
-    run_available(changes.writeStream.foreachBatch(table.merge), f"{folder}/checkpoint")
-    return table.read(spark, USER_CHANGES).select(*PROFILE_COLUMNS)
+    changes = read_stream(spark, data_dir, "user_changes").where(F.col("userid").isNotNull())
+    profile = F.struct("gender", "regionid", "ts", "offset", "deleted")
+    table = keyed_table(changes.groupBy("userid").agg(F.max_by(profile, "offset")),
+                        job_folder(spark, "user_profiles", data_dir))
+    return table.where(~F.col("value.deleted")).select("userid", "value.*").select(*PROFILE_COLUMNS)
 
 
 def page_stats_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the latest revision per window, gender and page from the revision stream."""
-    folder = job_folder(spark, "page_stats_upsert", data_dir)
-    table = KeyedTable(f"{folder}/table", keys=["window_start", "gender", "pageid"],
-                       version="offset")
-    updates = read_stream(spark, data_dir, "page_stat_updates")
-    run_available(updates.writeStream.foreachBatch(table.merge), f"{folder}/checkpoint")
-    return table.read(spark, PAGE_STAT_UPDATES).select(
-        *STAT_COLUMNS, "offset", "ts")
+    revision = F.struct("window_end", "totalviewtime", "usercount", "offset", "ts")
+    latest = (read_stream(spark, data_dir, "page_stat_updates").groupBy("window_start", "gender", "pageid")
+              .agg(F.max_by(revision, "offset")))
+    table = keyed_table(latest, job_folder(spark, "page_stats_upsert", data_dir))
+    return table.select("*", "value.*").select(*STAT_COLUMNS, "offset", "ts")
 
 
 def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running word counts; each batch upserts the counts of the words it touched."""
-    folder = job_folder(spark, "word_count", data_dir)
-    table = KeyedTable(f"{folder}/table", keys=["word"], unique_per_batch=True)
+    """Running word counts; each batch updates the counts of the words it touched."""
     lines = read_stream(spark, data_dir, "text_lines").select("offset", "line").dropDuplicates(
         ["offset"])
-    counts = tokens(lines).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    run_available(counts.writeStream.outputMode("update").foreachBatch(table.merge),
-                  f"{folder}/checkpoint")
-    return table.read(spark, "word string, count bigint, _version long").select("word", "count")
+    counts = tokens(lines).groupBy("word").agg(F.count(F.lit(1)))
+    return keyed_table(counts, job_folder(spark, "word_count", data_dir)).withColumnRenamed("value", "count")
 
 
 def windowed_stream_stats(spark: SparkSession, data_dir: str, *,
                           window_seconds: int = WINDOW_SECONDS, slide_seconds: int = SLIDE_SECONDS,
-                          grace_seconds: int = 0, final_only: bool = True) -> DataFrame:
+                          grace_seconds: int = 0) -> DataFrame:
     """Streaming page statistics per window, gender and page.
 
     The watermark trails the highest event time of earlier micro-batches by
     the grace period: a (view, window) pair is dropped only when its window
     had closed before the view's batch, and a window's state is evicted once
     it closed. Genders come from the user snapshot (a static join). Distinct
-    users are counted exactly: final statistics keep one small state per user
-    and page, so a hot page is spread over many tasks. Statistics that change
-    while their window is open (``final_only`` false) can't be aggregated
-    twice, and keep a set of users per page.
+    users are counted exactly, with one small state per user and page, so a hot
+    page is spread over many tasks.
     """
     views = (_unique_views(spark, data_dir).where(all_present())
              .withWatermark("ts", f"{grace_seconds} seconds"))
     genders = user_gender_table(read_table(spark, data_dir, "user_changes"))
     joined = views.join(genders, "userid", "left")
     window = F.window("ts", f"{window_seconds} seconds", f"{slide_seconds} seconds")
-    if final_only:
-        per_user = (joined.groupBy(window.alias("window"), "gender", "pageid", "userid")
-                    .agg(F.sum("viewtime").alias("viewtime")))
-        stats = per_user.groupBy("window", "gender", "pageid").agg(
-            F.sum("viewtime").alias("totalviewtime"), F.count("*").cast("int").alias("usercount"))
-    else:
-        stats = joined.groupBy(window.alias("window"), "gender", "pageid").agg(
-            F.sum("viewtime").alias("totalviewtime"),
-            F.size(F.collect_set("userid")).cast("int").alias("usercount"))
+    per_user = (joined.groupBy(window.alias("window"), "gender", "pageid", "userid")
+                .agg(F.sum("viewtime").alias("viewtime")))
+    stats = per_user.groupBy("window", "gender", "pageid").agg(
+        F.sum("viewtime").alias("totalviewtime"), F.count("*").cast("int").alias("usercount"))
     return (stats
             .select(F.col("window.start").alias("window_start"),
                     F.col("window.end").alias("window_end"),
@@ -209,16 +212,15 @@ def top_pages_stream(spark: SparkSession, data_dir: str, *, n: int = TOP_N,
     """
     folder = job_folder(spark, "top_pages_stream", data_dir, f"n={n}", f"grace={grace_seconds}")
     rejects = _land_rejects(spark, data_dir, folder)
-    ranked = AppendTable(f"{folder}/table")
 
     def publish(final_stats: DataFrame, batch_id: int) -> None:
-        ranked.append(top_n(final_stats, n).select(*TOP_COLUMNS), batch_id)
+        write_batch(top_n(final_stats, n).select(*TOP_COLUMNS), f"{folder}/table", batch_id)
 
     stats = windowed_stream_stats(spark, data_dir, grace_seconds=grace_seconds)
     run_available(stats.writeStream.outputMode("append").foreachBatch(publish),
                   f"{folder}/checkpoint")
     finish(rejects)
-    return ranked.read(spark, f"{_STAT_SCHEMA}, rank int").select(*TOP_COLUMNS)
+    return read_batches(spark, f"{folder}/table", f"{_STAT_SCHEMA}, rank int").select(*TOP_COLUMNS)
 
 
 # The topic the published records are addressed to.
@@ -238,56 +240,48 @@ def top_pages_records_stream(spark: SparkSession, data_dir: str, *, n: int = TOP
 
     folder = job_folder(spark, "top_pages_records_stream", data_dir, f"n={n}")
     schema_id, fields = result_schema(spark, data_dir)
-    published = AppendTable(f"{folder}/records")
+    schema = "key string, value binary, topic string, timestamp timestamp"
 
     def publish(final_stats: DataFrame, batch_id: int) -> None:
         ranked = top_n(final_stats, n)
-        published.append(encode_stats(ranked, schema_id, fields).select(
+        write_batch(encode_stats(ranked, schema_id, fields).select(
             "key", "value", F.lit(RESULT_TOPIC).alias("topic"),
-            F.col("window_end").alias("timestamp")), batch_id)
+            F.col("window_end").alias("timestamp")), f"{folder}/records", batch_id)
+        send(read_batches(final_stats.sparkSession, f"{folder}/records", schema, range(batch_id, batch_id + 1))
+             .drop(BATCH), "top_pages_records_stream")
 
     stats = windowed_stream_stats(spark, data_dir)
     run_available(stats.writeStream.outputMode("append").foreachBatch(publish),
                   f"{folder}/checkpoint")
-    schema = "key string, value binary, topic string, timestamp timestamp"
-    return published.read(spark, schema).select("key", "value", "topic", "timestamp")
+    return read_batches(spark, f"{folder}/records", schema).drop(BATCH)
 
 
-def top_pages_live(spark: SparkSession, data_dir: str, *, n: int = TOP_N) -> DataFrame:
-    """Live rankings: after each micro-batch, the current top N of every window.
+def archive_topics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the records of every topic as JSON text, whatever their registered schemas.
 
-    Page statistics are upserted as they change (all pages, not only the top
-    N, since a page may climb later); then the groups the batch touched are
-    re-ranked and their rank rows upserted, keyed by window, gender and rank.
+    Records that can't be decoded go to a quarantine (:func:`archive_rejects`).
+    ``spark.pagepulse.source.topic_records.option.maxFilesPerTrigger``, or a
+    broker's own option, bounds how much of a backlog one micro-batch reads.
     """
-    folder = job_folder(spark, "top_pages_live", data_dir, f"n={n}")
-    stats_table = KeyedTable(f"{folder}/stats", keys=["window_start", "gender", "pageid"],
-                             unique_per_batch=True, partition_by=["window_day"])
-    ranks_table = KeyedTable(f"{folder}/ranks", keys=["window_start", "gender", "rank"],
-                             unique_per_batch=True)
-    day = F.date_from_unix_date(
-        F.floor(F.unix_micros("window_start") / F.lit(86_400_000_000)).cast("int"))
-
-    def rerank(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.withColumn("window_day", day).persist()
-        stats_table.merge(changed, batch_id)
-        touched = changed.select(F.col("window_start").alias("_ws"),
-                                 F.col("gender").alias("_g")).distinct()
-        # Only windows still open change, so a batch touches few days; reading
-        # just those day folders keeps a batch's read small as history grows.
-        days = [r.window_day for r in changed.select("window_day").distinct().collect()]
-        rows = stats_table.read_rows(changed.sparkSession).where(F.col("window_day").isin(days))
-        in_touched = rows.join(
-            touched, (rows["window_start"] == touched["_ws"])
-            & rows["gender"].eqNullSafe(touched["_g"]), "left_semi")
-        current = stats_table.resolve(in_touched).select(*STAT_COLUMNS)
-        ranks_table.merge(top_n(current, n).select(*TOP_COLUMNS), batch_id)
-        changed.unpersist()
-
-    stats = windowed_stream_stats(spark, data_dir, final_only=False)
-    run_available(stats.writeStream.outputMode("update").foreachBatch(rerank),
-                  f"{folder}/checkpoint")
-    return ranks_table.read(spark, f"{_STAT_SCHEMA}, rank int, _version long").select(*TOP_COLUMNS)
+    folder = job_folder(spark, "archive_topics", data_dir)
+    registry = read_table(spark, data_dir, "registry_schemas")
+
+    def archive(batch: DataFrame, batch_id: int) -> None:
+        rows = records_as_json(batch, registry).persist()
+        write_batch(rows.where("reason IS NULL").drop("reason"), f"{folder}/records", batch_id)
+        write_batch(rows.where("reason IS NOT NULL").select(*RECORD_KEYS, "reason"), f"{folder}/rejects", batch_id)
+        rows.unpersist()
+
+    records = read_stream(spark, data_dir, "topic_records").dropDuplicates(list(RECORD_KEYS))
+    run_available(records.writeStream.foreachBatch(archive), f"{folder}/checkpoint")
+    return read_batches(spark, f"{folder}/records", "topic string, partition int, offset long, timestamp timestamp, "
+                                                    "key string, schema_id int, json string").drop(BATCH)
+
+
+def archive_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine written by :func:`archive_topics_stream`."""
+    folder = job_folder(spark, "archive_topics", data_dir)
+    return read_batches(spark, f"{folder}/rejects", "topic string, partition int, offset long, reason string").drop(BATCH)
 
 
 _CLOSED = "\nclosed AS (SELECT * FROM stats WHERE window_end <= (SELECT max(ts) FROM valid))"

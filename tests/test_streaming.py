@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from pagepulse.plans import page_stats, top_pages, users, words
-from pagepulse.streaming import jobs
+from pagepulse.streaming import jobs, live
 from tests.helpers import normalized
 
 
@@ -79,7 +79,7 @@ def test_one_batch_stream_equals_closed_windows_of_batch(spark, small_dir, feed)
     last = users.valid_pageviews(spark, small_dir).agg({"ts": "max"}).collect()[0][0]
     expected = top_pages.top_pages(spark, small_dir).where(f"window_end <= '{last}'")
     _same(streamed, expected)
-    _same(jobs.top_pages_live(spark, folder), top_pages.top_pages(spark, small_dir))
+    _same(live.top_pages_live(spark, folder), top_pages.top_pages(spark, small_dir))
 
 
 def test_windows_close_across_batches(spark, small_dir, feed):
@@ -87,10 +87,10 @@ def test_windows_close_across_batches(spark, small_dir, feed):
     for part in range(3):
         feed("pageviews", part, 3)
         final = jobs.page_stats_final_stream(spark, folder)
-        live = jobs.top_pages_live(spark, folder)
+        ranked = live.top_pages_live(spark, folder)
     keys = {(r.window_start, r.gender, r.pageid) for r in final.collect()}
     assert len(keys) == final.count()
-    ranks = live.groupBy("window_start", "gender").agg({"rank": "max"}).collect()
+    ranks = ranked.groupBy("window_start", "gender").agg({"rank": "max"}).collect()
     assert all(r[2] <= 10 for r in ranks)
 
 
@@ -133,4 +133,5 @@ STREAM_CASES = [
 def test_streams_on_odd_tables_match_reference_sql(spark, data_root, name, sql):
     from tests.helpers import assert_matches_sql
     folder = f"{data_root}/odd"
-    assert_matches_sql(getattr(jobs, name)(spark, folder), folder, sql)
+    job = getattr(jobs, name, None) or getattr(live, name)
+    assert_matches_sql(job(spark, folder), folder, sql)
