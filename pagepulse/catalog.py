@@ -6,9 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagepulse.plans import page_stats, quality, records, top_pages, users, words
+from pagepulse.plans import page_stats, quality, records, sessions, top_pages, users, words
 from pagepulse.streaming import jobs as streaming
-from pagepulse.streaming import live, record_rankings
+from pagepulse.streaming import live, record_rankings, regrouping
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -42,6 +42,7 @@ BATCH_JOBS: dict[str, Job] = {
     "join_disagreements": users.join_disagreements,
     "unmatched_view_users": users.unmatched_view_users,
     "window_gender_conflicts": users.window_gender_conflicts,
+    "user_sessions": sessions.user_sessions,
     "lateness_profile": quality.lateness_profile,
     "duplicate_views": quality.duplicate_views,
     "page_stats_latest": page_stats.page_stats_latest,
@@ -68,6 +69,7 @@ STREAMING_JOBS: dict[str, Job] = {
     "page_stats_upsert_stream": streaming.page_stats_upsert_stream,
     "page_stats_final_stream": streaming.page_stats_final_stream,
     "top_pages_stream": streaming.top_pages_stream,
+    "regroup_with_retraction_stream": regrouping.regroup_with_retraction_stream,
     "top_pages_live": live.top_pages_live,
     "top_pages_every_minute": live.top_pages_every_minute,
     "pageviews_by_gender_stream": live.pageviews_by_gender_stream,

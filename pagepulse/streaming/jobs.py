@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructField, StructType
 
 from pagepulse.operators.ranking import TOP_N, top_n
 from pagepulse.operators.windows import SLIDE_SECONDS, WINDOW_SECONDS
@@ -121,13 +122,17 @@ def keyed_table(aggregated: DataFrame, folder: str) -> DataFrame:
     """Bring a streaming aggregation up to date, and return its groups from Spark's state.
 
     Each micro-batch updates the groups it touches. Returned are the grouping
-    columns and ``value``, the state of the (only) aggregate.
+    columns and ``value``, a struct with what Spark keeps for the aggregates: a
+    field ``_0``, ``_1``, ... for each sum, count or extreme, and for ``max_by``
+    the row and what it was chosen by.
     """
     checkpoint = f"{folder}/checkpoint"
     run_available(aggregated.writeStream.outputMode("update").format("noop"), checkpoint)
     state = aggregated.sparkSession.read.format("statestore").load(checkpoint)
-    aggregate = state.schema["value"].dataType.fieldNames()[0]
-    return state.select("key.*", F.col("value")[aggregate].alias("value"))
+    # Equal aggregates have equal names there.
+    kept = StructType([StructField(f"_{place}", field.dataType)
+                       for place, field in enumerate(state.schema["value"].dataType.fields)])
+    return state.select("key.*", F.col("value").cast(kept).alias("value"))
 
 
 def user_profiles_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +141,7 @@ def user_profiles_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     profile = F.struct("gender", "regionid", "ts", "offset", "deleted")
     table = keyed_table(changes.groupBy("userid").agg(F.max_by(profile, "offset")),
                         job_folder(spark, "user_profiles", data_dir))
-    return table.where(~F.col("value.deleted")).select("userid", "value.*").select(*PROFILE_COLUMNS)
+    return table.select("userid", "value._0.*").where(~F.col("deleted")).select(*PROFILE_COLUMNS)
 
 
 def page_stats_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +150,7 @@ def page_stats_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = (read_stream(spark, data_dir, "page_stat_updates").groupBy("window_start", "gender", "pageid")
               .agg(F.max_by(revision, "offset")))
     table = keyed_table(latest, job_folder(spark, "page_stats_upsert", data_dir))
-    return table.select("*", "value.*").select(*STAT_COLUMNS, "offset", "ts")
+    return table.select("*", "value._0.*").select(*STAT_COLUMNS, "offset", "ts")
 
 
 def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +158,7 @@ def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_stream(spark, data_dir, "text_lines").select("offset", "line").dropDuplicates(
         ["offset"])
     counts = tokens(lines).groupBy("word").agg(F.count(F.lit(1)))
-    return keyed_table(counts, job_folder(spark, "word_count", data_dir)).withColumnRenamed("value", "count")
+    return keyed_table(counts, job_folder(spark, "word_count", data_dir)).select("word", F.col("value._0").alias("count"))
 
 
 def windowed_stream_stats(spark: SparkSession, data_dir: str, *,

@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from pagepulse.plans import page_stats, top_pages, users, words
-from pagepulse.streaming import jobs, live
+from pagepulse.streaming import jobs, live, regrouping
 from tests.helpers import normalized
 
 
@@ -72,6 +72,14 @@ def test_profiles_and_upserts_across_runs(spark, small_dir, feed):
           page_stats.page_stats_latest(spark, small_dir))
 
 
+def test_revisions_replace_each_other_across_runs(spark, small_dir, feed):
+    """The parts overlap in time, and the later one comes first, so that revisions arrive out of order."""
+    for part in (2, 0, 1):
+        folder = feed("page_stat_updates", part, 3)
+        regrouped = regrouping.regroup_with_retraction_stream(spark, folder)
+    _same(regrouped, page_stats.regroup_with_retraction(spark, small_dir))
+
+
 def test_one_batch_stream_equals_closed_windows_of_batch(spark, small_dir, feed):
     folder = feed("pageviews", 0, 1)
     feed("user_changes", 0, 1)
@@ -126,6 +134,7 @@ STREAM_CASES = [
     ("top_pages_stream", jobs.TOP_PAGES_STREAM_SQL),
     ("page_stats_final_stream", jobs.PAGE_STATS_FINAL_STREAM_SQL),
     ("top_pages_live", top_pages.TOP_PAGES_SQL),
+    ("regroup_with_retraction_stream", page_stats.REGROUP_WITH_RETRACTION_SQL),
 ]
 
 
@@ -133,5 +142,5 @@ STREAM_CASES = [
 def test_streams_on_odd_tables_match_reference_sql(spark, data_root, name, sql):
     from tests.helpers import assert_matches_sql
     folder = f"{data_root}/odd"
-    job = getattr(jobs, name, None) or getattr(live, name)
+    job = next(getattr(module, name) for module in (jobs, live, regrouping) if hasattr(module, name))
     assert_matches_sql(job(spark, folder), folder, sql)
