@@ -26,10 +26,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without later copies of repeated line runs."""
+    """Documents without later copies of repeated line runs, and without those of which nothing is left."""
     jobs.prepare_checkpoints(spark)
-    cut = line_dedup.delete_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
-    return cut.select(*docs.columns)
+    cut = line_dedup.delete_repeated_lines(docs).where(
+        (F.col("deleted_lines") == 0) | F.col("text").rlike(r"[^ \t-\r]"))
+    return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
