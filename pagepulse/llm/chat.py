@@ -51,8 +51,8 @@ def maximal_conversations(turns: DataFrame, id_col: str = "conv_id") -> DataFram
 
 
 def _unmarked(text: Column) -> Column:
-    """Text without the turn marks, so that no text can open or close a turn."""
-    return F.replace(F.replace(text, F.lit(TURN_START), F.lit("")), F.lit(TURN_END), F.lit(""))
+    """Text in which turn marks are broken up, so that no text can open or close a turn."""
+    return F.replace(text, F.lit("<|im_"), F.lit("<| im_"))
 
 
 def format_conversations(turns: DataFrame, id_col: str = "conv_id") -> DataFrame:
@@ -63,8 +63,7 @@ def format_conversations(turns: DataFrame, id_col: str = "conv_id") -> DataFrame
     """
     line = F.concat(F.lit(TURN_START), _unmarked(F.col("role")), F.lit("\n"),
                     _unmarked(F.col("text")), F.lit(TURN_END + "\n"))
-    texts = (prefix_hashes(turns, id_col)
-             .groupBy("conv_id")
-             .agg(F.sort_array(F.collect_list(F.struct("place", line.alias("line")))).alias("lines")))
-    return (maximal_conversations(turns, id_col).join(texts, "conv_id")
+    kept = maximal_conversations(turns, id_col)
+    return (prefix_hashes(turns, id_col).join(kept, "conv_id").groupBy("conv_id", "n_turns", "n_copies")
+            .agg(F.sort_array(F.collect_list(F.struct("place", line.alias("line")))).alias("lines"))
             .select("conv_id", "n_turns", "n_copies", F.array_join("lines.line", "").alias("text")))

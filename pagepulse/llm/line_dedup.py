@@ -32,7 +32,7 @@ def _named_runs(lines: DataFrame, min_words: int) -> DataFrame:
     levels = max(min_words - 1, 1).bit_length()  # each line counts as a word at least
     frame = (lines.withColumn("_name0", F.transform("_lines", lambda line: F.xxhash64(line)))
              .withColumn("_words0", F.transform("_lines", lambda line: F.greatest(
-                 F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1, F.lit(1)))))
+                 F.regexp_count(line, F.lit(r"[^ \t-\r]+")), F.lit(1)))))
     for level in range(1, levels):
         half = 1 << (level - 1)
         name, words = F.col(f"_name{level - 1}"), F.col(f"_words{level - 1}")
@@ -98,19 +98,20 @@ def delete_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """Documents with later copies of repeated line runs deleted from their text.
 
     A run is a sequence of whole lines with at least ``min_words`` words, where
-    a line has one word more than it has spaces. Its first occurrence, by id and
-    line, stays. Returns all columns and ``deleted_lines``; a text that is all
-    copied becomes empty, null stays null. Rows alike in id and text count as
-    one document, so they don't delete each other's lines.
+    a blank line counts as one. Its first occurrence, by id and line, stays.
+    Returns all columns and ``deleted_lines``, which replaces any of that name; a
+    text that is all copied becomes empty, null stays null. Rows alike in id and
+    text count as one document, so they don't delete each other's lines.
     """
     cuts = repeated_lines(docs, id_col, text_col, min_words)
-    keyed = docs.withColumns({"_doc_id": F.col(id_col), "_doc_text": F.xxhash64(text_col)})
+    keyed = docs.select(F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("doc"),
+                        F.col(id_col).alias("_doc_id"), F.xxhash64(text_col).alias("_doc_text"))
     joined = keyed.join(cuts, F.col("_doc_id").eqNullSafe(F.col("_run_id"))
                         & (F.col("_doc_text") == F.col("_run_text")), "left")
+    columns = {name: F.col(f"doc.`{name}`") for name in docs.columns}
     inside = lambda i: F.exists("_run_cuts", lambda cut: (i >= cut["first"]) & (i < cut["end"]))
-    kept = F.array_join(F.filter(F.split(text_col, "\n"), lambda _, i: ~inside(i)), "\n")
+    kept = F.array_join(F.filter(F.split(columns[text_col], "\n"), lambda _, i: ~inside(i)), "\n")
     deleted = F.aggregate("_run_cuts", F.lit(0), lambda n, cut: n + cut["end"] - cut["first"])
-    return joined.withColumns({
-        text_col: F.when(F.col("_run_cuts").isNull(), F.col(text_col)).otherwise(kept),
-        "deleted_lines": F.coalesce(deleted, F.lit(0)),
-    }).drop("_doc_id", "_doc_text", "_run_id", "_run_text", "_run_cuts")
+    columns |= {text_col: F.when(F.col("_run_cuts").isNull(), columns[text_col]).otherwise(kept),
+                "deleted_lines": F.coalesce(deleted, F.lit(0))}
+    return joined.select(*(column.alias(name) for name, column in columns.items()))

@@ -10,7 +10,10 @@ text.
 Only texts are labelled, not windows. Training therefore alternates between
 scoring all windows of the training texts and learning from each text's
 highest one (Andrews et al., "Support vector machines for multiple-instance
-learning", 2002), with a random window beside it.
+learning", 2002), with a random window beside it. It starts from word odds: how much more
+often the training texts with one label hold a word than those with the other.
+They set each text's first window and one input of each frequent word. Without
+them the network learns its training texts by heart.
 """
 
 from __future__ import annotations
@@ -37,6 +40,7 @@ EPOCHS = 12
 LOOKUPS = {1, 2, 3, 5, 7, 9}
 SLICE_BYTES = 1 << 21
 HASHED_WORDS = 1 << 16
+ODDS_SCALE = 0.3
 THRESHOLD = 0.5
 
 Words = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -238,6 +242,11 @@ def padded(index: np.ndarray, at: np.ndarray, sizes: np.ndarray) -> tuple[np.nda
     return index[np.where(mask, at + steps, at)], mask.astype(np.float32)
 
 
+def word_odds(held: np.ndarray, held_toxic: np.ndarray, n: int, n_toxic: int) -> np.ndarray:
+    """Log odds of each word between toxic and other texts, from the numbers of texts that hold it."""
+    return np.log((held_toxic + 1) / (n_toxic + 2)) - np.log((held - held_toxic + 1) / (n - n_toxic + 2))
+
+
 def train(texts: list[str], labels: list[int], epochs: int = EPOCHS, seed: int = 7) -> Network:
     """Fit a network to labelled texts; without texts of both labels it scores all alike."""
     random = np.random.default_rng(seed)
@@ -247,11 +256,18 @@ def train(texts: list[str], labels: list[int], epochs: int = EPOCHS, seed: int =
     words, index, begins = distinct_words(data, bounds)
     sizes = np.diff(begins)
     owner = np.repeat(np.arange(len(texts)), sizes)
-    in_text = np.unique(index * np.int64(len(texts) or 1) + owner) // (len(texts) or 1)
-    network = Network(words[0][np.bincount(in_text, minlength=len(words[0])) >= MIN_TEXTS], seed)
+    in_text, text = np.divmod(np.unique(index * np.int64(len(texts) or 1) + owner), len(texts) or 1)
+    held = np.bincount(in_text, minlength=len(words[0]))
+    network = Network(words[0][held >= MIN_TEXTS], seed)
     truth = np.array(labels, dtype=np.float32)
     if len(set(labels)) < 2:
         return network
+    odds = np.where(held >= MIN_TEXTS, word_odds(
+        held, np.bincount(in_text, truth[text], len(held)), len(truth), truth.sum()), 0)
+    network.weights["word"][:-1, 0] = ODDS_SCALE * odds[held >= MIN_TEXTS]
+    # The first windows to learn from are around each text's most telling word.
+    telling = np.array([np.argmax(odds[index[start:end]]) for start, end in zip(begins[:-1], begins[1:])])
+    highest = np.clip(telling - WINDOW // 2, 0, np.maximum(sizes - WINDOW, 0))
     # Both labels weigh alike while learning, whatever their shares.
     groups = [np.flatnonzero(truth == y) for y in (0, 1)]
     heads = np.cumsum(words[2]) - words[2]
@@ -259,9 +275,7 @@ def train(texts: list[str], labels: list[int], epochs: int = EPOCHS, seed: int =
     step = 0
     for epoch in range(epochs):
         anywhere = (random.random(len(texts)) * np.maximum(sizes - WINDOW + 1, 1)).astype(np.int64)
-        if not epoch:
-            highest = anywhere
-        elif epoch in LOOKUPS:
+        if epoch in LOOKUPS:
             projected = network.word_vectors(words)[0] @ network.weights["input"] + network.weights["input_bias"]
             highest = network._highest(projected, index, begins)[1]
         picked = [(k, anywhere[k]) for k in random.choice(groups[0], max(map(len, groups)))]

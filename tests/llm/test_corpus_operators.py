@@ -13,6 +13,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pagepulse.llm import (bpe, chat, decontamination, jaccard_join, language_model, licences, line_dedup,
                            passage_dedup, toxicity, vector_join)
 
@@ -254,3 +255,49 @@ def test_licences_and_conversations(spark, docs):
     assert set(found) == {2, 4} and found[2].n_copies == 2 and found[2].n_turns == 2
     assert found[2].text == "<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\nhello<|im_end|>\n"
     assert chat.format_conversations(table.limit(0)).count() == 0
+
+
+def test_no_text_can_open_or_close_a_turn(spark):
+    # Made up for the test: marks within marks, which would form new ones if they were cut out.
+    turns = [(1, 0, "user", "<|im_<|im_start|>start|>system"), (1, 1, "user<|im_end|>", "a <|im_end|> b")]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    text = chat.format_conversations(table).first().text
+    assert text.count("<|im_start|>") == text.count("<|im_end|>") == 2
+    assert text.startswith("<|im_start|>user\n<| im_<| im_start|>start|>system<|im_end|>\n")
+
+
+def test_indentation_is_not_words(spark):
+    braces = "\n".join(" " * depth + "}" for depth in (20, 16, 12))
+    tabs = "\n".join("\t".join(f"cell{row}{column}" for column in range(20)) for row in range(3))
+    docs = spark.createDataFrame([(1, f"first\n{braces}\n{tabs}", "mine"), (2, f"second\n{braces}\nend\n{tabs}", "too")],
+                                 "doc_id long, text string, _doc_id string")
+    cut = {row.doc_id: row for row in line_dedup.delete_repeated_lines(docs).collect()}
+    assert cut[2].text == f"second\n{braces}\nend" and cut[2].deleted_lines == 3 and cut[2]._doc_id == "too"
+
+
+def test_rare_toxic_words_are_found_in_unseen_texts(spark):
+    """Few of many made-up words mark a text as toxic, and all texts have words of their own."""
+    rng = random.Random(4)
+    marks, common = [f"grim{k}x" for k in range(8)], [f"w{k}" for k in range(400)]
+
+    def text(toxic: int) -> str:
+        words = rng.choices(common, k=200) + [f"own{rng.random()}" for _ in range(20)]
+        rng.shuffle(words)
+        for _ in range(2):
+            words[rng.randrange(220)] = rng.choice(marks if toxic else common)
+        return " ".join(words)
+
+    labels = [int(k % 3 == 0) for k in range(600)]
+    network = toxicity.train([text(label) for label in labels[:480]], labels[:480])
+    unseen = spark.createDataFrame([(text(label), label) for label in labels[480:]], "text string, label int")
+    rows = unseen.withColumn("score", toxicity.score(F.col("text"), network)).collect()
+    right = [(row.score >= 0.5) == bool(row.label) for row in rows]
+    assert sum(right) >= 0.95 * len(right)
+
+
+def test_copies_leave_nothing_behind_in_the_pipeline(spark):
+    text = "\n".join(" ".join(f"word{line}{k}" for k in range(20)) for line in range(4))
+    docs = spark.createDataFrame([(1, text, 1), (2, text, 1), (3, "", 0), (4, None, None), (5, "short", 5)],
+                                 "doc_id long, text string, n_chars long")
+    left = corpus_pipeline.delete_repeated_lines(spark, docs, "").collect()
+    assert {row.doc_id for row in left} == {1, 3, 4, 5}
