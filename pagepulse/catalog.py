@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagepulse.plans import page_stats, quality, records, sessions, top_pages, users, words
+from pagepulse.plans import erasure, page_stats, quality, records, related, sessions, top_pages, users, words
 from pagepulse.streaming import jobs as streaming
 from pagepulse.streaming import live, record_rankings, regrouping
 
@@ -43,6 +43,8 @@ BATCH_JOBS: dict[str, Job] = {
     "unmatched_view_users": users.unmatched_view_users,
     "window_gender_conflicts": users.window_gender_conflicts,
     "user_sessions": sessions.user_sessions,
+    "erase_deleted_users": erasure.erase_deleted_users,
+    "related_pages": related.related_pages,
     "lateness_profile": quality.lateness_profile,
     "duplicate_views": quality.duplicate_views,
     "page_stats_latest": page_stats.page_stats_latest,
