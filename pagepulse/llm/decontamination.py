@@ -20,8 +20,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from pagepulse.llm.words import NOT_ALPHANUMERIC, words_of
+from pagepulse.llm.words import NOT_ALPHANUMERIC, text_bytes, word_bounds, words_of
 
 WINDOW_WORDS = 13
 # A text is contaminated from one hit word in so many.
@@ -243,3 +244,39 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     """
     found = find_items(F.col(text_col), collect_items(benchmark))
     return docs.where(~is_contaminated(found, words_per_hit))
+
+
+@F.arrow_udf(StringType())
+def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """Each text without the words of its spans and what stands between them."""
+    out = texts.to_pylist()
+    for row, ranges in enumerate(spans.to_pylist()):
+        if ranges:
+            data, bounds = text_bytes(texts.slice(row, 1))
+            starts, ends = word_bounds(data, bounds, NOT_ALPHANUMERIC)
+            kept, at = [], 0
+            for span in ranges:
+                kept.append(data[at:starts[span["first"]]])
+                at = ends[span["end"] - 1]
+            out[row] = np.concatenate([*kept, data[at:]]).tobytes().decode("utf-8")
+    return pa.array(out, pa.string())
+
+
+def cut_items(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", window: int = WINDOW_WORDS,
+              min_words: int = 1, words_per_hit: int | None = WORDS_PER_HIT) -> DataFrame:
+    """Documents without benchmark text: spans of it are cut out, and contaminated documents dropped.
+
+    A span is a run of words covered by benchmark windows. Those of at least
+    ``min_words`` words are cut; what stood around them stays, signs and spaces
+    included. Documents of which one word in ``words_per_hit`` or more is from
+    the benchmark are dropped (none, if it is None). Null and empty texts and
+    all other columns stay as they are, whatever their names.
+    """
+    found = find_items(F.col("doc")[text_col], collect_items(benchmark), window)
+    searched = docs.select(F.struct("*").alias("doc")).select("doc", found.alias("found"))
+    if words_per_hit is not None:
+        searched = searched.where(~is_contaminated(F.col("found"), words_per_hit))
+    spans = F.filter("found.spans", lambda span: span["end"] - span["first"] >= min_words)
+    cut = _without_spans(F.col("doc")[text_col], spans)
+    return searched.select(*(cut.alias(name) if name == text_col else F.col("doc")[name].alias(name)
+                             for name in docs.columns))

@@ -164,6 +164,23 @@ def test_benchmark_windows_match_brute_force(spark):
         assert {k for s in row.found.spans for k in range(s.first, s.end)} == hit
 
 
+def test_benchmark_spans_are_cut_out(spark):
+    items = spark.createDataFrame([(1, "one two three four five six"), (2, "Größe zählt"), (3, None)], "item_id long, text string")
+    filler = " ".join(f"w{k}" for k in range(300))
+    texts = {1: (f"{filler}. Zwei: ONE, two three\nfour! é {filler}", f"{filler}. Zwei: ! é {filler}"),
+             2: (f"größe zählt {filler} Größe-zählt.", f" {filler} ."), 3: (None, None), 4: ("", ""),
+             5: ("two three four", "two three four"), 6: ("one two three four", None),
+             7: (f"{filler} one two three", f"{filler} one two three")}
+    docs = spark.createDataFrame([(k, before, k) for k, (before, _) in texts.items()], "doc long, text string, found long")
+    cut = decontamination.cut_items(docs, items, window=4)
+    assert cut.columns == docs.columns
+    assert {r.doc: r.text for r in cut.collect()} == {k: after for k, (_, after) in texts.items() if k != 6}
+    kept = decontamination.cut_items(docs, items, window=4, min_words=4, words_per_hit=None)
+    assert {r.found: r.text for r in kept.collect()} == {**{k: after for k, (_, after) in texts.items()},
+                                                        2: texts[2][0], 6: ""}
+    assert decontamination.cut_items(docs.limit(0), items.limit(0)).count() == 0
+
+
 def test_likelihoods_learn_as_much_from_many_partitions(spark):
     # Made-up texts in which each word decides the next one's last letter.
     pick, words = random.Random(5), [f"{a}{b}" for a in "kmnprst" for b in "aeiou"]
