@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagepulse.operators.running import DEFAULT_ROWS_PER_BLOCK, with_blocks
+from pagepulse.operators.windows import PAGE_PART, STRETCH, USER_PART
 
 PAGE_KEYS = ("window_start", "window_end", "gender", "pageid")
 
@@ -29,6 +30,14 @@ def _split_keys(keys: Sequence[str]) -> tuple[list[str], list[str]]:
     return [k for k in keys if k not in carried], carried
 
 
+def gathered_by(pairs: DataFrame, *, users: bool = False) -> list[str]:
+    """The columns by which pairs were gathered, as far as they follow from window and page (and user).
+
+    Among the grouping keys they change no group, but spare the shuffle.
+    """
+    return [c for c in (STRETCH, PAGE_PART, *([USER_PART] if users else [])) if c in pairs.columns]
+
+
 def _restore(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     return df.select(*keys, *measures)
 
@@ -39,12 +48,13 @@ def page_stats(pairs: DataFrame, keys: Sequence[str] = PAGE_KEYS) -> DataFrame:
     Two aggregations: (group, user) first, which also sums that user's view
     time, then the group, which adds the sums and counts the users. Both
     combine map-side before their shuffle, so a hot page sends at most one
-    row per task and user, then one per task.
+    row per task and user, then one per task. Gathered pairs (see
+    :func:`~pagepulse.operators.windows.gather_windows`) aren't shuffled.
     """
     group, carried = _split_keys(keys)
-    per_user = pairs.groupBy(*group, "userid").agg(
+    per_user = pairs.groupBy(*gathered_by(pairs, users=True), *group, "userid").agg(
         F.sum("viewtime").alias("_vt"), *[F.max(c).alias(c) for c in carried])
-    stats = per_user.groupBy(*group).agg(
+    stats = per_user.groupBy(*gathered_by(pairs), *group).agg(
         F.sum("_vt").alias("totalviewtime"), F.count(F.lit(1)).cast("int").alias("usercount"),
         *[F.max(c).alias(c) for c in carried])
     return _restore(stats, keys, ["totalviewtime", "usercount"])
@@ -53,17 +63,18 @@ def page_stats(pairs: DataFrame, keys: Sequence[str] = PAGE_KEYS) -> DataFrame:
 def viewtime_sum(pairs: DataFrame, keys: Sequence[str] = PAGE_KEYS) -> DataFrame:
     """Total view time per group."""
     group, carried = _split_keys(keys)
-    stats = pairs.groupBy(*group).agg(F.sum("viewtime").alias("totalviewtime"),
-                                      *[F.max(c).alias(c) for c in carried])
+    stats = pairs.groupBy(*gathered_by(pairs), *group).agg(F.sum("viewtime").alias("totalviewtime"),
+                                                           *[F.max(c).alias(c) for c in carried])
     return _restore(stats, keys, ["totalviewtime"])
 
 
 def distinct_users(pairs: DataFrame, keys: Sequence[str] = PAGE_KEYS) -> DataFrame:
     """Exact distinct users per group; an id is compared as stored."""
     group, carried = _split_keys(keys)
-    per_user = pairs.groupBy(*group, "userid").agg(*[F.max(c).alias(c) for c in carried]) \
-        if carried else pairs.select(*group, "userid").distinct()
-    stats = per_user.groupBy(*group).agg(F.count(F.lit(1)).cast("int").alias("usercount"),
+    own = gathered_by(pairs, users=True)
+    per_user = pairs.groupBy(*own, *group, "userid").agg(*[F.max(c).alias(c) for c in carried]) \
+        if carried else pairs.select(*own, *group, "userid").distinct()
+    stats = per_user.groupBy(*gathered_by(pairs), *group).agg(F.count(F.lit(1)).cast("int").alias("usercount"),
                                          *[F.max(c).alias(c) for c in carried])
     return _restore(stats, keys, ["usercount"])
 
@@ -94,8 +105,13 @@ def user_list(pairs: DataFrame, keys: Sequence[str] = PAGE_KEYS, *, order: str =
     The string is built in two levels: first per group and range of arrival
     order, then the partial strings per group in range order. A hot group is
     thus sorted in many tasks, and only its final concatenation meets in one.
+    The groups of gathered pairs are short, and are sorted where they are.
     """
     keys = list(keys)
+    if STRETCH in pairs.columns:
+        viewers = F.array_sort(F.collect_list(F.struct(order, "userid")))
+        return pairs.groupBy(*gathered_by(pairs), *keys).agg(
+            F.array_join(F.transform(viewers, lambda x: x["userid"]), sep).alias("users")).select(*keys, "users")
     blocked = with_blocks(pairs, order, rows_per_block, bounds, expansion=expansion)
     parts = (blocked.groupBy(*keys, "_blk")
              .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct(order, "userid"))),

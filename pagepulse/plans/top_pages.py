@@ -12,14 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pagepulse.operators.aggregates import (approx_page_stats, distinct_users, page_stats,
-                                            user_list, viewtime_sum)
+from pagepulse.operators.aggregates import (approx_page_stats, distinct_users, gathered_by,
+                                            page_stats, user_list, viewtime_sum)
 from pagepulse.operators.lateness import keep_open_pairs, late_pairs, window_closed
 from pagepulse.operators.ranking import TOP_N, last_ranked, top_n
-from pagepulse.operators.running import running_aggregate
-from pagepulse.operators.windows import SLIDE_SECONDS, WINDOW_SECONDS, assign_windows
+from pagepulse.operators.windows import SLIDE_SECONDS, WINDOW_SECONDS, assign_windows, gather_windows
 from pagepulse.plans import inputs
-from pagepulse.sources.tables import read_table
 from pagepulse.plans.sql_common import (ARRIVAL_STREAM_TIME, AS_OF_GENDERS, PAGE_STATS,
                                         SNAPSHOT_GENDERS, TOP_TEN, VALID_VIEWS, windowed,
                                         with_ctes)
@@ -40,10 +38,10 @@ def top_pages(spark: SparkSession, data_dir: str, *, window_seconds: int = WINDO
     user snapshot, every window counted (no lateness).
 
     Plan: scan (pruned) -> de-duplicate offsets -> left join to genders ->
-    window fan-out -> partial sums and (group, user) de-duplication ->
-    exchange -> counts -> group-limited ranking.
+    exchange by time and page -> window fan-out -> sums and (group, user)
+    de-duplication -> counts -> group-limited ranking.
     """
-    pairs = assign_windows(inputs.snapshot_views(spark, data_dir), window_seconds, slide_seconds)
+    pairs = gather_windows(inputs.snapshot_views(spark, data_dir), window_seconds, slide_seconds)
     return top_n(page_stats(pairs), n).select(*TOP_COLUMNS)
 
 
@@ -63,7 +61,7 @@ def kept_as_of_pairs(spark: SparkSession, data_dir: str, *, window_seconds: int
     """(view, window) pairs as a live job keeps them while replaying history:
     gender in force at view time, pairs of windows closed on arrival dropped."""
     timed = inputs.with_arrival_stream_time(spark, data_dir, inputs.as_of_views(spark, data_dir))
-    return keep_open_pairs(assign_windows(timed, window_seconds, slide_seconds), grace_seconds)
+    return keep_open_pairs(gather_windows(timed, window_seconds, slide_seconds), grace_seconds)
 
 
 def top_pages_as_of(spark: SparkSession, data_dir: str, *, window_seconds: int = WINDOW_SECONDS,
@@ -97,18 +95,17 @@ def page_stats_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A revision's total is a running sum over the group's pairs in arrival
     order. Its distinct users are a running count of first sightings, flagged
-    per (group, user) beforehand.
+    per (group, user) beforehand. A group has the views of one page in one
+    minute, so it is scanned where its pairs are.
     """
     keys = ["window_start", "window_end", "gender", "pageid"]
-    pairs = kept_as_of_pairs(spark, data_dir).select("offset", *keys, "userid", "viewtime")
-    first = F.min("offset").over(Window.partitionBy(*keys, "userid"))
-    running = running_aggregate(pairs.withColumn("_first", (F.col("offset") == first).cast("int")),
-                                values={"total": "viewtime", "users": "_first"}, agg="sum",
-                                order_by=["offset"], keys=keys,
-                                bounds=read_table(spark, data_dir, "pageviews").select("offset"),
-                                expansion=WINDOW_SECONDS // SLIDE_SECONDS)
-    return running.select("offset", *keys, F.col("total").cast("long").alias("totalviewtime"),
-                          F.col("users").cast("int").alias("usercount"))
+    pairs = kept_as_of_pairs(spark, data_dir)
+    group = [*gathered_by(pairs), *keys]
+    first = F.min("offset").over(Window.partitionBy(*group, "userid"))
+    so_far = Window.partitionBy(*group).orderBy("offset").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return pairs.withColumn("_first", (F.col("offset") == first).cast("int")).select(
+        "offset", *keys, F.sum("viewtime").over(so_far).alias("totalviewtime"),
+        F.sum("_first").over(so_far).cast("int").alias("usercount"))
 
 
 def top_pages_corrections(spark: SparkSession, data_dir: str, *, n: int = TOP_N) -> DataFrame:
@@ -119,24 +116,27 @@ def top_pages_corrections(spark: SparkSession, data_dir: str, *, n: int = TOP_N)
     published values beside it (null where that rank was not published).
     :func:`apply_corrections` brings a published table up to date.
 
-    One aggregation yields both statistics, and only groups that lost a view
-    are ranked.
+    One aggregation yields both statistics.
     """
     timed = inputs.with_arrival_stream_time(spark, data_dir, inputs.as_of_views(spark, data_dir))
-    pairs = assign_windows(timed).withColumn("_kept", ~window_closed())
+    pairs = gather_windows(timed).withColumn("_kept", ~window_closed())
     group = ["window_start", "window_end", "gender"]
-    per_user = pairs.groupBy(*group, "pageid", "userid").agg(
-        F.sum("viewtime").alias("_all"), F.sum(F.when(F.col("_kept"), F.col("viewtime"))).alias("_on_time"),
-        F.count_if(~F.col("_kept")).alias("_late"))
-    stats = per_user.groupBy(*group, "pageid").agg(
+    per_user = pairs.groupBy(*gathered_by(pairs), *group, "pageid", "userid").agg(
+        F.sum("viewtime").alias("_all"), F.sum(F.when(F.col("_kept"), F.col("viewtime"))).alias("_on_time"))
+    stats = per_user.groupBy(*gathered_by(pairs), *group, "pageid").agg(
         F.sum("_all").alias("totalviewtime"), F.count("*").cast("int").alias("usercount"),
         F.sum("_on_time").alias("published_totalviewtime"),
-        F.count("_on_time").cast("int").alias("published_usercount"), F.sum("_late").alias("_late"))
-    in_group = Window.partitionBy(*group)
-    ranked = (stats.withColumn("_lost", F.sum("_late").over(in_group)).where("_lost > 0")
-              .withColumn("_rank", F.row_number().over(in_group.orderBy(F.desc("totalviewtime"), "pageid")))
-              .withColumn("_published_rank", F.row_number().over(
-                  in_group.orderBy(F.desc_nulls_last("published_totalviewtime"), "pageid"))))
+        F.count("_on_time").cast("int").alias("published_usercount"))
+
+    def first_ranks(pages: DataFrame, keys: list[str]) -> DataFrame:
+        in_group = Window.partitionBy(*keys)
+        return (pages.withColumn("_rank", F.row_number().over(in_group.orderBy(F.desc("totalviewtime"), "pageid")))
+                .withColumn("_published_rank", F.row_number().over(
+                    in_group.orderBy(F.desc_nulls_last("published_totalviewtime"), "pageid")))
+                .where(F.least("_rank", "_published_rank") <= n))
+
+    # First within each part of a group's pages, where they are, then over the few that are left.
+    ranked = first_ranks(first_ranks(stats, [*gathered_by(pairs), *group]), group)
     values = ("pageid", "totalviewtime", "usercount")
     complete = F.struct(*values)
     published = F.struct("pageid", *(f"published_{name}" for name in values[1:]))
@@ -145,8 +145,7 @@ def top_pages_corrections(spark: SparkSession, data_dir: str, *, n: int = TOP_N)
         F.struct(F.col("_rank").alias("rank"), complete.cast(_PAGE_TYPE).alias("new"), missing.alias("old")),
         F.struct(F.col("_published_rank").alias("rank"), missing.alias("new"),
                  F.when(F.col("published_usercount") > 0, published.cast(_PAGE_TYPE)).alias("old")))
-    by_rank = (ranked.where(F.least("_rank", "_published_rank") <= n)
-               .select(*group, F.explode(sides).alias("at")).where(F.col("at.rank") <= n)
+    by_rank = (ranked.select(*group, F.explode(sides).alias("at")).where(F.col("at.rank") <= n)
                .groupBy(*group, F.col("at.rank").alias("rank"))
                .agg(F.max("at.new").alias("new"), F.max("at.old").alias("old")))
     return by_rank.where(~F.col("new").eqNullSafe(F.col("old"))).select(
@@ -182,19 +181,17 @@ def late_view_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def windowed_viewtime_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total view time per one-minute window, gender and page."""
-    return viewtime_sum(assign_windows(inputs.snapshot_views(spark, data_dir)))
+    return viewtime_sum(gather_windows(inputs.snapshot_views(spark, data_dir)))
 
 
 def windowed_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct users per one-minute window, gender and page."""
-    return distinct_users(assign_windows(inputs.snapshot_views(spark, data_dir)))
+    return distinct_users(gather_windows(inputs.snapshot_views(spark, data_dir)))
 
 
 def windowed_user_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group's viewing users in arrival order as one '|'-joined string."""
-    raw = read_table(spark, data_dir, "pageviews").select("offset")
-    return user_list(assign_windows(inputs.snapshot_views(spark, data_dir)), bounds=raw,
-                     expansion=WINDOW_SECONDS // SLIDE_SECONDS)
+    return user_list(gather_windows(inputs.snapshot_views(spark, data_dir)))
 
 
 def group_views_by_gender_page(spark: SparkSession, data_dir: str) -> DataFrame:
