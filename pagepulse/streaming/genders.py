@@ -1,46 +1,47 @@
 """Views joined on a stream to the gender in force when they happened.
 
-Spark keeps each user's profile changes as state, so a micro-batch reads
-nothing but its own views and changes. A user may have a large share of all
-views: these are dealt over several slices, each with its own copy of the
-user's few changes.
+Spark keeps the profile changes as state, so a micro-batch reads nothing but
+its own views and changes. Users are dealt over a fixed number of groups, each
+joined at once, because a call for every user would take far longer than the
+join. A user may have a large share of all views: these are dealt over several
+slices, each with its own copy of the user's few changes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState
 
 SLICES = 4
+GROUPS = 256
 
 _VIEW, _PROFILE, _DELETION = range(3)
-_HISTORY = "times array<bigint>, offsets array<bigint>, genders array<string>"
+_HISTORY = "userids array<string>, times array<bigint>, offsets array<bigint>, genders array<string>"
+_CHANGE = ["userid", "time", "offset", "gender"]
 _JOINED = "offset bigint, time bigint, userid string, pageid string, viewtime bigint, gender string"
 
 
-def _join_user(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Views of one user and slice with their genders; changes are applied first."""
+def _join_users(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Views of one group of users and slice with their genders; changes are applied first."""
     rows = pd.concat(list(frames))
-    history = list(zip(*state.get)) if state.exists else []
+    history = pd.DataFrame(dict(zip(_CHANGE, state.get if state.exists else ([], [], [], []))))
+    history = history.astype({"userid": object, "time": "int64", "offset": "int64", "gender": object})
     changes = rows[rows["kind"] != _VIEW]
     if len(changes):
-        # By time, then offset; of the changes up to a view, the last one counts.
-        genders = changes["gender"].where(changes["kind"] == _PROFILE, None)
-        known = {(time, offset): gender for time, offset, gender in history}
-        known |= {(time, offset): gender for time, offset, gender in zip(changes["time"], changes["offset"], genders)}
-        history = [(*place, known[place]) for place in sorted(known)]
-        state.update(tuple([int(v) if field < 2 else v for v in values] for field, values in enumerate(zip(*history))))
-    views = rows[rows["kind"] == _VIEW]
+        new = changes[_CHANGE].assign(gender=changes["gender"].astype(object).where(changes["kind"] == _PROFILE, None))
+        # By time, then offset; of a user's changes up to a view, the last one counts.
+        history = (pd.concat([history, new]).drop_duplicates(["userid", "offset"], keep="last")
+                   .sort_values(["time", "offset"]))
+        state.update(tuple(history[name].tolist() for name in _CHANGE))
+    views = rows[rows["kind"] == _VIEW].drop(columns="gender").sort_values("time")
     if len(views):
-        times = np.array([time for time, _, _ in history], dtype=np.int64)
-        genders = np.array([None, *(gender for _, _, gender in history)], dtype=object)
-        yield views[["offset", "time", "userid", "pageid", "viewtime"]].assign(
-            gender=genders[np.searchsorted(times, views["time"], side="right")])
+        joined = pd.merge_asof(views, history[["userid", "time", "gender"]], on="time", by="userid")
+        genders = joined["gender"].astype(object)
+        yield joined[["offset", "time", "userid", "pageid", "viewtime"]].assign(gender=genders.where(genders.notna(), None))
 
 
 def with_gender_in_force(views: DataFrame, changes: DataFrame, slices: int = SLICES) -> DataFrame:
@@ -56,6 +57,7 @@ def with_gender_in_force(views: DataFrame, changes: DataFrame, slices: int = SLI
         "offset", F.unix_micros("ts").alias("time"), "userid", F.lit("").alias("pageid"), F.lit(0).cast("long").alias("viewtime"),
         "gender", F.when(F.col("deleted"), _DELETION).otherwise(_PROFILE).alias("kind"),
         F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"))
-    joined = happened.union(changed).groupBy("userid", "slice").applyInPandasWithState(
-        _join_user, _JOINED, _HISTORY, "append", "NoTimeout")
+    rows = happened.union(changed).withColumn("group", F.pmod(F.xxhash64("userid"), F.lit(GROUPS)).cast("int"))
+    joined = rows.groupBy("group", "slice").applyInPandasWithState(
+        _join_users, _JOINED, _HISTORY, "append", "NoTimeout")
     return joined.select("offset", F.timestamp_micros("time").alias("ts"), "userid", "pageid", "viewtime", "gender")
