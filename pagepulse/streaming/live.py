@@ -10,32 +10,27 @@ next.
 
 from __future__ import annotations
 
-from datetime import datetime
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagepulse.functions.avro import with_framed_value
 from pagepulse.functions.labels import gender_or_unknown
 from pagepulse.operators.aggregates import page_stats
-from pagepulse.operators.lateness import keep_open_pairs, with_stream_time
+from pagepulse.operators.lateness import keep_open_pairs
 from pagepulse.operators.ranking import TOP_N, top_n
-from pagepulse.operators.windows import SLIDE_SECONDS, WINDOW_SECONDS, assign_windows
+from pagepulse.operators.windows import SLIDE_SECONDS, WINDOW_SECONDS, assign_windows, gather_windows
 from pagepulse.plans.records import result_schema
 from pagepulse.session import job_folder
 from pagepulse.sources.changelog import user_gender_table
 from pagepulse.sources.tables import read_stream, read_table
-from pagepulse.sources.views import VIEW_COLUMNS, all_present
+from pagepulse.sources.views import VIEW_COLUMNS
+from pagepulse.streaming.arrivals import Arrival, arrive
 from pagepulse.streaming.batches import BATCH, read_batches, send, write_batch
 from pagepulse.streaming.genders import with_gender_in_force
-from pagepulse.streaming.jobs import TOP_COLUMNS, run_available
+from pagepulse.streaming.jobs import TOP_COLUMNS, run_available, valid_view_stream
 
 PUBLISH_SECONDS = 60
 
-_JOINED = ("offset long, ts timestamp, userid string, pageid string, viewtime long, gender string, "
-           "stream_time timestamp")
-_CLOCK = "clock timestamp, since long"
 _RANKS = ("window_start timestamp, window_end timestamp, gender string, pageid string, totalviewtime long, "
           "usercount int, rank int")
 _GROUP = ("window_start", "window_end", "gender")
@@ -50,41 +45,6 @@ def _seconds(n: int) -> Column:
     return F.make_interval(secs=F.lit(n))
 
 
-class Arrival(NamedTuple):
-    """What a micro-batch has to rank, and the highest event time before and after it (null without views)."""
-
-    views: DataFrame
-    before: datetime | None
-    now: datetime | None
-
-
-def arrive(batch: DataFrame, batch_id: int, folder: str, *, keep_seconds: int, each_record: bool) -> Arrival:
-    """Add a micro-batch to the job's joined views, and return it with those it may have to be ranked with.
-
-    ``stream_time`` is the highest event time that a view met on arrival: that
-    of all earlier views by offset if ``each_record``, else that of earlier
-    micro-batches. Views of the last ``keep_seconds`` stay within reach.
-    """
-    spark, views, clocks = batch.sparkSession, f"{folder}/views", f"{folder}/clock"
-    last = read_batches(spark, clocks, _CLOCK, range(batch_id - 1, batch_id)).first() if batch_id else None
-    before, since = (last.clock, last.since) if last else (None, 0)
-    met = F.lit(before).cast("timestamp")
-    if each_record:
-        batch = batch.persist()
-        timed = with_stream_time(batch).withColumn("stream_time", F.greatest("stream_time", met))
-    else:
-        timed = batch.withColumn("stream_time", met)
-    write_batch(timed, views, batch_id)
-    batch.unpersist()
-    within_reach = read_batches(spark, views, _JOINED, range(since, batch_id + 1))
-    now = within_reach.agg(F.max(F.greatest("ts", "stream_time"))).first()[0] or before
-    since = within_reach.where(F.col("ts") > F.lit(now).cast("timestamp") - _seconds(keep_seconds)).agg(F.min(BATCH)).first()[0]
-    clock = spark.range(1).select(F.lit(now).cast("timestamp").alias("clock"),
-                                  F.lit(batch_id if since is None else since).cast("long").alias("since"))
-    write_batch(clock, clocks, batch_id)
-    return Arrival(within_reach, before, now)
-
-
 def due_rankings(arrival: Arrival, *, n: int = TOP_N, window_seconds: int = WINDOW_SECONDS,
                  slide_seconds: int = SLIDE_SECONDS, every_seconds: int = PUBLISH_SECONDS) -> DataFrame:
     """The rankings to publish for the minutes (or other periods) that a micro-batch brought to an end.
@@ -110,7 +70,7 @@ def due_rankings(arrival: Arrival, *, n: int = TOP_N, window_seconds: int = WIND
 
 
 def _unique_valid_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_stream(spark, data_dir, "pageviews").select(*VIEW_COLUMNS).where(all_present()).dropDuplicates(["offset"])
+    return valid_view_stream(spark, data_dir).dropDuplicates(["offset"])
 
 
 def views_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,14 +110,13 @@ def top_pages_live(spark: SparkSession, data_dir: str, *, n: int = TOP_N) -> Dat
 
     def rank(batch: DataFrame, batch_id: int) -> None:
         views = arrive(batch, batch_id, folder, keep_seconds=WINDOW_SECONDS, each_record=False).views
-        pairs = keep_open_pairs(assign_windows(views))
-        touched = pairs.where(F.col(BATCH) == batch_id).select(F.col("window_start").alias("_start"),
-                                                               F.col("gender").alias("_gender")).distinct()
+        touched = (keep_open_pairs(assign_windows(views.where(F.col(BATCH) == batch_id)))
+                   .select(F.col("window_start").alias("_start"), F.col("gender").alias("_gender")).distinct())
         same = (F.col("window_start") == F.col("_start")) & F.col("gender").eqNullSafe(F.col("_gender"))
-        ranked = top_n(page_stats(pairs.join(touched, same, "left_semi")), n)
+        ranked = top_n(page_stats(keep_open_pairs(gather_windows(views))), n).join(touched, same, "left_semi")
         write_batch(ranked.select(*TOP_COLUMNS), f"{folder}/ranks", batch_id)
 
-    views = _unique_valid_views(spark, data_dir).join(genders, "userid", "left").select(*VIEW_COLUMNS, "gender")
+    views = valid_view_stream(spark, data_dir).join(genders, "userid", "left").select(*VIEW_COLUMNS, "gender")
     run_available(views.writeStream.foreachBatch(rank), f"{folder}/checkpoint")
     return latest_ranks(read_batches(spark, f"{folder}/ranks", _RANKS), ("window_start", "gender"))
 
