@@ -5,7 +5,9 @@ from __future__ import annotations
 import glob
 import tempfile
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 from pagepulse.plans import erasure, related
 from tests.helpers import assert_matches_sql
@@ -37,3 +39,27 @@ def test_pages_that_meet_only_through_busy_users_are_ranked(spark):
     seen += [(u, (u * 5 + k * k) % 60) for u in range(2, 30) for k in range(4)]
     write_table(folder, "pageviews", [(i, at(i), f"u{u}", f"p{p:02d}", 1) for i, (u, p) in enumerate(seen)])
     assert assert_matches_sql(related.related_pages(spark, folder), folder, related.RELATED_PAGES_SQL) > 400
+
+
+def test_pages_of_several_blocks_are_ranked_across_them(spark, monkeypatch):
+    monkeypatch.setattr(related, "PAGES_PER_BLOCK", 3)
+    folder = tempfile.mkdtemp(prefix="pagepulse-related-")
+    seen = [(u, (u * 7 + k * k) % 80) for u in range(60) for k in range(1 + u % 9)] + [(99, p) for p in range(80)]
+    write_table(folder, "pageviews", [(i, at(i), f"u{u}", f"p{p:02d}", 1) for i, (u, p) in enumerate(seen)])
+    assert assert_matches_sql(related.related_pages(spark, folder), folder, related.RELATED_PAGES_SQL) == 800
+
+
+def test_shared_viewers_are_counted_in_parts_of_bounded_size(monkeypatch):
+    monkeypatch.setattr(related, "_PAIRS", 5)
+    own, others = [[0, 2], [], [1], [0, 1, 2], [2]], [[1], [0], [], [0, 2], [1, 2]]
+    expected = np.zeros((3, 3), dtype=int)
+    for left, right in zip(own, others):
+        for a in left:
+            expected[a, right] += 1
+    counts = related.count_pairs(pa.array(own, pa.list_(pa.int32())), pa.array(others, pa.list_(pa.int32())), 3)
+    assert counts.reshape(3, 3).tolist() == expected.tolist()
+
+
+def test_users_with_many_pages_make_one_row_for_each_pair_of_blocks(spark):
+    lists = spark.range(15).selectExpr("id AS userid", "explode(array(0, 1)) AS block", "sequence(0, 149) AS pages")
+    assert related._tiles(lists, ["userid"]).count() == 15 * 3
