@@ -87,12 +87,16 @@ def approx_page_stats(pairs: DataFrame, keys: Sequence[str] = PAGE_KEYS) -> Data
     """Exact view time with distinct users estimated by a sketch.
 
     A group's sketch has a bounded size however many users it has seen, and is
-    all but exact for small counts.
+    all but exact for small counts. Gathered pairs are sketched where they are,
+    and only the sketches are shuffled.
     """
     group, carried = _split_keys(keys)
-    stats = pairs.groupBy(*group).agg(
-        F.sum("viewtime").alias("totalviewtime"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("userid", F.lit(SKETCH_BITS))).cast("double").alias("usercount_estimate"),
+    parts = pairs.groupBy(*gathered_by(pairs, users=True), *group).agg(
+        F.sum("viewtime").alias("_vt"), F.hll_sketch_agg("userid", F.lit(SKETCH_BITS)).alias("_sketch"),
+        *[F.max(c).alias(c) for c in carried])
+    stats = parts.groupBy(*gathered_by(pairs), *group).agg(
+        F.sum("_vt").alias("totalviewtime"),
+        F.hll_sketch_estimate(F.hll_union_agg("_sketch")).cast("double").alias("usercount_estimate"),
         *[F.max(c).alias(c) for c in carried])
     return _restore(stats, keys, ["totalviewtime", "usercount_estimate"])
 

@@ -201,7 +201,7 @@ def group_views_by_gender_page(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide-window page statistics with sketched distinct users."""
-    pairs = assign_windows(inputs.snapshot_views(spark, data_dir), WIDE_WINDOW_SECONDS,
+    pairs = gather_windows(inputs.snapshot_views(spark, data_dir), WIDE_WINDOW_SECONDS,
                            WIDE_SLIDE_SECONDS)
     return approx_page_stats(pairs)
 

@@ -29,3 +29,9 @@ def test_statistics_shuffle_views_and_not_their_windows(spark, small_dir):
     assert plan.index("Generate explode") < plan.index("Exchange")  # the plan's last step comes first
     revisions = top_pages.page_stats_revisions(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in revisions[:revisions.index("Generate explode")]
+
+
+def test_sketches_are_made_before_the_last_shuffle(spark, small_dir):
+    plan = top_pages.approx_distinct_users(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "hll_sketch_agg" not in plan[:plan.index("Exchange")]
+    assert plan[:plan.index("Generate explode")].count("Exchange") == 1
