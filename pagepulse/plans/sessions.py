@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pagepulse.operators.running import running_aggregate
+from pagepulse.operators.running import with_blocks
 from pagepulse.plans import inputs
 from pagepulse.plans.sql_common import VALID_VIEWS, with_ctes
 from pagepulse.sources.tables import read_table
@@ -17,23 +17,30 @@ def user_sessions(spark: SparkSession, data_dir: str, *, pause_minutes: int = PA
     """Length, pages, view time, entry and exit page of each visit.
 
     A view more than ``pause_minutes`` after the user's last one starts a new
-    visit. Both the last view's time and the visit's number are running
-    aggregates in blocks of time, so that a user with a large share of all
-    views is spread over many tasks.
+    visit. Views are dealt out by user and stretch of time, so that a user with
+    a large share of all views is spread over many tasks. Each task adds up the
+    visits it sees, and those that go on in the next stretch are joined: no
+    user has more of them than there are pauses and stretches.
     """
-    times = read_table(spark, data_dir, "pageviews").select("ts")
-    order = {"order_by": ["ts", "offset"], "keys": ["userid"], "bounds": times}
-    timed = running_aggregate(inputs.views(spark, data_dir), values={"before": "ts"}, agg="max", inclusive=False, **order)
+    views = with_blocks(inputs.views(spark, data_dir), "ts", bounds=read_table(spark, data_dir, "pageviews").select("ts"))
     pause = F.make_interval(mins=F.lit(pause_minutes))
-    starts = F.coalesce(F.col("ts") > F.col("before") + pause, F.lit(True)).cast("long")
-    numbered = running_aggregate(timed.withColumn("starts", starts).drop("before"), values={"visit": "starts"}, agg="sum", **order)
+
+    def visit(starts: Column, order: WindowSpec) -> Column:
+        return F.sum(F.coalesce(starts, F.lit(True)).cast("int")).over(
+            order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    in_stretch = Window.partitionBy("userid", "_blk").orderBy("ts", "offset")
     place = F.struct("ts", "offset", "pageid")
-    by_page = numbered.groupBy("userid", "visit", "pageid").agg(
-        F.min(place).alias("entry"), F.max(place).alias("exit"), F.count("*").alias("views"),
-        F.sum("viewtime").alias("viewtime"))
-    visits = by_page.groupBy("userid", "visit").agg(
-        F.min("entry").alias("entry"), F.max("exit").alias("exit"), F.sum("views").alias("views"),
-        F.count("*").alias("pages"), F.sum("viewtime").alias("totalviewtime"))
+    parts = (views.withColumn("starts", F.col("ts") > F.lag("ts").over(in_stretch) + pause)
+             .withColumn("part", visit(F.col("starts"), in_stretch)).groupBy("userid", "_blk", "part").agg(
+                 F.min(place).alias("entry"), F.max(place).alias("exit"), F.count("*").alias("views"),
+                 F.collect_set("pageid").alias("pages"), F.sum("viewtime").alias("viewtime")))
+    by_user = Window.partitionBy("userid").orderBy("entry.ts", "entry.offset")
+    visits = (parts.withColumn("starts", F.col("entry.ts") > F.lag("exit.ts").over(by_user) + pause)
+              .withColumn("visit", visit(F.col("starts"), by_user)).groupBy("userid", "visit").agg(
+                  F.min("entry").alias("entry"), F.max("exit").alias("exit"), F.sum("views").alias("views"),
+                  F.size(F.array_distinct(F.flatten(F.collect_list("pages")))).cast("long").alias("pages"),
+                  F.sum("viewtime").alias("totalviewtime")))
     return visits.select("userid", F.col("entry.ts").alias("session_start"), F.col("exit.ts").alias("session_end"),
                          "views", "pages", "totalviewtime", F.col("entry.pageid").alias("entry_page"),
                          F.col("exit.pageid").alias("exit_page"))

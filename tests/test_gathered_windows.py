@@ -6,7 +6,7 @@ import pytest
 
 from pagepulse.operators.aggregates import page_stats
 from pagepulse.operators.windows import assign_windows, gather_windows
-from pagepulse.plans import top_pages
+from pagepulse.plans import sessions, top_pages
 from tests.tables import at
 
 
@@ -35,3 +35,9 @@ def test_sketches_are_made_before_the_last_shuffle(spark, small_dir):
     plan = top_pages.approx_distinct_users(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "hll_sketch_agg" not in plan[:plan.index("Exchange")]
     assert plan[:plan.index("Generate explode")].count("Exchange") == 1
+
+
+def test_visits_shuffle_views_twice(spark, small_dir):
+    plan = sessions.user_sessions(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    # Once to drop copies, once by user and stretch of time; then only the parts of visits.
+    assert plan.count("Exchange hashpartitioning") == 3
