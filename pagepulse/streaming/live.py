@@ -52,7 +52,7 @@ def due_rankings(arrival: Arrival, *, n: int = TOP_N, window_seconds: int = WIND
     A window and gender is published at the end of each period in which it
     gained a view, with all its views so far.
     """
-    pairs = keep_open_pairs(assign_windows(arrival.views, window_seconds, slide_seconds))
+    pairs = keep_open_pairs(gather_windows(arrival.views, window_seconds, slide_seconds))
     own = _round_down(F.greatest("ts", "stream_time"), every_seconds)
     last = _round_down(F.col("window_end") - F.expr("INTERVAL 1 MICROSECOND"), every_seconds)
     open_before, open_now = (_round_down(F.lit(t).cast("timestamp"), every_seconds) for t in arrival[1:])
@@ -69,13 +69,9 @@ def due_rankings(arrival: Arrival, *, n: int = TOP_N, window_seconds: int = WIND
     return top_n(stats, n, group=("published_at", "window_start", "gender")).select("published_at", *TOP_COLUMNS)
 
 
-def _unique_valid_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valid_view_stream(spark, data_dir).dropDuplicates(["offset"])
-
-
 def views_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stream of valid views, each once, with the gender in force at its time."""
-    return with_gender_in_force(_unique_valid_views(spark, data_dir), read_stream(spark, data_dir, "user_changes"))
+    """The stream of valid views with the gender in force at their time; one delivered again comes again."""
+    return with_gender_in_force(valid_view_stream(spark, data_dir), read_stream(spark, data_dir, "user_changes"))
 
 
 def top_pages_every_minute(spark: SparkSession, data_dir: str, *, n: int = TOP_N,
@@ -147,5 +143,7 @@ def pageviews_by_gender_stream(spark: SparkSession, data_dir: str) -> DataFrame:
              "pageviews_by_gender_stream")
 
     schema = "offset long, ts timestamp, key string, value binary"
-    run_available(views_by_gender(spark, data_dir).writeStream.foreachBatch(publish), f"{folder}/checkpoint")
+    views = valid_view_stream(spark, data_dir).dropDuplicates(["offset"])
+    joined = with_gender_in_force(views, read_stream(spark, data_dir, "user_changes"))
+    run_available(joined.writeStream.foreachBatch(publish), f"{folder}/checkpoint")
     return read_batches(spark, f"{folder}/records", schema).drop(BATCH)

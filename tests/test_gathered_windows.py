@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 
 from pagepulse.operators.aggregates import page_stats
 from pagepulse.operators.windows import assign_windows, gather_windows
 from pagepulse.plans import sessions, top_pages
+from pagepulse.streaming.arrivals import Arrival
+from pagepulse.streaming.live import due_rankings
 from tests.tables import at
 
 
@@ -41,3 +45,11 @@ def test_visits_shuffle_views_twice(spark, small_dir):
     plan = sessions.user_sessions(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     # Once to drop copies, once by user and stretch of time; then only the parts of visits.
     assert plan.count("Exchange hashpartitioning") == 3
+
+
+def test_publications_shuffle_views_and_not_their_windows(spark):
+    views = spark.range(10).selectExpr("id AS offset", "timestamp_seconds(id) AS ts", "string(id) AS userid",
+                                       "string(id % 3) AS pageid", "id AS viewtime", "string(id % 2) AS gender",
+                                       "CAST(NULL AS timestamp) AS stream_time")
+    plan = due_rankings(Arrival(views, None, datetime(1970, 1, 2)))._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(_stretch" in plan
