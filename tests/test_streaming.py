@@ -7,6 +7,7 @@ The final output must equal the batch job over the whole input.
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 
@@ -14,6 +15,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from pagepulse.plans import page_stats, top_pages, users, words
+from pagepulse.session import state_root
 from pagepulse.streaming import jobs, live, regrouping
 from tests.helpers import normalized
 
@@ -144,3 +146,12 @@ def test_streams_on_odd_tables_match_reference_sql(spark, data_root, name, sql):
     folder = f"{data_root}/odd"
     job = next(getattr(module, name) for module in (jobs, live, regrouping) if hasattr(module, name))
     assert_matches_sql(job(spark, folder), folder, sql)
+
+
+@pytest.mark.parametrize("name,job", [
+    ("page_stats_final", jobs.page_stats_final_stream),
+])
+def test_closed_windows_need_no_streaming_state(spark, small_dir, name, job):
+    job(spark, small_dir)
+    checkpoints = glob.glob(f"{state_root(spark).removeprefix('file:')}/pagepulse/*/{name}/*/checkpoint")
+    assert checkpoints and not any(os.path.exists(f"{folder}/state") for folder in checkpoints)
