@@ -15,12 +15,15 @@ from pagepulse.operators.running import DEFAULT_ROWS_PER_BLOCK, running_aggregat
 
 
 def with_stream_time(records: DataFrame, *, order: str = "offset", ts: str = "ts",
-                     inclusive: bool = False, out: str = "stream_time",
+                     inclusive: bool = False, copies: bool = False, out: str = "stream_time",
                      rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
                      bounds: DataFrame | None = None) -> DataFrame:
-    """Add the highest ``ts`` of earlier records (``inclusive`` adds the record's own)."""
+    """Add the highest ``ts`` of earlier records (``inclusive`` adds the record's own).
+
+    With ``copies``, records that come several times are returned once.
+    """
     return running_aggregate(records, values={out: ts}, agg="max", order_by=[order],
-                             inclusive=inclusive, rows_per_block=rows_per_block, bounds=bounds)
+                             inclusive=inclusive, copies=copies, rows_per_block=rows_per_block, bounds=bounds)
 
 
 def window_closed(grace_seconds: int = 0, stream_time: str = "stream_time") -> Column:

@@ -64,14 +64,16 @@ def with_blocks(df: DataFrame, order_col: str, rows_per_block: int = DEFAULT_ROW
 
 def running_aggregate(df: DataFrame, *, values: Mapping[str, str | Column], agg: str,
                       order_by: Sequence[str], keys: Sequence[str] = (),
-                      inclusive: bool = True,
+                      inclusive: bool = True, copies: bool = False,
                       rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
                       bounds: DataFrame | None = None, expansion: int = 1) -> DataFrame:
     """Add one column per entry of ``values`` (output name to input column):
     ``agg`` of that input over the rows before each row (and the row itself
     when ``inclusive``), in ``order_by`` order, within ``keys``.
 
-    ``order_by`` must order rows totally within a key. ``agg`` is ``max``,
+    ``order_by`` must order rows totally within a key. If the input may hold
+    ``copies`` of whole rows, each row is kept once; they meet in their block
+    anyway, which spares a shuffle of its own. ``agg`` is ``max``,
     ``min`` or ``sum``. With no earlier rows an exclusive max or min is null
     and an exclusive sum is 0.
     """
@@ -84,6 +86,9 @@ def running_aggregate(df: DataFrame, *, values: Mapping[str, str | Column], agg:
         staged = staged.withColumn(f"_v{i}", F.col(col) if isinstance(col, str) else col)
     blocked = with_blocks(staged, order_by[0], rows_per_block, bounds, expansion=expansion)
 
+    if copies:
+        blocked = blocked.repartition(*keys, "_blk").distinct()
+
     upto = 0 if inclusive else -1
     in_block = (Window.partitionBy(*keys, "_blk").orderBy(*order_by)
                 .rowsBetween(Window.unboundedPreceding, upto))

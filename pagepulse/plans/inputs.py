@@ -9,7 +9,7 @@ from pagepulse.operators.joins import join_as_of, join_snapshot
 from pagepulse.operators.lateness import with_stream_time
 from pagepulse.sources.changelog import gender_intervals, user_gender_table
 from pagepulse.sources.tables import read_table
-from pagepulse.sources.views import valid_views
+from pagepulse.sources.views import complete_views, valid_views
 
 
 def views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,18 +23,21 @@ def snapshot_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_snapshot(views(spark, data_dir), genders)
 
 
-def as_of_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid views with the gender in force at each view's event time."""
+def arrived_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid views, one per offset, with the stream time each met on arrival (offset order)."""
     raw = read_table(spark, data_dir, "pageviews")
-    intervals = gender_intervals(read_table(spark, data_dir, "user_changes"))
-    return join_as_of(valid_views(raw), intervals, bounds=raw.select("ts"))
+    return with_stream_time(complete_views(raw), copies=True, bounds=raw.select("offset"))
+
 
+def as_of_views(spark: SparkSession, data_dir: str, *, arrived: bool = False) -> DataFrame:
+    """Valid views with the gender in force at each view's event time.
 
-def with_arrival_stream_time(spark: SparkSession, data_dir: str, df: DataFrame,
-                             inclusive: bool = False) -> DataFrame:
-    """Add the stream time each view met on arrival (offset order)."""
+    ``arrived`` adds the stream time of :func:`arrived_views`.
+    """
     raw = read_table(spark, data_dir, "pageviews")
-    return with_stream_time(df, inclusive=inclusive, bounds=raw.select("offset"))
+    intervals = gender_intervals(read_table(spark, data_dir, "user_changes"))
+    valid = arrived_views(spark, data_dir) if arrived else valid_views(raw)
+    return join_as_of(valid, intervals, bounds=raw.select("ts"))
 
 
 def max_valid_ts(spark: SparkSession, data_dir: str):

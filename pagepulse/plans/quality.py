@@ -35,7 +35,7 @@ def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     arrival. The dropped count per view comes from window arithmetic, so the
     report needs no fan-out and one small aggregation.
     """
-    timed = inputs.with_arrival_stream_time(spark, data_dir, inputs.views(spark, data_dir))
+    timed = inputs.arrived_views(spark, data_dir)
     lag = F.unix_micros("stream_time") - F.unix_micros("ts")
     return (timed.select(lag_bucket(lag).alias("bucket"),
                          late_window_count("ts", "stream_time").alias("_dropped"))

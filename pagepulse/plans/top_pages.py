@@ -60,7 +60,7 @@ def kept_as_of_pairs(spark: SparkSession, data_dir: str, *, window_seconds: int
                      slide_seconds: int = SLIDE_SECONDS, grace_seconds: int = 0) -> DataFrame:
     """(view, window) pairs as a live job keeps them while replaying history:
     gender in force at view time, pairs of windows closed on arrival dropped."""
-    timed = inputs.with_arrival_stream_time(spark, data_dir, inputs.as_of_views(spark, data_dir))
+    timed = inputs.as_of_views(spark, data_dir, arrived=True)
     return keep_open_pairs(gather_windows(timed, window_seconds, slide_seconds), grace_seconds)
 
 
@@ -118,7 +118,7 @@ def top_pages_corrections(spark: SparkSession, data_dir: str, *, n: int = TOP_N)
 
     One aggregation yields both statistics.
     """
-    timed = inputs.with_arrival_stream_time(spark, data_dir, inputs.as_of_views(spark, data_dir))
+    timed = inputs.as_of_views(spark, data_dir, arrived=True)
     pairs = gather_windows(timed).withColumn("_kept", ~window_closed())
     group = ["window_start", "window_end", "gender"]
     per_user = pairs.groupBy(*gathered_by(pairs), *group, "pageid", "userid").agg(
@@ -174,7 +174,7 @@ def hopping_window_assign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_view_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The (view, window) pairs zero-grace lateness removes in arrival order."""
-    timed = inputs.with_arrival_stream_time(spark, data_dir, inputs.views(spark, data_dir))
+    timed = inputs.arrived_views(spark, data_dir)
     return late_pairs(assign_windows(timed)).select(
         "offset", "window_start", "window_end", "stream_time")
 

@@ -23,6 +23,11 @@ def all_present() -> Column:
     return cond
 
 
+def complete_views(pageviews: DataFrame) -> DataFrame:
+    """Views with userid, pageid and viewtime present, copies of one record included."""
+    return pageviews.select(*VIEW_COLUMNS).where(all_present())
+
+
 def valid_views(pageviews: DataFrame) -> DataFrame:
     """Views with userid, pageid and viewtime present, one per offset.
 
@@ -32,9 +37,7 @@ def valid_views(pageviews: DataFrame) -> DataFrame:
     it with a hash aggregate (no per-column buffers, no sort) that drops
     copies map-side before the exchange; offsets have no hot keys.
     """
-    return (pageviews.select(*VIEW_COLUMNS)
-            .where(all_present())
-            .distinct())
+    return complete_views(pageviews).distinct()
 
 
 def reject_reason() -> Column:

@@ -53,3 +53,11 @@ def test_publications_shuffle_views_and_not_their_windows(spark):
                                        "CAST(NULL AS timestamp) AS stream_time")
     plan = due_rankings(Arrival(views, None, datetime(1970, 1, 2)))._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(_stretch" in plan
+
+
+@pytest.mark.parametrize("query", [
+    top_pages.page_stats_revisions,
+])
+def test_copies_are_dropped_where_stream_time_is_found(spark, small_dir, query):
+    plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(_blk" in plan and "hashpartitioning(offset" not in plan

@@ -43,3 +43,10 @@ def test_single_row_and_equal_order_values(spark):
     result = running_aggregate(df, values={"out": "v"}, agg="max", order_by=["pos"],
                                inclusive=False, rows_per_block=1).collect()
     assert [r.out for r in result] == [None]
+
+
+def test_copies_count_once(spark):
+    rows = [(1, 5), (2, 9), (2, 9), (3, 4), (3, 4), (3, 4)]
+    result = running_aggregate(spark.createDataFrame(rows, "pos long, v long").repartition(3), values={"out": "v"}, agg="max",
+                               order_by=["pos"], inclusive=False, copies=True, rows_per_block=1).collect()
+    assert sorted(map(tuple, result)) == [(1, 5, None), (2, 9, 5), (3, 4, 9)]
