@@ -151,6 +151,7 @@ def test_streams_on_odd_tables_match_reference_sql(spark, data_root, name, sql):
 @pytest.mark.parametrize("name,job", [
     ("page_stats_final", jobs.page_stats_final_stream),
     ("top_pages_records_stream", jobs.top_pages_records_stream),
+    ("top_pages_stream", jobs.top_pages_stream),
 ])
 def test_closed_windows_need_no_streaming_state(spark, small_dir, name, job):
     job(spark, small_dir)
