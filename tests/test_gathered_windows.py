@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
 import pytest
@@ -62,3 +63,12 @@ def test_publications_shuffle_views_and_not_their_windows(spark):
 def test_copies_are_dropped_where_stream_time_is_found(spark, small_dir, query):
     plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(_blk" in plan and "hashpartitioning(offset" not in plan
+
+
+@pytest.mark.parametrize("query", [
+    top_pages.windowed_user_list,
+])
+def test_views_are_dealt_out_before_their_windows_are_made(spark, small_dir, query):
+    plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    dealt = re.search(r"hashpartitioning\((_stretch|pageid#\d+, _user_part)", plan)
+    assert dealt and plan.index("Generate explode") < dealt.start()  # the plan's last step comes first
