@@ -68,6 +68,7 @@ def test_copies_are_dropped_where_stream_time_is_found(spark, small_dir, query):
 
 @pytest.mark.parametrize("query", [
     top_pages.windowed_user_list,
+    top_pages.top_pages_as_emitted,
 ])
 def test_views_are_dealt_out_before_their_windows_are_made(spark, small_dir, query):
     plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
