@@ -9,7 +9,7 @@ import pytest
 
 from pagepulse.operators.aggregates import page_stats
 from pagepulse.operators.windows import assign_windows, gather_windows
-from pagepulse.plans import sessions, top_pages
+from pagepulse.plans import records, sessions, top_pages
 from pagepulse.streaming.arrivals import Arrival
 from pagepulse.streaming.live import due_rankings
 from tests.tables import at
@@ -69,6 +69,7 @@ def test_copies_are_dropped_where_stream_time_is_found(spark, small_dir, query):
 @pytest.mark.parametrize("query", [
     top_pages.windowed_user_list,
     top_pages.top_pages_as_emitted,
+    records.top_pages_records,
 ])
 def test_views_are_dealt_out_before_their_windows_are_made(spark, small_dir, query):
     plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
