@@ -61,6 +61,7 @@ def test_publications_shuffle_views_and_not_their_windows(spark):
     top_pages.top_pages_corrections,
     top_pages.top_pages_as_of,
     top_pages.page_stats_final,
+    top_pages.top_pages_as_of_wide,
 ])
 def test_copies_are_dropped_where_stream_time_is_found(spark, small_dir, query):
     plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
