@@ -195,8 +195,15 @@ def windowed_user_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_views_by_gender_page(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total view time and distinct users per gender and page, no windows."""
-    return page_stats(inputs.snapshot_views(spark, data_dir), keys=["gender", "pageid"])
+    """Total view time and distinct users per gender and page, no windows.
+
+    Views are dealt out by page and user before they are added up. In the few
+    large tasks of the join to genders, the users of all pages would be held
+    beside the sorted views.
+    """
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = inputs.snapshot_views(spark, data_dir).repartition(tasks, "pageid", "userid")
+    return page_stats(dealt, keys=["gender", "pageid"])
 
 
 def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,3 +80,9 @@ def test_views_are_dealt_out_before_their_windows_are_made(spark, small_dir, que
     plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     dealt = re.search(r"hashpartitioning\((_stretch|pageid#\d+, _user_part)", plan)
     assert dealt and plan.index("Generate explode") < dealt.start()  # the plan's last step comes first
+
+
+def test_users_are_counted_apart_from_the_join_to_genders(spark, small_dir):
+    plan = top_pages.group_views_by_gender_page(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    dealt = re.search(r"hashpartitioning\(pageid#\d+, userid#\d+", plan)
+    assert dealt and "Join" not in plan[:dealt.start()]
