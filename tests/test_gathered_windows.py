@@ -74,6 +74,7 @@ def test_copies_are_dropped_where_stream_time_is_found(spark, small_dir, query):
     top_pages.windowed_distinct_users,
     top_pages.top_pages_wide,
     top_pages.windowed_viewtime_sum,
+    top_pages.top_pages_tumbling,
     records.top_pages_records,
 ])
 def test_views_are_dealt_out_before_their_windows_are_made(spark, small_dir, query):
