@@ -43,7 +43,7 @@ def _part(name: str) -> Column:
 
 
 def gather_windows(views: DataFrame, size_seconds: int = WINDOW_SECONDS,
-                   slide_seconds: int = SLIDE_SECONDS) -> DataFrame:
+                   slide_seconds: int = SLIDE_SECONDS, *, copies: bool = False) -> DataFrame:
     """The pairs of :func:`assign_windows`, made where they are aggregated.
 
     A view has a pair for each window that holds it, so shuffling pairs costs
@@ -56,6 +56,9 @@ def gather_windows(views: DataFrame, size_seconds: int = WINDOW_SECONDS,
 
     Tasks are as many as for a shuffle of the pairs themselves: sized by the
     few bytes of their views, they would need several times the memory.
+
+    If the views may hold ``copies`` of whole rows, each row is kept once; they
+    meet in their task anyway, which spares a shuffle of its own.
     """
     tasks = int(views.sparkSession.conf.get("spark.sql.shuffle.partitions")) * -(-size_seconds // slide_seconds)
     second = 1_000_000
@@ -71,6 +74,8 @@ def gather_windows(views: DataFrame, size_seconds: int = WINDOW_SECONDS,
                  .withColumn(PAGE_PART, _part("pageid")).repartition(tasks, STRETCH, PAGE_PART))
         first = F.greatest(first, F.col(STRETCH))
         last = F.least(last, F.col(STRETCH) + F.lit((length - slide_seconds) * second))
+    if copies:
+        dealt = dealt.distinct()
     # F.window would make Spark forget how the rows are dealt out.
     return (dealt.withColumn("_start", F.explode(F.sequence(first, last, slide)))
             .withColumn("window_start", F.timestamp_micros("_start"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagepulse.operators.aggregates import page_stats
@@ -31,6 +31,23 @@ class Arrival(NamedTuple):
     now: datetime | None
 
 
+def _last_clock(spark: SparkSession, batch_id: int, folder: str) -> tuple[datetime | None, int]:
+    """The highest event time before a micro-batch, and the first micro-batch with views still within reach."""
+    last = read_batches(spark, f"{folder}/clock", _CLOCK, range(batch_id - 1, batch_id)).first() if batch_id else None
+    return (last.clock, last.since) if last else (None, 0)
+
+
+def _set_clock(recent: DataFrame, now: datetime | None, batch_id: int, folder: str) -> None:
+    since = recent.agg(F.min(BATCH)).first()[0]
+    clock = recent.sparkSession.range(1).select(F.lit(now).cast("timestamp").alias("clock"),
+                                                F.lit(batch_id if since is None else since).cast("long").alias("since"))
+    write_batch(clock, f"{folder}/clock", batch_id)
+
+
+def _recent(now: datetime | None, seconds: int) -> Column:
+    return F.col("ts") > F.lit(now).cast("timestamp") - F.make_interval(secs=F.lit(seconds))
+
+
 def arrive(batch: DataFrame, batch_id: int, folder: str, *, keep_seconds: int, each_record: bool) -> Arrival:
     """Add a micro-batch to the job's joined views, and return it with those it may have to be ranked with.
 
@@ -41,9 +58,8 @@ def arrive(batch: DataFrame, batch_id: int, folder: str, *, keep_seconds: int, e
     A view delivered again is left out. Copies have the same time, so they are
     known from the views within reach; older ones count in no open window.
     """
-    spark, views, clocks = batch.sparkSession, f"{folder}/views", f"{folder}/clock"
-    last = read_batches(spark, clocks, _CLOCK, range(batch_id - 1, batch_id)).first() if batch_id else None
-    before, since = (last.clock, last.since) if last else (None, 0)
+    spark, views = batch.sparkSession, f"{folder}/views"
+    before, since = _last_clock(spark, batch_id, folder)
     met = F.lit(before).cast("timestamp")
     batch = batch.distinct()
     if batch_id:
@@ -58,10 +74,7 @@ def arrive(batch: DataFrame, batch_id: int, folder: str, *, keep_seconds: int, e
     batch.unpersist()
     within_reach = read_batches(spark, views, _JOINED, range(since, batch_id + 1))
     now = within_reach.agg(F.max(F.greatest("ts", "stream_time"))).first()[0] or before
-    since = within_reach.where(F.col("ts") > F.lit(now).cast("timestamp") - F.make_interval(secs=F.lit(keep_seconds))).agg(F.min(BATCH)).first()[0]
-    clock = spark.range(1).select(F.lit(now).cast("timestamp").alias("clock"),
-                                  F.lit(batch_id if since is None else since).cast("long").alias("since"))
-    write_batch(clock, clocks, batch_id)
+    _set_clock(within_reach.where(_recent(now, keep_seconds)), now, batch_id, folder)
     return Arrival(within_reach, before, now)
 
 
@@ -71,10 +84,22 @@ def closed_stats(batch: DataFrame, batch_id: int, folder: str, *, window_seconds
 
     A window closes when the highest event time has passed its end by the grace
     period. A (view, window) pair is dropped only if its window had closed
-    before the view's micro-batch.
+    before the view's micro-batch. Only the views of windows that are still open
+    are written for later micro-batches; the others are added up as they come.
     """
-    arrival = arrive(batch, batch_id, folder, keep_seconds=window_seconds + grace_seconds, each_record=False)
-    before, now = (F.lit(time).cast("timestamp") for time in (arrival.before, arrival.now))
+    spark, views, keep_seconds = batch.sparkSession, f"{folder}/views", window_seconds + grace_seconds
+    last, since = _last_clock(spark, batch_id, folder)
+    before = F.lit(last).cast("timestamp")
+    earlier = read_batches(spark, views, _JOINED, range(since, batch_id)).drop(BATCH)
+    latest = batch.agg(F.greatest(F.max("ts"), before)).first()[0]
+    if batch_id:
+        batch = batch.join(earlier.select("offset"), "offset", "left_anti")
+    batch = batch.withColumn("stream_time", before)
+    write_batch(batch.where(_recent(latest, keep_seconds)), views, batch_id)
+    _set_clock(read_batches(spark, views, _JOINED, range(since, batch_id + 1)).where(_recent(latest, keep_seconds)),
+               latest, batch_id, folder)
+    now = F.lit(latest).cast("timestamp")
     closes = F.col("window_end") + F.make_interval(secs=F.lit(grace_seconds))
-    pairs = keep_open_pairs(gather_windows(arrival.views, window_seconds, slide_seconds), grace_seconds)
+    pairs = keep_open_pairs(gather_windows(earlier.unionByName(batch), window_seconds, slide_seconds, copies=True),
+                            grace_seconds)
     return page_stats(pairs.where((closes <= now) & F.coalesce(closes > before, F.lit(True))))

@@ -83,6 +83,14 @@ def test_views_are_dealt_out_before_their_windows_are_made(spark, small_dir, que
     assert dealt and plan.index("Generate explode") < dealt.start()  # the plan's last step comes first
 
 
+@pytest.mark.parametrize("size,slide", [(60, 10), (86400, 14400)])
+def test_copies_of_views_are_gathered_once(spark, size, slide):
+    views = spark.createDataFrame([(1, at(5), "u", "p", 3), (2, at(5), "u", "p", 3), (1, at(5), "u", "p", 3)],
+                                  "offset long, ts timestamp, userid string, pageid string, viewtime long")
+    pairs = gather_windows(views, size, slide, copies=True)
+    assert sorted(row.offset for row in pairs.collect()) == [1] * 6 + [2] * 6
+
+
 def test_users_are_counted_apart_from_the_join_to_genders(spark, small_dir):
     plan = top_pages.group_views_by_gender_page(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     dealt = re.search(r"hashpartitioning\(pageid#\d+, userid#\d+", plan)

@@ -157,3 +157,15 @@ def test_closed_windows_need_no_streaming_state(spark, small_dir, name, job):
     job(spark, small_dir)
     checkpoints = glob.glob(f"{state_root(spark).removeprefix('file:')}/pagepulse/*/{name}/*/checkpoint")
     assert checkpoints and not any(os.path.exists(f"{folder}/state") for folder in checkpoints)
+
+
+@pytest.mark.parametrize("name,job", [
+    ("page_stats_final", jobs.page_stats_final_stream),
+])
+def test_only_views_of_open_windows_are_kept(spark, small_dir, name, job):
+    job(spark, small_dir)
+    tables = glob.glob(f"{state_root(spark).removeprefix('file:')}/pagepulse/*/{name}/*/views/batch=*")
+    assert tables
+    for table in tables:
+        span = spark.read.parquet(table).selectExpr("unix_micros(max(ts)) - unix_micros(min(ts))").first()[0]
+        assert span is None or span < 60_000_000
