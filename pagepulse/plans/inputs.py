@@ -17,10 +17,14 @@ def views(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_views(read_table(spark, data_dir, "pageviews"))
 
 
-def snapshot_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid views with the gender of the user's final profile."""
+def snapshot_views(spark: SparkSession, data_dir: str, *, copies: bool = False) -> DataFrame:
+    """Valid views with the gender of the user's final profile.
+
+    With ``copies``, a view delivered several times is returned as often.
+    """
     genders = user_gender_table(read_table(spark, data_dir, "user_changes"))
-    return join_snapshot(views(spark, data_dir), genders)
+    valid = complete_views(read_table(spark, data_dir, "pageviews")) if copies else views(spark, data_dir)
+    return join_snapshot(valid, genders)
 
 
 def arrived_views(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -191,7 +191,7 @@ def windowed_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def windowed_user_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group's viewing users in arrival order as one '|'-joined string."""
-    return user_list(gather_windows(inputs.snapshot_views(spark, data_dir)))
+    return user_list(gather_windows(inputs.snapshot_views(spark, data_dir, copies=True), copies=True))
 
 
 def group_views_by_gender_page(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,6 +83,14 @@ def test_views_are_dealt_out_before_their_windows_are_made(spark, small_dir, que
     assert dealt and plan.index("Generate explode") < dealt.start()  # the plan's last step comes first
 
 
+@pytest.mark.parametrize("query", [
+    top_pages.windowed_user_list,
+])
+def test_copies_are_dropped_where_views_are_dealt_out(spark, small_dir, query):
+    plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(offset" not in plan
+
+
 @pytest.mark.parametrize("size,slide", [(60, 10), (86400, 14400)])
 def test_copies_of_views_are_gathered_once(spark, size, slide):
     views = spark.createDataFrame([(1, at(5), "u", "p", 3), (2, at(5), "u", "p", 3), (1, at(5), "u", "p", 3)],
