@@ -186,7 +186,7 @@ def windowed_viewtime_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def windowed_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct users per one-minute window, gender and page."""
-    return distinct_users(gather_windows(inputs.snapshot_views(spark, data_dir)))
+    return distinct_users(gather_windows(inputs.snapshot_views(spark, data_dir, copies=True), copies=True))
 
 
 def windowed_user_list(spark: SparkSession, data_dir: str) -> DataFrame:
