@@ -181,7 +181,7 @@ def late_view_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def windowed_viewtime_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total view time per one-minute window, gender and page."""
-    return viewtime_sum(gather_windows(inputs.snapshot_views(spark, data_dir)))
+    return viewtime_sum(gather_windows(inputs.snapshot_views(spark, data_dir, copies=True), copies=True))
 
 
 def windowed_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
