@@ -37,11 +37,12 @@ def top_pages(spark: SparkSession, data_dir: str, *, window_seconds: int = WINDO
     """Top ``n`` pages per hopping window and gender, genders from the final
     user snapshot, every window counted (no lateness).
 
-    Plan: scan (pruned) -> de-duplicate offsets -> left join to genders ->
-    exchange by time and page -> window fan-out -> sums and (group, user)
+    Plan: scan (pruned) -> left join to genders -> exchange by time and page ->
+    de-duplicate offsets -> window fan-out -> sums and (group, user)
     de-duplication -> counts -> group-limited ranking.
     """
-    pairs = gather_windows(inputs.snapshot_views(spark, data_dir), window_seconds, slide_seconds)
+    pairs = gather_windows(inputs.snapshot_views(spark, data_dir, copies=True), window_seconds, slide_seconds,
+                           copies=True)
     return top_n(page_stats(pairs), n).select(*TOP_COLUMNS)
 
 
